@@ -8,6 +8,7 @@ may repeat, so every scope is de-duplicated on (collection, device).
 from __future__ import annotations
 
 from collections.abc import Sequence
+from typing import Union
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,21 +16,36 @@ from pyspark.sql import functions as F
 from fleetscope.sources.fleet import Fleet
 
 
-def members(fleet: Fleet, collections: Sequence[str]) -> DataFrame:
+Collections = Union[Sequence[str], DataFrame]
+
+
+def _restrict(df: DataFrame, collections: Collections) -> DataFrame:
+    """Rows of ``df`` whose collection_id is requested.
+
+    A list of ids becomes an ``IN`` filter pushed to the scan; a DataFrame of
+    collections (one row per collection of the site's configuration, a
+    fixed-size table) is broadcast into a semi join.
+    """
+    if isinstance(collections, DataFrame):
+        ids = collections.select("collection_id").distinct()
+        return df.join(F.broadcast(ids), "collection_id", "left_semi")
+    return df.where(F.col("collection_id").isin(list(collections)))
+
+
+def members(fleet: Fleet, collections: Collections) -> DataFrame:
     """Distinct (collection_id, resource_id) of the requested collections."""
-    return (fleet.collection_members
-            .where(F.col("collection_id").isin(list(collections)))
+    return (_restrict(fleet.collection_members, collections)
             .select("collection_id", "resource_id")
             .distinct())
 
 
-def client_members(fleet: Fleet, collections: Sequence[str]) -> DataFrame:
+def client_members(fleet: Fleet, collections: Collections) -> DataFrame:
     """Distinct members whose devices row says the agent is installed."""
     clients = fleet.devices.where(F.col("is_client")).select("resource_id")
     return members(fleet, collections).join(clients, "resource_id", "left_semi")
 
 
-def scope_to_collections(fleet: Fleet, collections: Sequence[str]) -> DataFrame:
+def scope_to_collections(fleet: Fleet, collections: Collections) -> DataFrame:
     """Tag devices with each requested collection they belong to.
 
     One row per (collection_id, resource_id) with a membership row and a
@@ -40,16 +56,18 @@ def scope_to_collections(fleet: Fleet, collections: Sequence[str]) -> DataFrame:
             .select("collection_id", "resource_id", "name"))
 
 
-def requested(spark, collections: Sequence[str]) -> DataFrame:
+def requested(spark, collections: Collections) -> DataFrame:
     """The requested collection ids as a small DataFrame, to left-join counts onto.
 
     Grouping by collection drops collections without rows; joining the
     counts onto this list gives them a zero instead.
     """
+    if isinstance(collections, DataFrame):
+        return collections.select("collection_id").distinct()
     return spark.createDataFrame([(c,) for c in dict.fromkeys(collections)], "collection_id string")
 
 
-def count_per_collection(spark, counts: DataFrame, collections: Sequence[str],
+def count_per_collection(spark, counts: DataFrame, collections: Collections,
                          column: str) -> DataFrame:
     """Counts per requested collection, 0 for a collection without rows."""
     return (requested(spark, collections)
