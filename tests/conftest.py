@@ -77,3 +77,23 @@ def assert_same_rows(df, con, sql):
     assert not missing and not extra, (
         f"missing {sum(missing.values())} e.g. {list(missing)[:3]}; "
         f"extra {sum(extra.values())} e.g. {list(extra)[:3]}")
+
+
+def table(spark, name: str, rows: list[dict]):
+    """A fleet table of hand-built rows; absent columns are NULL."""
+    schema = SCHEMAS[name]
+    full = [{f.name: r.get(f.name) for f in schema.fields} for r in rows]
+    return spark.createDataFrame(full, schema)
+
+
+def fleet_of(spark, **rows):
+    """A fleet whose tables hold the given rows (every other table empty)."""
+    from fleetscope.sources.fleet import Fleet
+
+    return Fleet.from_frames(spark, {n: table(spark, n, rows.get(n, [])) for n in SCHEMAS})
+
+
+def ts(text: str) -> dt.datetime:
+    """A UTC instant from 'YYYY-MM-DD HH:MM[:SS]' text."""
+    fmt = "%Y-%m-%d %H:%M:%S" if text.count(":") == 2 else "%Y-%m-%d %H:%M"
+    return dt.datetime.strptime(text, fmt).replace(tzinfo=dt.timezone.utc)
