@@ -7,7 +7,7 @@ takes DataFrames and returns a lazy DataFrame built from Spark's own
 expressions; the jobs in ``fleetscope.plans`` bind them to a fleet folder.
 """
 
-from fleetscope.session import build_session, ensure_utc, work_root
+from fleetscope.session import build_session, apply_job_settings, work_root
 from fleetscope.sources.fleet import Fleet
 
-__all__ = ["Fleet", "build_session", "ensure_utc", "work_root"]
+__all__ = ["Fleet", "build_session", "apply_job_settings", "work_root"]

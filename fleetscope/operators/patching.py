@@ -229,6 +229,52 @@ SNAPSHOT_COLUMNS = ["name", "resource_id", "state_name", "compliance", "filter",
                     "snapshot_minute", "snapshot_time", "host"]
 
 
+def required_state_names(fleet: Fleet, profiles: Sequence[Profile],
+                         groups: DataFrame | None = None) -> DataFrame:
+    """(filter, resource_id, state_name) of required state rows of each profile's updates.
+
+    Not de-duplicated and not yet restricted to members: the snapshot joins
+    these rows to its eligible members, which implies both conditions.
+    """
+    if groups is None:
+        groups = select_update_groups(fleet, profiles)
+    updates = group_updates(fleet, groups)
+    names = (fleet.state_names.select(F.col("topic_type").alias("state_type"),
+                                      "state_id", "state_name").distinct())
+    return (fleet.update_states.where(F.col("status") == REQUIRED)
+            .select("resource_id", "ci_id", "state_type", F.col("state_id").cast("bigint"))
+            .join(F.broadcast(updates), "ci_id")
+            .join(F.broadcast(names), ["state_type", "state_id"])
+            .select("filter", "resource_id", "state_name"))
+
+
+def member_devices(fleet: Fleet, profiles: Sequence[Profile]) -> DataFrame:
+    """Each distinct profile member with its device columns and eligibility.
+
+    ``eligible`` members have devices, computer-system and OS rows;
+    ``name`` and ``host`` are the ones the snapshot reports for them, and
+    ``unknown_name`` the one an Unknown back-fill row carries.
+    Partitioned by ``resource_id``, which every later join and window of
+    the snapshot reuses.
+    """
+    scopes = profile_scopes(fleet.spark, profiles).select("filter", "collection_id")
+    m = (fleet.collection_members.where(F.col("collection_id").isin([p.collection_id for p in profiles]))
+         .select("collection_id", "resource_id")
+         .join(F.broadcast(scopes), "collection_id")
+         .select("filter", "resource_id")
+         .repartition("resource_id")
+         .distinct())
+    devices = fleet.devices.select(
+        "resource_id",
+        (F.col("computer_system").isNotNull() & F.col("operating_system").isNotNull()).alias("eligible"),
+        F.concat(F.col("netbios_name"), F.lit("."), F.col("computer_system.domain")).alias("name"),
+        F.concat(F.col("name"), F.lit("."), F.col("full_domain")).alias("unknown_name"),
+        F.col("vm_host").alias("host"))
+    return (m.join(devices, "resource_id", "left")
+            .select("filter", "resource_id", F.coalesce(F.col("eligible"), F.lit(False)).alias("eligible"),
+                    "name", "unknown_name", "host"))
+
+
 def patch_snapshot(fleet: Fleet, as_of: dt.datetime,
                    profiles: Sequence[Profile] = STANDARD_PROFILES) -> DataFrame:
     """The snapshot rows of every profile, in the stored table's column order.
@@ -236,14 +282,22 @@ def patch_snapshot(fleet: Fleet, as_of: dt.datetime,
     One row per distinct (filter, resource_id, state_name) of the patch
     states, carrying the device's verdict, plus the profile's Unknown
     back-fill, so every distinct member appears exactly once per profile.
+    Members, devices and state rows are all shuffled on ``resource_id``
+    only; the join to the state rows, the verdict window and the final
+    de-duplication reuse that partitioning.
     """
-    states = device_patch_states(fleet, profiles)
+    md = member_devices(fleet, profiles)
+    eligible = md.where(F.col("eligible")).select("filter", "resource_id", "name", "host")
+    states = (eligible.join(required_state_names(fleet, profiles), ["filter", "resource_id"], "left")
+              .select("filter", "resource_id", "name", "host",
+                      F.coalesce(F.col("state_name"), F.lit(UP_TO_DATE)).alias("state_name")))
     device = Window.partitionBy("filter", "resource_id")
     verdict = compliance_of_mask(F.bit_or(state_flag(F.col("state_name"))).over(device))
-    reported = (states.select("filter", "resource_id", "name", "state_name", "host")
-                .withColumn("compliance", verdict)
-                .distinct())
-    rows = reported.unionByName(backfill_unknown(fleet, states, profiles))
+    reported = states.withColumn("compliance", verdict).distinct()
+    unknown = md.where(~F.col("eligible")).select(
+        "filter", "resource_id", F.col("unknown_name").alias("name"), "host",
+        F.lit(UNKNOWN).alias("state_name"), F.lit(UNKNOWN).alias("compliance"))
+    rows = reported.unionByName(unknown)
     servers = [p.filter for p in profiles if p.server_columns]
     is_server = F.col("filter").isin(servers)
     return rows.select(

@@ -12,7 +12,7 @@ import datetime as dt
 
 from pyspark.sql import SparkSession
 
-from fleetscope.session import ensure_utc
+from fleetscope.session import apply_job_settings
 from fleetscope.sources.fleet import Fleet
 
 #: The report moment, in UTC.
@@ -38,5 +38,5 @@ PLAN_MONTHS = tuple(range(1, 13))
 
 def open_fleet(spark: SparkSession, fleet_dir: str, check: bool = True) -> Fleet:
     """The fleet tables of ``fleet_dir``, in a session pinned to UTC."""
-    ensure_utc(spark)
+    apply_job_settings(spark)
     return Fleet(spark, fleet_dir, check=check)

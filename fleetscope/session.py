@@ -32,12 +32,12 @@ def build_session(master: str | None = None, app_name: str = "fleetscope",
     if master:
         builder = builder.master(master)
     conf = {
-        "spark.sql.session.timeZone": "UTC",
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.sql.sources.partitionOverwriteMode": "dynamic",
         "spark.ui.enabled": "false",
+        **JOB_SETTINGS,
     }
     if shuffle_partitions:
         conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
@@ -47,10 +47,22 @@ def build_session(master: str | None = None, app_name: str = "fleetscope",
     return builder.getOrCreate()
 
 
-def ensure_utc(spark: SparkSession) -> None:
-    """Pin the session time zone to UTC, the zone of every fleet timestamp."""
-    if spark.conf.get("spark.sql.session.timeZone") != "UTC":
-        spark.conf.set("spark.sql.session.timeZone", "UTC")
+#: Settings every fleet job relies on.  UTC: all fleet timestamps are UTC
+#: instants and hour and day boundaries are UTC ones.  Co-partitioning on a
+#: subset of the join keys: device-sized inputs are shuffled on
+#: ``resource_id`` once, and joins on (filter, resource_id) then reuse that
+#: partitioning instead of shuffling both sides again.
+JOB_SETTINGS = {
+    "spark.sql.session.timeZone": "UTC",
+    "spark.sql.requireAllClusterKeysForCoPartition": "false",
+}
+
+
+def apply_job_settings(spark: SparkSession) -> None:
+    """Apply ``JOB_SETTINGS`` to a session (UTC time zone, co-partitioned joins)."""
+    for key, value in JOB_SETTINGS.items():
+        if spark.conf.get(key, None) != value:
+            spark.conf.set(key, value)
 
 
 def work_root(spark: SparkSession) -> str:
