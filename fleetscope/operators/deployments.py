@@ -42,14 +42,16 @@ def deployment_catalog(fleet: Fleet) -> DataFrame:
             .drop("_top"))
 
 
-def deployment_details(fleet: Fleet, assignments: DataFrame) -> DataFrame:
+def deployment_details(fleet: Fleet, assignments: DataFrame, client_state: str = "text") -> DataFrame:
     """Machine status rows of the given (assignment_id, policy_model_id) pairs, labelled.
 
     Rows keep ``assignment_id`` so that assignments never mix.  Feed rules:
     asset and requirements-not-met rows need status = app status and status
     other than 5, and carry no error code; unknown rows carry description 0,
     status 4 and enforcement 4000; error rows need status = app status = 5
-    and an error code.  The client state is the device's health description.
+    and an error code.  The client state is the device's health description,
+    or with ``client_state="key"`` the message key ``CH_ClientState<code>``
+    for a message table to translate (``label_codes``).
     """
     pairs = assignments.select("assignment_id", "policy_model_id").distinct()
     states = fleet.deployment_states.join(F.broadcast(pairs), ["assignment_id", "policy_model_id"],
@@ -69,8 +71,9 @@ def deployment_details(fleet: Fleet, assignments: DataFrame) -> DataFrame:
                                & F.col("error_code").isNotNull())
                   .select("assignment_id", "resource_id", "machine_name", "description_id", "status_type",
                           "error_code", "enforcement_state", "changes_persisted"))
-    health = fleet.devices.select("resource_id",
-                                  F.col("health.client_state_description").alias("client_state_description"))
+    state = (F.col("health.client_state_description") if client_state == "text"
+             else F.concat(F.lit("CH_ClientState"), F.col("health.client_state").cast("string")))
+    health = fleet.devices.select("resource_id", state.alias("client_state_description"))
     return (status_rows.unionByName(unknown_rows).unionByName(error_rows)
             .join(health, "resource_id", "left")
             .select("assignment_id", *DETAIL_COLUMNS[:-1],

@@ -44,9 +44,16 @@ def package_status_code(state):
     return F.when(state == 0, 1).when(state.isin(*ERROR_STATES), 3).when(state.isNotNull(), 2)
 
 
-def distribution_status(fleet: Fleet) -> DataFrame:
-    """Package distribution per (server path, state), with short name and status."""
-    entries = (fleet.site_systems.select("server_path", F.explode("content").alias("c"))
+def distribution_status(fleet: Fleet, exclude: tuple[str, ...] = ()) -> DataFrame:
+    """Package distribution per (server path, state), with short name and status.
+
+    ``exclude`` holds ILIKE patterns of server paths to leave out (the
+    dashboard drops ``%role00%`` and ``%bdp00%``); none by default.
+    """
+    systems = fleet.site_systems
+    for pattern in exclude:
+        systems = systems.where(~F.col("server_path").ilike(pattern))
+    entries = (systems.select("server_path", F.explode("content").alias("c"))
                .where(F.col("c.package_type") != EXCLUDED_PACKAGE_TYPE)
                .select("server_path", F.col("c.state").alias("state")))
     state = F.col("state")

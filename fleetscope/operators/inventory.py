@@ -12,10 +12,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetscope.functions.common import switch_on
 from fleetscope.functions.rules import (first_service_pack_digit, os_family, os_label, os_release,
                                         server_generation)
 from fleetscope.operators.scope import client_members, members
+from fleetscope.sources.config import collection_config
 from fleetscope.sources.fleet import Fleet
 
 DC_ROLE_PATTERN = "%Domain_Controller%"
@@ -86,13 +86,7 @@ def classify_servers(fleet: Fleet, dmz_pattern: str = "%DC=dmz,DC=kestrel,DC=exa
 
 def read_collection_config(fleet: Fleet) -> DataFrame:
     """Typed dashboard switches of every collection that has a configuration."""
-    return (fleet.device_collections.where(F.col("config").isNotNull())
-            .select("collection_id",
-                    F.col("config.collection_type").alias("collection_type"),
-                    F.col("config.label").alias("label"),
-                    switch_on(F.col("config.updates_last")).alias("updates_last"),
-                    switch_on(F.col("config.updates_overall")).alias("updates_overall"),
-                    switch_on(F.col("config.scep")).alias("scep")))
+    return collection_config(fleet.device_collections)
 
 
 def signature_versions(fleet: Fleet, config: DataFrame, k: int = 5) -> DataFrame:

@@ -206,21 +206,29 @@ def device_compliance(patch_states: DataFrame) -> DataFrame:
 
 
 def backfill_unknown(fleet: Fleet, patch_states: DataFrame,
-                     profiles: Sequence[Profile] = STANDARD_PROFILES) -> DataFrame:
+                     profiles: Sequence[Profile] = STANDARD_PROFILES,
+                     existing: DataFrame | None = None) -> DataFrame:
     """Members missing from their own profile's rows, as Unknown rows.
 
     Judged per profile, so the result does not depend on which other slices
-    were written before.  ``name`` is the device name, a dot and the full
-    domain; NULL without a devices row.
+    were written before.  Passing ``existing`` (a stored snapshot table)
+    instead judges absence against every row of that table and of
+    ``patch_states``, whatever their profile, which is how a back-fill over
+    the whole table behaves.  ``name`` is the device name, a dot and the
+    full domain; NULL without a devices row.
     """
-    present = patch_states.select("filter", "resource_id")
     devices = fleet.devices.select(
         "resource_id",
         F.concat(F.col("name"), F.lit("."), F.col("full_domain")).alias("name"),
         F.col("vm_host").alias("host"))
-    return (profile_members(fleet, profiles)
-            .join(present, ["filter", "resource_id"], "left_anti")
-            .join(devices, "resource_id", "left")
+    candidates = profile_members(fleet, profiles)
+    if existing is None:
+        missing = candidates.join(patch_states.select("filter", "resource_id"), ["filter", "resource_id"],
+                                  "left_anti")
+    else:
+        anywhere = existing.select("resource_id").unionByName(patch_states.select("resource_id"))
+        missing = candidates.join(anywhere, "resource_id", "left_anti")
+    return (missing.join(devices, "resource_id", "left")
             .select("filter", "resource_id", "name", F.lit(UNKNOWN).alias("state_name"),
                     F.lit(UNKNOWN).alias("compliance"), "host"))
 

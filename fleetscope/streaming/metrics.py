@@ -30,7 +30,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from fleetscope.functions.rules import SEVERITY_ERROR
+from fleetscope.functions.rules import GIB, SEVERITY_ERROR
 from fleetscope.operators import distribution, health, patching
 from fleetscope.sinks import metric_lines as ml
 from fleetscope.sources.fleet import Fleet
@@ -204,5 +204,29 @@ def stream_download_bytes(downloads: DataFrame, folder: str, trigger_once: bool
                              folder, trigger_once)
 
 
+def weekly_content_totals(daily: DataFrame, groups: DataFrame, as_of: dt.datetime,
+                          exclude: str = "%servers%", days: int = 7) -> DataFrame:
+    """Whole-GiB content totals of the ``days`` UTC days before as_of, from the daily stream result.
+
+    The daily rows (``stream_download_bytes``) of the week are summed per
+    boundary group, groups with traffic whose name does not match
+    ``exclude`` are kept, and the category sums are divided once.  A
+    download starting exactly at midnight of as_of's day belongs to that
+    day's bucket and is left out here.
+    """
+    today = as_of.astimezone(dt.timezone.utc).date()
+    week = daily.where((F.col("day") >= F.lit(today - dt.timedelta(days=days))) & (F.col("day") < F.lit(today)))
+    per_group = week.groupBy("boundary_group_id").agg(
+        *[F.sum(c).alias(c) for c in ("cloud_dp_bytes", "peer_cache_bytes", "dp_bytes", "branch_cache_bytes",
+                                      "total_bytes")])
+    kept = (per_group.where(F.col("total_bytes") > 0)
+            .join(F.broadcast(groups.where(~F.col("name").ilike(exclude)).select("boundary_group_id")),
+                  "boundary_group_id", "left_semi"))
+    sums = kept.agg(*[F.coalesce(F.sum(c), F.lit(0)).cast("bigint").alias(c) for c in
+                      ("branch_cache_bytes", "cloud_dp_bytes", "dp_bytes", "peer_cache_bytes")])
+    return sums.select(*[F.expr(f"{c}_bytes div {GIB}").alias(f"{c}_gib")
+                         for c in ("branch_cache", "cloud_dp", "dp", "peer_cache")])
+
+
 __all__ = ["stream_metrics", "stream_compliance_counts", "stream_component_errors", "stream_download_bytes",
-           "fleet_table_stream", "table_stream", "latest_version"]
+           "fleet_table_stream", "table_stream", "latest_version", "weekly_content_totals"]

@@ -219,3 +219,31 @@ def test_settings_refresh_replaces_only_hosts_in_the_run(spark, tmp_path):
     agent_settings.refresh_settings_table(spark, second, path)
     got = {(r.resource_id, r.source) for r in agent_settings.read_settings_table(spark, path).collect()}
     assert got == {(1, "b"), (2, "a")}
+
+
+def test_config_csv_switches_are_untrimmed(spark, tmp_path):
+    from fleetscope.sources.config import read_collection_config_csv
+
+    path = tmp_path / "config.csv"
+    path.write_text("collection_id,collection_type,label,updates_last,updates_overall,scep\n"
+                    "A,Servers,LC.Servers, True,TRUE,yes\n"
+                    "B,Workstations,LC.Workstations,true,,False\n")
+    got = {r.collection_id: (r.updates_last, r.updates_overall, r.scep)
+           for r in read_collection_config_csv(spark, str(path)).collect()}
+    assert got == {"A": (False, True, False), "B": (True, False, False)}
+
+
+def test_weekly_totals_from_daily_rows_match_batch(spark):
+    from fleetscope.streaming.metrics import weekly_content_totals
+
+    gib = 1 << 30
+    daily = spark.createDataFrame(
+        [(dt.date(2024, 1, 23), 1, 0, 0, gib // 2, 0, gib // 2),
+         (dt.date(2024, 1, 29), 1, 0, 0, gib // 2, 0, gib // 2),
+         (dt.date(2024, 1, 30), 1, 0, 0, 5 * gib, 0, 5 * gib),
+         (dt.date(2024, 1, 25), 2, 0, 0, 9 * gib, 0, 9 * gib)],
+        "day date, boundary_group_id long, cloud_dp_bytes long, peer_cache_bytes long, dp_bytes long, "
+        "branch_cache_bytes long, total_bytes long")
+    groups = spark.createDataFrame([(1, "Branch"), (2, "Servers HQ")], "boundary_group_id long, name string")
+    row = weekly_content_totals(daily, groups, AS_OF).first()
+    assert (row.dp_gib, row.cloud_dp_gib) == (1, 0)
