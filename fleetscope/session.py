@@ -37,6 +37,7 @@ def build_session(master: str | None = None, app_name: str = "fleetscope",
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.sql.sources.partitionOverwriteMode": "dynamic",
         "spark.ui.enabled": "false",
+        "spark.ui.showConsoleProgress": "false",
         **JOB_SETTINGS,
     }
     if shuffle_partitions:
