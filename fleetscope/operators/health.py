@@ -290,3 +290,31 @@ def component_errors(fleet: Fleet, as_of: dt.datetime, hours: int = 24) -> DataF
 __all__ = ["push_errors", "recent_installs", "failed_health_checks", "failed_health_check_counts",
            "duplicate_macs", "identity_conflicts", "stale_clients", "fatal_errors", "connectivity",
            "health_scorecard", "collection_health_matrix", "component_errors"]
+
+
+def shared_macs(fleet: Fleet) -> DataFrame:
+    """Every MAC address (ignoring case) on more than one device entry, fleet-wide.
+
+    ``entries`` counts the entries carrying it, ``devices`` the distinct
+    devices; the list behind the duplicate-MAC count.
+    """
+    return (_mac_entries(fleet).groupBy("mac")
+            .agg(F.count(F.lit(1)).alias("entries"), F.count_distinct("resource_id").alias("devices"))
+            .where(F.col("entries") > 1))
+
+
+def stale_client_details(fleet: Fleet, collections: Collections, as_of: dt.datetime,
+                         days: int = 14) -> DataFrame:
+    """The stale client members behind the stale count, with their three times.
+
+    Times are as recorded (NULL when missing); a missing time makes the
+    device stale.
+    """
+    times = fleet.devices.select(
+        "resource_id", F.col("netbios_name").alias("name"),
+        F.array_max(F.transform("discoveries", lambda d: d["agent_time"])).alias("newest_discovery"),
+        "last_hw_scan", "last_sw_scan")
+    return (client_members(fleet, collections)
+            .join(stale_devices(fleet, as_of, days), "resource_id", "left_semi")
+            .join(times, "resource_id")
+            .select("collection_id", "resource_id", "name", "newest_discovery", "last_hw_scan", "last_sw_scan"))

@@ -487,3 +487,15 @@ def configured_metrics(fleet: Fleet, snapshot: DataFrame, config: DataFrame) ->
                   .select("collection_id", "label", F.lit("signature").alias("metric"),
                           F.col("signature_version").alias("category"), F.col("devices").alias("count")))
     return compliance.unionByName(signatures)
+
+
+def compliance_by_host(snapshot: DataFrame) -> DataFrame:
+    """Snapshot rows and devices per (filter, host, compliance) for slices that carry a host.
+
+    Servers run as virtual machines; grouping the verdicts by their host
+    shows which hypervisors hold unpatched guests.  A NULL host (a physical
+    server or an unknown one) forms its own group.
+    """
+    return (snapshot.where(F.col("snapshot_time").isNotNull())
+            .groupBy("filter", "host", "compliance")
+            .agg(F.count("name").alias("rows"), F.count_distinct("resource_id").alias("devices")))

@@ -139,3 +139,22 @@ FROM status_messages s JOIN reg
 WHERE s.severity = -1073741824 AND s.time > TIMESTAMPTZ '2024-01-29 12:20:00+00'
 GROUP BY 1, 2, 3, 4
 """
+
+SHARED_MACS_SQL = """
+WITH e AS (SELECT resource_id, lower(mac) AS mac
+           FROM (SELECT resource_id, unnest(mac_addresses) AS mac FROM devices) WHERE mac IS NOT NULL)
+SELECT mac, CAST(count(*) AS BIGINT) AS entries, CAST(count(DISTINCT resource_id) AS BIGINT) AS devices
+FROM e GROUP BY mac HAVING count(*) > 1
+"""
+
+STALE_CLIENT_DETAILS_SQL = "WITH " + _CLIENT_MEMBERS + """,
+disc AS (SELECT resource_id, max(a.agent_time) AS t
+         FROM (SELECT resource_id, unnest(discoveries) AS a FROM devices) GROUP BY resource_id)
+SELECT cm.collection_id, d.resource_id, d.netbios_name AS name, timezone('UTC', disc.t) AS newest_discovery,
+       timezone('UTC', d.last_hw_scan) AS last_hw_scan, timezone('UTC', d.last_sw_scan) AS last_sw_scan
+FROM cm JOIN devices d ON d.resource_id = cm.resource_id
+LEFT JOIN disc ON disc.resource_id = d.resource_id
+WHERE coalesce(disc.t, TIMESTAMPTZ '1980-01-01 00:00:00+00') < TIMESTAMPTZ '2024-01-16 12:20:00+00'
+   OR coalesce(d.last_hw_scan, TIMESTAMPTZ '1980-01-01 00:00:00+00') < TIMESTAMPTZ '2024-01-16 12:20:00+00'
+   OR coalesce(d.last_sw_scan, TIMESTAMPTZ '1980-01-01 00:00:00+00') < TIMESTAMPTZ '2024-01-16 12:20:00+00'
+"""

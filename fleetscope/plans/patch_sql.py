@@ -279,3 +279,8 @@ SELECT c.collection_id, dc.name AS collection_name, c.group_id AS ci_id,
 FROM colls c LEFT JOIN cnt t ON t.collection_id = c.collection_id
 LEFT JOIN device_collections dc ON dc.collection_id = c.collection_id
 """
+
+COMPLIANCE_BY_HOST_SQL = ("WITH " + _PROFILES_CTE +
+                          " SELECT filter, host, compliance, CAST(count(name) AS BIGINT) AS rows,"
+                          " CAST(count(DISTINCT resource_id) AS BIGINT) AS devices"
+                          " FROM snap WHERE snapshot_time IS NOT NULL GROUP BY filter, host, compliance")

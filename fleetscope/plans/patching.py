@@ -140,3 +140,8 @@ def update_group_status(spark: SparkSession, fleet_dir: str) -> DataFrame:
     fleet = site.open_fleet(spark, fleet_dir)
     return patching.update_group_status(fleet, site.AS_OF, site.GROUP_STATUS_SERVERS,
                                         site.GROUP_STATUS_WORKSTATIONS)
+
+
+def compliance_by_host(spark: SparkSession, fleet_dir: str) -> DataFrame:
+    """Server verdicts per virtual-machine host, after a snapshot refresh."""
+    return patching.compliance_by_host(patch_snapshot_refresh(spark, fleet_dir))

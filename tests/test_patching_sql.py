@@ -25,6 +25,7 @@ CASES = [
     (patching.missing_updates, patch_sql.MISSING_UPDATES_SQL),
     (patching.updates_to_apply, patch_sql.UPDATES_TO_APPLY_SQL),
     (patching.update_group_status, patch_sql.UPDATE_GROUP_STATUS_SQL),
+    (patching.compliance_by_host, patch_sql.COMPLIANCE_BY_HOST_SQL),
 ]
 
 FOLDERS = [f for f in ("sf0.01", "odd") if os.path.isdir(data_dir(f))]
