@@ -176,22 +176,25 @@ def stale_clients(fleet: Fleet, collections: Collections, as_of: dt.datetime,
 
 
 def fatal_messages_per_device(fleet: Fleet, message_id: int = 669) -> DataFrame:
-    """Distinct (record_id, resource_id) of a message id, matched by machine name ignoring case.
-
-    Redelivered records collapse before the join; a name shared by two
-    devices matches both.
+    """(resource_id, n): distinct records of a message id whose machine name is the device's.
+
+    Names match ignoring case; a name shared by two devices counts for
+    both.  A record carries one machine name, so the distinct
+    (record, device) pairs of a device are the distinct records of its
+    name: records are counted per name first (redelivered copies collapse,
+    and a machine sending a third of all messages is one row after the
+    map-side count), and only those per-name counts meet the devices.
     """
-    messages = (fleet.status_messages.where(F.col("message_id") == message_id)
-                .select("record_id", F.lower("machine_name").alias("key")).distinct())
+    per_name = (fleet.status_messages.where(F.col("message_id") == message_id)
+                .groupBy(F.lower("machine_name").alias("key"))
+                .agg(F.count_distinct("record_id").alias("n")))
     devices = fleet.devices.select("resource_id", F.lower("netbios_name").alias("key"))
-    return messages.join(devices, "key").select("record_id", "resource_id").distinct()
+    return devices.join(per_name, "key").select("resource_id", "n")
 
 
 def fatal_errors(fleet: Fleet, collections: Collections, message_id: int = 669) -> DataFrame:
     """Fatal-error messages reported by client members, per collection."""
-    per_device = (fatal_messages_per_device(fleet, message_id)
-                  .groupBy("resource_id").agg(F.count(F.lit(1)).alias("n")))
-    counts = (client_members(fleet, collections).join(per_device, "resource_id")
+    counts = (client_members(fleet, collections).join(fatal_messages_per_device(fleet, message_id), "resource_id")
               .groupBy("collection_id").agg(F.sum("n").alias("fatal_errors")))
     return count_per_collection(fleet.spark, counts, collections, "fatal_errors")
 
