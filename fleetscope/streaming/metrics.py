@@ -116,6 +116,7 @@ def keyed_state_metric(stream: DataFrame, folder: str, state_schema: T.StructTyp
         stored = spark.read.schema(state_schema).parquet(version_path(folder + "/state", batch_id))
         (metric(stored).withColumn("batch_id", F.lit(batch_id).cast("long"))
          .write.mode("overwrite").parquet(version_path(folder + "/metric", batch_id)))
+        _point_to(spark, folder, batch_id)
 
     return _run(stream.writeStream.foreachBatch(on_batch), folder + "/checkpoint", trigger_once)
 
@@ -125,16 +126,22 @@ def complete_versions(aggregated: DataFrame, folder: str, trigger_once: bool = T
     def on_batch(result: DataFrame, batch_id: int) -> None:
         (result.withColumn("batch_id", F.lit(batch_id).cast("long"))
          .write.mode("overwrite").parquet(version_path(folder + "/metric", batch_id)))
+        _point_to(result.sparkSession, folder, batch_id)
 
     return _run(aggregated.writeStream.outputMode("complete").foreachBatch(on_batch),
                 folder + "/checkpoint", trigger_once)
 
 
+def _point_to(spark: SparkSession, folder: str, batch_id: int) -> None:
+    """Record ``batch_id`` as the newest complete metric version (written after the version)."""
+    (spark.range(1).select(F.lit(batch_id).cast("long").alias("batch_id"))
+     .write.mode("overwrite").parquet(folder + "/latest"))
+
+
 def latest_version(spark: SparkSession, folder: str) -> DataFrame:
-    """The metric version of the highest batch id written below ``folder``."""
-    versions = spark.read.option("pathGlobFilter", "*.parquet").parquet(folder + "/metric/batch_*")
-    newest = versions.agg(F.max("batch_id").alias("batch_id"))
-    return versions.join(newest, "batch_id", "left_semi").drop("batch_id")
+    """The newest complete metric version written below ``folder``, without its batch id."""
+    batch_id = spark.read.parquet(folder + "/latest").first()["batch_id"]
+    return spark.read.parquet(version_path(folder + "/metric", batch_id)).drop("batch_id")
 
 
 DEVICE_STATE_SCHEMA = T.StructType(SCHEMAS["devices"].fields + [T.StructField(_ORDER, T.LongType())])
