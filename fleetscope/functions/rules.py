@@ -41,22 +41,24 @@ UNKNOWN_MASK = 2
 SEVERITY_LABELS: dict[int, str] = {10: "Critical", 8: "Important", 6: "Moderate", 2: "Low"}
 SEVERITY_OTHER = "(Unknown)"
 
-# Operating-system labels: (ILIKE pattern on the OS name, label), first match
-# wins.  The "%Server 10%" pattern is split by build below.
-OS_LABELS: list[tuple[str, str]] = [
-    ("%Workstation 5.%", "WindowsXP"),
-    ("%Workstation 6.0%", "WindowsVista"),
-    ("%Workstation 6.1%", "Windows7"),
-    ("Windows_7 Entreprise 6.1", "Windows7"),
-    ("Windows Embedded Standard 6.1", "Windows7"),
-    ("%Workstation 6.2%", "Windows8"),
-    ("%Workstation 6.3%", "Windows8_1"),
-    ("%Workstation 10%", "Windows10"),
-    ("%Server 5.%", "WindowsServer2003"),
-    ("%Server 6.0%", "WindowsServer2008"),
-    ("%Server 6.1%", "WindowsServer2008R2"),
-    ("%Server 6.2%", "WindowsServer2012"),
-    ("%Server 6.3%", "WindowsServer2012R2"),
+# Operating-system labels: (match, OS name pattern or exact name, label),
+# first match wins; both kinds ignore case.  "like" patterns use % for any
+# text; "equals" names are compared whole.  The "%Server 10%" pattern is
+# split by build below.
+OS_LABELS: list[tuple[str, str, str]] = [
+    ("like", "%Workstation 5.%", "WindowsXP"),
+    ("like", "%Workstation 6.0%", "WindowsVista"),
+    ("like", "%Workstation 6.1%", "Windows7"),
+    ("equals", "Windows_7 Entreprise 6.1", "Windows7"),
+    ("equals", "Windows Embedded Standard 6.1", "Windows7"),
+    ("like", "%Workstation 6.2%", "Windows8"),
+    ("like", "%Workstation 6.3%", "Windows8_1"),
+    ("like", "%Workstation 10%", "Windows10"),
+    ("like", "%Server 5.%", "WindowsServer2003"),
+    ("like", "%Server 6.0%", "WindowsServer2008"),
+    ("like", "%Server 6.1%", "WindowsServer2008R2"),
+    ("like", "%Server 6.2%", "WindowsServer2012"),
+    ("like", "%Server 6.3%", "WindowsServer2012R2"),
 ]
 SERVER_10_PATTERN = "%Server 10%"
 WORKSTATION_10_PATTERN = "%Workstation 10%"
@@ -132,8 +134,8 @@ def os_label(os_name: Column, build: Column) -> Column:
     """Short OS label of a raw OS name; unmatched names pass through unchanged."""
     b = build_number(build)
     chain = None
-    for pattern, label in OS_LABELS:
-        cond = os_name.ilike(pattern)
+    for kind, pattern, label in OS_LABELS:
+        cond = os_name.ilike(pattern) if kind == "like" else F.lower(os_name) == pattern.lower()
         chain = F.when(cond, label) if chain is None else chain.when(cond, label)
     chain = chain.when(os_name.ilike(SERVER_10_PATTERN),
                        F.when(b > SERVER_2019_AFTER_BUILD, "WindowsServer2019")

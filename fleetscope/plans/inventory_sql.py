@@ -3,8 +3,8 @@
 _OS = """CASE
   WHEN os_name ILIKE '%Workstation 5.%' THEN 'WindowsXP'
   WHEN os_name ILIKE '%Workstation 6.0%' THEN 'WindowsVista'
-  WHEN os_name ILIKE '%Workstation 6.1%' OR os_name ILIKE 'Windows_7 Entreprise 6.1'
-       OR os_name ILIKE 'Windows Embedded Standard 6.1' THEN 'Windows7'
+  WHEN os_name ILIKE '%Workstation 6.1%' OR lower(os_name) = 'windows_7 entreprise 6.1'
+       OR lower(os_name) = 'windows embedded standard 6.1' THEN 'Windows7'
   WHEN os_name ILIKE '%Workstation 6.2%' THEN 'Windows8'
   WHEN os_name ILIKE '%Workstation 6.3%' THEN 'Windows8_1'
   WHEN os_name ILIKE '%Workstation 10%' THEN 'Windows10'

@@ -80,7 +80,9 @@ def test_os_labels_and_releases(spark):
                _dev(3, os_name="Microsoft Windows NT Server 10.0", build=None),
                _dev(4, os_name="Microsoft Windows NT Workstation 10.0", build="10.0.19042"),
                _dev(5, os_name="Windows_7 Entreprise 6.1", build="6.1.7601"),
-               _dev(6, os_name="Linux Ubuntu", build="x.y")]
+               _dev(6, os_name="Linux Ubuntu", build="x.y"),
+               _dev(7, os_name="Windows 7 Entreprise 6.1", build="6.1.7601"),
+               _dev(8, os_name="WINDOWS EMBEDDED STANDARD 6.1", build="6.1.7601")]
     got = {r.resource_id: (r.os, r.release, r.family)
            for r in inventory.classify_os(fleet_of(spark, devices=devices)).collect()}
     assert got[1] == ("WindowsServer2016", "1809", "Servers")
@@ -89,6 +91,8 @@ def test_os_labels_and_releases(spark):
     assert got[4] == ("Windows10", "20H2", "Workstations")
     assert got[5] == ("Windows7", "N/A", "Workstations")
     assert got[6] == ("Linux Ubuntu", "N/A", "Unknowns")
+    assert got[7] == ("Windows 7 Entreprise 6.1", "N/A", "Workstations")
+    assert got[8] == ("Windows7", "N/A", "Workstations")
 
 
 def test_os_census_merges_equal_raw_names(spark):
