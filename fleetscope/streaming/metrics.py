@@ -6,11 +6,12 @@ Two patterns:
   ``stream_compliance_counts``).  Exact distinct counts and chained
   aggregates cannot run as streaming aggregations, and a bit-OR mask could
   never forget a failure that was later repaired, so each micro-batch
-  merges its rows into a keyed state table (newest row per key) and then
-  reruns the batch operator over that state.  State and metric are written
-  as one version per batch id below the job folder; a re-executed batch
-  rewrites the same version, and the stream checkpoint makes a restart
-  neither lose nor repeat input rows.
+  merges its rows into a keyed state table (newest row per key, rewriting
+  only the key buckets the batch touches) and then reruns the batch
+  operator over that state.  The metric is written as one version per
+  batch id below the job folder; a re-executed batch rewrites the same
+  version, and the stream checkpoint makes a restart neither lose nor
+  repeat input rows.
 * **Streaming aggregation** (``stream_component_errors``,
   ``stream_download_bytes``).  Redelivered records are dropped with a
   streaming de-duplication on their id, then counts are kept in Spark's
@@ -29,6 +30,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.errors import AnalysisException
 
 from fleetscope.functions.rules import GIB, SEVERITY_ERROR
 from fleetscope.operators import distribution, health, patching
@@ -61,10 +63,13 @@ def table_stream(spark: SparkSession, path: str, table: str,
     return reader.parquet(path)
 
 
-def _previous_state(spark: SparkSession, folder: str, batch_id: int, schema: T.StructType) -> DataFrame:
-    if batch_id == 0:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(version_path(folder, batch_id - 1))
+def _stored_state(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """The keyed state table at ``path`` (with its ``bucket`` column); empty before the first batch."""
+    with_bucket = T.StructType(schema.fields + [T.StructField("bucket", T.IntegerType())])
+    try:
+        return spark.read.schema(with_bucket).parquet(path)
+    except AnalysisException:
+        return spark.createDataFrame([], with_bucket)
 
 
 def newest_per_key(state: DataFrame, batch: DataFrame, keys: list[str], batch_id: int) -> DataFrame:
@@ -97,23 +102,36 @@ def _run(query_builder, checkpoint: str, trigger_once: bool = True):
     return q
 
 
-def keyed_state_metric(stream: DataFrame, folder: str, state_schema: T.StructType,
+def keyed_state_metric(stream: DataFrame, folder: str, state_schema: T.StructType, keys: list[str],
                        merge: Callable[[DataFrame, DataFrame, int], DataFrame],
-                       metric: Callable[[DataFrame], DataFrame], trigger_once: bool = True):
+                       metric: Callable[[DataFrame], DataFrame], trigger_once: bool = True,
+                       buckets: int = 32):
     """Run a stream that keeps keyed state and writes one metric version per batch.
 
-    ``merge(previous_state, batch, batch_id)`` gives the new state;
-    ``metric(state)`` the metric over it.  Versions go to
-    ``<folder>/state`` and ``<folder>/metric``; progress to
-    ``<folder>/checkpoint``.
+    The state is one Parquet table at ``<folder>/state`` split into
+    ``buckets`` hash buckets of the keys.  A batch reads only the buckets
+    its rows fall into, merges them (``merge(previous, batch, batch_id)``),
+    cuts the lineage with a checkpoint and rewrites just those buckets with
+    dynamic partition overwrite.  Both merges used here are idempotent, so a
+    batch re-executed after a failure leaves the same state.  ``metric`` is
+    then computed over the whole state and written to
+    ``<folder>/metric/batch_<id>``; progress goes to ``<folder>/checkpoint``.
     """
     spark = stream.sparkSession
+    state_path = folder + "/state"
+
+    def bucket_of():
+        return F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        previous = _previous_state(spark, folder + "/state", batch_id, state_schema)
-        state = merge(previous, batch, batch_id)
-        state.write.mode("overwrite").parquet(version_path(folder + "/state", batch_id))
-        stored = spark.read.schema(state_schema).parquet(version_path(folder + "/state", batch_id))
+        touched = [r.bucket for r in batch.select(bucket_of().alias("bucket")).distinct().collect()]
+        if touched:
+            previous = (_stored_state(spark, state_path, state_schema)
+                        .where(F.col("bucket").isin(touched)).drop("bucket"))
+            merged = merge(previous, batch, batch_id).withColumn("bucket", bucket_of()).checkpoint()
+            (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+             .partitionBy("bucket").parquet(state_path))
+        stored = _stored_state(spark, state_path, state_schema).drop("bucket")
         (metric(stored).withColumn("batch_id", F.lit(batch_id).cast("long"))
          .write.mode("overwrite").parquet(version_path(folder + "/metric", batch_id)))
         _point_to(spark, folder, batch_id)
@@ -158,7 +176,7 @@ def connectivity_over(as_of: dt.datetime):
 def stream_metrics(devices: DataFrame, folder: str, as_of: dt.datetime, trigger_once: bool = True):
     """Keep the newest device rows from a device stream; re-emit connectivity after every batch."""
     return keyed_state_metric(
-        devices, folder, DEVICE_STATE_SCHEMA,
+        devices, folder, DEVICE_STATE_SCHEMA, ["resource_id"],
         lambda prev, batch, bid: newest_per_key(prev, batch, ["resource_id"], bid),
         connectivity_over(as_of), trigger_once)
 
@@ -173,7 +191,7 @@ def stream_compliance_counts(update_states: DataFrame, fleet: Fleet, folder: str
         snapshot = patching.patch_snapshot(fleet.replace(update_states=states), as_of)
         return patching.compliance_counts(snapshot)
 
-    return keyed_state_metric(update_states, folder, SCHEMAS["update_states"],
+    return keyed_state_metric(update_states, folder, SCHEMAS["update_states"], ["resource_id", "ci_id"],
                               lambda prev, batch, bid: latest_status_rows(prev, batch), metric, trigger_once)
 
 

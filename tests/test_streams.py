@@ -67,3 +67,21 @@ def test_latest_status_rows_ignore_arrival_order(spark):
     a = sm.latest_status_rows(early_new.where(F.lit(False)), early_new)
     a = sm.latest_status_rows(a, late_old)
     assert [(r.status, r.state_id) for r in a.collect()] == [(3, 3)]
+
+
+def test_device_stream_restart_uses_rows_of_later_batches(spark, tmp_path):
+    fleet = Fleet(spark, data_dir("sf0.01"))
+    src = str(tmp_path / "src")
+    folder = str(tmp_path / "job")
+    fleet.devices.repartition(2).write.parquet(src + "/part1")
+    sm.stream_metrics(sm.table_stream(spark, src + "/*", "devices", 1), folder, AS_OF)
+    # later rows for a third of the devices take them off the intranet
+    changed = (fleet.devices.where(F.col("resource_id") % 3 == 0)
+               .withColumn("presence", F.struct(F.col("presence.name").alias("name"), F.lit(False).alias("online"),
+                                                F.col("presence.on_internet").alias("on_internet"),
+                                                F.col("presence.access_point").alias("access_point"))))
+    changed.write.parquet(src + "/part2")
+    sm.stream_metrics(sm.table_stream(spark, src + "/*", "devices", 1), folder, AS_OF)
+    latest = fleet.devices.where(F.col("resource_id") % 3 != 0).unionByName(changed)
+    expected = health.connectivity(Fleet.from_frames(spark, {"devices": latest}), AS_OF).collect()
+    assert sm.latest_version(spark, folder).drop("line").collect() == expected
