@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from fleetscope.functions.common import hour_boundaries, ts_lit
 from fleetscope.functions.rules import SEVERITY_ERROR
 from fleetscope.operators.scope import (Collections, client_members, count_per_collection, members,
-                                        _restrict)
+                                        requested, _restrict)
 from fleetscope.sources.fleet import Fleet
 
 FAILED_EVALUATION = 2
@@ -222,20 +222,45 @@ SCORECARD_METRICS = ("Recent installs", "Duplicate MACs", "Identity conflicts",
                      "Fatal errors")
 
 
+def device_health(fleet: Fleet, as_of: dt.datetime) -> DataFrame:
+    """One row per device with everything the five health counts need.
+
+    ``installs`` and ``stale`` are 0/1 flags, ``duplicate_mac_entries``,
+    ``conflicts`` and ``fatal_errors`` the device's own counts; all are
+    joined on ``resource_id``, so they share one partitioning.
+    """
+    end = F.col("client_deployment_end")
+    recent = (end.isNotNull() & (hour_boundaries(ts_lit(as_of), end) <= 24)).cast("int")
+    stale = stale_devices(fleet, as_of).select("resource_id", F.lit(1).alias("stale"))
+    conflicts = identity_tuples(fleet).groupBy("resource_id").agg(F.count(F.lit(1)).alias("conflicts"))
+    fatal = fatal_messages_per_device(fleet).groupBy("resource_id").agg(F.sum("n").alias("fatal_errors"))
+    devices = fleet.devices.select("resource_id", F.coalesce(F.col("is_client"), F.lit(False)).alias("is_client"),
+                                   recent.alias("installs"))
+    out = devices
+    for part in (duplicate_mac_entries_per_device(fleet).withColumnRenamed("entries", "duplicate_mac_entries"),
+                 conflicts, stale, fatal):
+        out = out.join(part, "resource_id", "left")
+    return out.fillna(0, ["duplicate_mac_entries", "conflicts", "stale", "fatal_errors"])
+
+
 def health_counts(fleet: Fleet, collections: Collections, as_of: dt.datetime) -> DataFrame:
-    """The five client-health counts per requested collection, one row each."""
-    parts = [
-        recent_installs(fleet, collections, as_of),
-        duplicate_macs(fleet, collections),
-        identity_conflicts(fleet, collections),
-        stale_clients(fleet, collections, as_of),
-        fatal_errors(fleet, collections),
-    ]
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.join(part, "collection_id")
-    return out.select("collection_id", "installs", "duplicate_mac_entries", "conflicts", "stale",
-                      "fatal_errors")
+    """The five client-health counts per requested collection, one row each.
+
+    The membership is read once: each distinct member brings its device's
+    health row, and one conditional aggregate per collection sums them.
+    Duplicate MACs count every member, the other four client members only.
+    """
+    client = F.col("is_client")
+    per = members(fleet, collections).join(device_health(fleet, as_of), "resource_id")
+    counts = per.groupBy("collection_id").agg(
+        F.sum(F.when(client, F.col("installs")).otherwise(0)).alias("installs"),
+        F.sum("duplicate_mac_entries").alias("duplicate_mac_entries"),
+        F.sum(F.when(client, F.col("conflicts")).otherwise(0)).alias("conflicts"),
+        F.sum(F.when(client, F.col("stale")).otherwise(0)).alias("stale"),
+        F.sum(F.when(client, F.col("fatal_errors")).otherwise(0)).alias("fatal_errors"))
+    columns = ["installs", "duplicate_mac_entries", "conflicts", "stale", "fatal_errors"]
+    return (requested(fleet.spark, collections).join(counts, "collection_id", "left")
+            .select("collection_id", *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in columns]))
 
 
 def health_scorecard(fleet: Fleet, server_collection: str, workstation_collection: str,
