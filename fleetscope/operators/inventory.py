@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from fleetscope.functions.rules import (first_service_pack_digit, os_family, os_label, os_release,
                                         server_generation)
-from fleetscope.operators.scope import client_members, members
+from fleetscope.operators.scope import client_members
 from fleetscope.sources.config import collection_config
 from fleetscope.sources.fleet import Fleet
 
@@ -136,4 +136,4 @@ def primary_devices(fleet: Fleet, group: str) -> DataFrame:
 
 
 __all__ = ["client_versions", "classify_os", "os_census", "classify_servers", "read_collection_config",
-           "signature_versions", "primary_devices", "members"]
+           "signature_versions", "primary_devices"]
