@@ -23,11 +23,14 @@ DETAIL_COLUMNS = ["machine_name", "description_id", "status_type", "error_code",
                   "changes_persisted", "client_state_description", "status"]
 
 
-def deployment_catalog(fleet: Fleet) -> DataFrame:
+def deployment_catalog(fleet: Fleet, application: str | None = None,
+                       collection_id: str | None = None) -> DataFrame:
     """Deployed applications with their collections, assignment ids and policy models.
 
     When one assignment carries several policy models only the highest is
-    kept, so the assignment identifies its row.
+    kept, so the assignment identifies its row.  ``application`` and
+    ``collection_id`` narrow the list the way the report's cascading
+    choices do (application, then collection, then assignment).
     """
     elements = (fleet.device_collections
                 .select("collection_id", F.col("name").alias("collection_name"),
@@ -37,9 +40,14 @@ def deployment_catalog(fleet: Fleet) -> DataFrame:
                         F.col("d.policy_model_id").alias("policy_model_id"))
                 .distinct())
     newest = Window.partitionBy("assignment_id")
-    return (elements.withColumn("_top", F.max("policy_model_id").over(newest))
-            .where(F.col("policy_model_id") == F.col("_top"))
-            .drop("_top"))
+    catalog = (elements.withColumn("_top", F.max("policy_model_id").over(newest))
+               .where(F.col("policy_model_id") == F.col("_top"))
+               .drop("_top"))
+    if application is not None:
+        catalog = catalog.where(F.col("application_name") == application)
+    if collection_id is not None:
+        catalog = catalog.where(F.col("collection_id") == collection_id)
+    return catalog
 
 
 def deployment_details(fleet: Fleet, assignments: DataFrame, client_state: str = "text") -> DataFrame:
@@ -132,6 +140,31 @@ def label_codes(df: DataFrame, names: DataFrame, column: str, out: str = "text")
             .drop("_code", "state_name"))
 
 
+def message_texts(messages: DataFrame, kind: str, locale: str) -> DataFrame:
+    """The (code, text) pairs of one kind and locale from a message table.
+
+    ``messages`` has columns kind, code, locale and text: the display texts
+    of error codes, enforcement states, client-state keys or health-check
+    ids, in each language the site supports.  The result feeds
+    ``label_codes``.
+    """
+    return (messages.where((F.col("kind") == kind) & (F.col("locale") == locale))
+            .select(F.col("code").alias("_code"), F.col("text").alias("state_name")).distinct())
+
+
+def label_codes_text(df: DataFrame, messages: DataFrame, kind: str, column: str, locale: str,
+                     out: str = "text") -> DataFrame:
+    """Display text for a code column from a message table; the code itself when none exists.
+
+    Codes compare as text, so numeric codes and text keys (a client-state
+    key, a check GUID) are handled alike.
+    """
+    texts = message_texts(messages, kind, locale)
+    return (df.join(F.broadcast(texts), F.col(column).cast("string") == F.col("_code").cast("string"), "left")
+            .withColumn(out, F.coalesce(F.col("state_name"), F.col(column).cast("string")))
+            .drop("_code", "state_name"))
+
+
 def enforcement_state_labels(fleet: Fleet) -> DataFrame:
     """Every distinct enforcement state in the deployment feeds with its display text."""
     codes = (fleet.deployment_states.where(F.col("enforcement_state").isNotNull())

@@ -45,13 +45,20 @@ def client_members(fleet: Fleet, collections: Collections) -> DataFrame:
     return members(fleet, collections).join(clients, "resource_id", "left_semi")
 
 
-def scope_to_collections(fleet: Fleet, collections: Collections) -> DataFrame:
+def scope_to_collections(fleet: Fleet, collections: Collections, membership: str = "full") -> DataFrame:
     """Tag devices with each requested collection they belong to.
 
     One row per (collection_id, resource_id) with a membership row and a
-    devices row; ``name`` is the devices name.
+    devices row; ``name`` is the devices name.  ``membership="client"``
+    uses the client membership view instead: only membership rows flagged
+    as clients.
     """
-    return (members(fleet, collections)
+    if membership == "client":
+        rows = _restrict(fleet.collection_members.where(F.col("is_client")), collections)
+        scoped = rows.select("collection_id", "resource_id").distinct()
+    else:
+        scoped = members(fleet, collections)
+    return (scoped
             .join(fleet.devices.select("resource_id", "name"), "resource_id")
             .select("collection_id", "resource_id", "name"))
 

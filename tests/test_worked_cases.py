@@ -251,3 +251,38 @@ def test_weekly_totals_from_daily_rows_match_batch(spark):
     groups = spark.createDataFrame([(1, "Branch"), (2, "Servers HQ")], "boundary_group_id long, name string")
     row = weekly_content_totals(daily, groups, AS_OF).first()
     assert (row.dp_gib, row.cloud_dp_gib) == (1, 0)
+
+
+def test_client_membership_view_keeps_client_rows_only(spark):
+    from fleetscope.operators import scope
+
+    members = [{"collection_id": "A", "resource_id": 1, "name": "PC1", "is_client": True},
+               {"collection_id": "A", "resource_id": 2, "name": "PC2", "is_client": False},
+               {"collection_id": "A", "resource_id": 3, "name": "PC3", "is_client": None}]
+    fleet = fleet_of(spark, devices=[_dev(1), _dev(2), _dev(3)], collection_members=members)
+    assert scope.scope_to_collections(fleet, ["A"]).count() == 3
+    assert [r.resource_id for r in scope.scope_to_collections(fleet, ["A"], membership="client").collect()] == [1]
+
+
+def test_codes_translate_by_kind_and_locale_with_code_fallback(spark):
+    messages = spark.createDataFrame(
+        [("error", "-2016410008", "en-US", "Software change returned error"),
+         ("error", "-2016410008", "de-DE", "Fehler"),
+         ("client_state", "CH_ClientState1", "en-US", "Active")],
+        "kind string, code string, locale string, text string")
+    rows = spark.createDataFrame([(-2016410008,), (42,)], "error_code long")
+    got = {r.error_code: r.text for r in
+           deployments.label_codes_text(rows, messages, "error", "error_code", "en-US").collect()}
+    assert got == {-2016410008: "Software change returned error", 42: "42"}
+
+
+def test_catalog_narrows_like_the_report_choices(spark):
+    deps = [{"assignment_id": 1, "application_name": "App", "policy_model_id": 10},
+            {"assignment_id": 1, "application_name": "App", "policy_model_id": 11},
+            {"assignment_id": 2, "application_name": "Other", "policy_model_id": 20}]
+    colls = [{"collection_id": "A", "name": "Desktops ", "collection_type": 2, "service_windows": [],
+              "deployments": deps}]
+    fleet = fleet_of(spark, device_collections=colls)
+    rows = deployments.deployment_catalog(fleet, application="App").collect()
+    assert [(r.assignment_id, r.policy_model_id, r.collection_name) for r in rows] == [(1, 11, "Desktops ")]
+    assert deployments.deployment_catalog(fleet, collection_id="B").count() == 0
