@@ -284,7 +284,7 @@ def collection_health_matrix(fleet: Fleet, as_of: dt.datetime) -> DataFrame:
     """The five client-health counts for every collection of the site in one pass."""
     colls = fleet.device_collections.select("collection_id", "name")
     counts = health_counts(fleet, colls.select("collection_id"), as_of)
-    return (F.broadcast(colls).join(counts, "collection_id", "left")
+    return (colls.join(counts, "collection_id", "left")
             .select("collection_id", "name",
                     *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(a) for c, a in (
                         ("installs", "recent_installs"), ("duplicate_mac_entries", "duplicate_mac_entries"),
