@@ -88,7 +88,8 @@ def write_snapshot_slices(spark: SparkSession, fleet_dir: str) -> DataFrame:
     fleet = site.open_fleet(spark, fleet_dir)
     path = run_folder(spark, "write_snapshot") + "/snapshot"
     table = refresh_snapshot(fleet, path)
-    latest_rows = table.where(F.col("filter") == LATEST)
+    # the rows are read from the table the writes replace, so take them once
+    latest_rows = table.where(F.col("filter") == LATEST).checkpoint()
     for _ in range(2):
         write_snapshot(latest_rows, path, [LATEST, EXCLUDED])
     return read_snapshot(spark, path)
