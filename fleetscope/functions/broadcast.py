@@ -1,0 +1,28 @@
+"""Broadcast joins behind a size check.
+
+Only configuration-sized inputs (collections, the update catalogue, state
+names, site systems, boundary groups, parameter lists) are ever broadcast.
+Each is counted first, up to one row past the limit, so the check stops as
+soon as the bound is exceeded; a larger side is left to the planner, which
+shuffles it or, with adaptive execution, broadcasts it only if its measured
+size turns out small.  The decision is kept per session and plan, so a plan
+shape that recurs in later jobs is not counted again.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+#: Most rows a side may hold to be broadcast explicitly.
+MAX_BROADCAST_ROWS = 100_000
+
+_small: dict[tuple[str, int, int], bool] = {}
+
+
+def bounded_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """``df`` marked for broadcast when it holds at most ``max_rows`` rows, else unchanged."""
+    key = (df.sparkSession.sparkContext.applicationId, df.semanticHash(), max_rows)
+    if key not in _small:
+        _small[key] = df.limit(max_rows + 1).count() <= max_rows
+    return F.broadcast(df) if _small[key] else df

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from fleetscope.functions.broadcast import bounded_broadcast
 from fleetscope.functions.rules import ENFORCEMENT_TOPIC, deployment_status_label
 from fleetscope.sources.fleet import Fleet
 
@@ -62,7 +63,7 @@ def deployment_details(fleet: Fleet, assignments: DataFrame, client_state: str =
     for a message table to translate (``label_codes``).
     """
     pairs = assignments.select("assignment_id", "policy_model_id").distinct()
-    states = fleet.deployment_states.join(F.broadcast(pairs), ["assignment_id", "policy_model_id"],
+    states = fleet.deployment_states.join(bounded_broadcast(pairs), ["assignment_id", "policy_model_id"],
                                           "left_semi")
     feed = F.col("feed")
     same_status = F.col("status_type") == F.col("app_status_type")
@@ -135,7 +136,7 @@ def label_codes(df: DataFrame, names: DataFrame, column: str, out: str = "text")
     user-supplied message table with columns ``_code`` and ``state_name``
     (here the enforcement-state topic of the state names, a fixed-size table).
     """
-    return (df.join(F.broadcast(names), F.col(column).cast("bigint") == F.col("_code"), "left")
+    return (df.join(bounded_broadcast(names), F.col(column).cast("bigint") == F.col("_code"), "left")
             .withColumn(out, F.coalesce(F.col("state_name"), F.col(column).cast("string")))
             .drop("_code", "state_name"))
 
@@ -160,7 +161,7 @@ def label_codes_text(df: DataFrame, messages: DataFrame, kind: str, column: str,
     key, a check GUID) are handled alike.
     """
     texts = message_texts(messages, kind, locale)
-    return (df.join(F.broadcast(texts), F.col(column).cast("string") == F.col("_code").cast("string"), "left")
+    return (df.join(bounded_broadcast(texts), F.col(column).cast("string") == F.col("_code").cast("string"), "left")
             .withColumn(out, F.coalesce(F.col("state_name"), F.col(column).cast("string")))
             .drop("_code", "state_name"))
 

@@ -16,6 +16,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fleetscope.functions.broadcast import bounded_broadcast
 from fleetscope.functions.common import hour_boundaries, ts_lit
 from fleetscope.functions.rules import SEVERITY_ERROR
 from fleetscope.operators.scope import (Collections, client_members, count_per_collection, members,
@@ -310,7 +311,7 @@ def component_errors(fleet: Fleet, as_of: dt.datetime, hours: int = 24) -> DataF
                      & (F.col("time") > ts_lit(as_of - dt.timedelta(hours=hours))))
               .select("record_id", "message_id", F.lower("site_code").alias("k_site"),
                       F.lower("machine_name").alias("k_machine"), F.lower("component").alias("k_component")))
-    return (recent.join(F.broadcast(registered), ["k_site", "k_machine", "k_component"])
+    return (recent.join(bounded_broadcast(registered), ["k_site", "k_machine", "k_component"])
             .groupBy("site_code", "machine_name", "component", "message_id")
             .agg(F.count_distinct("record_id").alias("count")))
 

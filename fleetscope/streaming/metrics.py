@@ -32,6 +32,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.errors import AnalysisException
 
+from fleetscope.functions.broadcast import bounded_broadcast
 from fleetscope.functions.rules import GIB, SEVERITY_ERROR
 from fleetscope.operators import distribution, health, patching
 from fleetscope.sinks import metric_lines as ml
@@ -211,7 +212,7 @@ def stream_component_errors(messages: DataFrame, fleet: Fleet, folder: str, trig
               .dropDuplicates(["record_id"])
               .select("record_id", "message_id", "time", F.lower("site_code").alias("k_site"),
                       F.lower("machine_name").alias("k_machine"), F.lower("component").alias("k_component")))
-    counted = (errors.join(F.broadcast(registered), ["k_site", "k_machine", "k_component"])
+    counted = (errors.join(bounded_broadcast(registered), ["k_site", "k_machine", "k_component"])
                .groupBy(F.window("time", "24 hours", "1 hour"), "site_code", "machine_name", "component",
                         "message_id")
                .agg(F.count(F.lit(1)).alias("count"))
@@ -245,7 +246,7 @@ def weekly_content_totals(daily: DataFrame, groups: DataFrame, as_of: dt.datetim
         *[F.sum(c).alias(c) for c in ("cloud_dp_bytes", "peer_cache_bytes", "dp_bytes", "branch_cache_bytes",
                                       "total_bytes")])
     kept = (per_group.where(F.col("total_bytes") > 0)
-            .join(F.broadcast(groups.where(~F.col("name").ilike(exclude)).select("boundary_group_id")),
+            .join(bounded_broadcast(groups.where(~F.col("name").ilike(exclude)).select("boundary_group_id")),
                   "boundary_group_id", "left_semi"))
     sums = kept.agg(*[F.coalesce(F.sum(c), F.lit(0)).cast("bigint").alias(c) for c in
                       ("branch_cache_bytes", "cloud_dp_bytes", "dp_bytes", "peer_cache_bytes")])

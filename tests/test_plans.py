@@ -56,3 +56,17 @@ def test_snapshot_shuffles_device_sized_inputs_on_resource_id_only(spark):
     exchanges = [line for line in plan.splitlines() if line.startswith("Arguments: hashpartitioning(")]
     device_sized = [e for e in exchanges if "resource_id" in e]
     assert device_sized and all(e.startswith("Arguments: hashpartitioning(resource_id") for e in device_sized)
+
+
+def test_broadcast_only_below_the_row_bound(spark):
+    from fleetscope.functions.broadcast import bounded_broadcast
+
+    big = spark.range(50).toDF("k")
+    small = spark.range(5).toDF("k")
+    assert "BroadcastHashJoin" in plan_text(big.join(bounded_broadcast(small, max_rows=10), "k"))
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = plan_text(small.join(bounded_broadcast(big, max_rows=10), "k"))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "BroadcastHashJoin" not in plan
