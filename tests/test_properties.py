@@ -5,6 +5,7 @@ from __future__ import annotations
 import calendar
 import datetime as dt
 import random
+import re
 
 from pyspark.sql import functions as F
 
@@ -70,3 +71,41 @@ def test_planned_windows_match_calendar_arithmetic(spark):
                 start = dt.datetime(day.year, day.month, day.day, 0, 30)
                 name = f"MW.{calendar.month_name[month]}.Week{w}"
                 assert got[(c, month)] == (name, start, start + dt.timedelta(hours=5, minutes=30))
+
+
+def _last_token(text, key):
+    if text is None:
+        return None
+    lines = [line[:-1] if line.endswith("\r") else line for line in text.split("\n")]
+    lines = [line.strip(" \t") for line in lines]
+    hits = [line for line in lines if key in line.lower()]
+    if not hits:
+        return None
+    tokens = re.split(r"[ \t]+", hits[-1])
+    return tokens[-1]
+
+
+def test_agent_settings_match_brute_force(spark):
+    from fleetscope.operators import agent_settings
+
+    # made-up option files for the test: mixed case, tabs, CRLF, comments naming the keys, trailing blanks
+    rng = random.Random(3)
+    pieces = ["TCPPORT 1500", "tcpport\t1600  ", "* TCPPORT 1400 (old)", "TCPServeraddress bk1.example",
+              "tcpserveraddress\tbk2.example\t", "NODENAME x", "", "  ", "COMMMETHOD TCPip"]
+    devices, expected = [], {}
+    for rid in range(60):
+        files = []
+        for k in range(rng.randint(0, 2)):
+            name = rng.choice(["dsm.opt", "DSM_M.OPT", "dsm_y.opt", "other.opt"])
+            sep = rng.choice(["\n", "\r\n"])
+            text = sep.join(rng.choice(pieces) for _ in range(rng.randint(0, 6)))
+            path = f"C:\\agent{k}\\{name}"
+            files.append({"path": path, "text": text})
+            if name.lower() in ("dsm.opt", "dsm_m.opt", "dsm_y.opt"):
+                expected[(rid, path)] = (_last_token(text, "tcpport"), _last_token(text, "tcpserveraddr"))
+        devices.append({"resource_id": rid, "resource_type": 5, "name": f"H{rid}", "netbios_name": f"H{rid}",
+                        "is_peer_source": False, "agent_files": files})
+    got = {(r.resource_id, r.source): (r.tcp_port, r.server_address) for r in
+           agent_settings.extract_agent_settings(fleet_of(spark, devices=devices),
+                                                 dt.datetime(2024, 1, 30, tzinfo=dt.timezone.utc)).collect()}
+    assert got == expected
