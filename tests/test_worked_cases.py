@@ -286,3 +286,66 @@ def test_catalog_narrows_like_the_report_choices(spark):
     rows = deployments.deployment_catalog(fleet, application="App").collect()
     assert [(r.assignment_id, r.policy_model_id, r.collection_name) for r in rows] == [(1, 11, "Desktops ")]
     assert deployments.deployment_catalog(fleet, collection_id="B").count() == 0
+
+
+def test_update_group_status_states_per_member(spark):
+    from fleetscope.operators import patching
+
+    group = {"ci_id": 50, "ci_type": 9, "unique_id": "g", "title": "Servers Required Monthly 2024-01",
+             "date_created": ts("2024-01-10 00:00"), "date_revised": AS_OF, "is_expired": False,
+             "relations": [{"to_ci_id": 1, "relation_type": 1}, {"to_ci_id": 2, "relation_type": 1}]}
+    critical = {**group, "ci_id": 51, "title": "Servers Required Monthly Critical 2024-01",
+                "date_created": ts("2024-01-20 00:00")}
+    december = {**group, "ci_id": 52, "date_created": ts("2023-12-31 23:00")}
+
+    def st(rid, ci, status):
+        return {"resource_id": rid, "ci_id": ci, "status": status, "state_type": 400, "state_id": 1,
+                "last_status_time": AS_OF}
+    states = [st(1, 1, 2), st(1, 2, 3),          # missing
+              st(2, 1, 3), st(2, 2, 1),          # compliant
+              st(3, 1, 3), st(3, 2, None),       # unknown: a NULL status
+              st(5, 1, 0)]                       # unknown: status 0
+    members = _members("S", [1, 2, 3, 4, 5]) + _members("S", [1])
+    fleet = fleet_of(spark, update_catalog=[group, critical, december], update_states=states,
+                     collection_members=members,
+                     device_collections=[{"collection_id": "S", "name": "Servers", "collection_type": 2,
+                                          "service_windows": [], "deployments": []}])
+    row = {r.collection_id: r for r in patching.update_group_status(fleet, AS_OF, ["S"], ["W"]).collect()}
+    s = row["S"]
+    assert (s.ci_id, s.total, s.unknown, s.compliant, s.not_compliant) == (50, 5, 3, 1, 1)
+    assert s.compliant_share == 0.2 and s.collection_name == "Servers"
+    w = row["W"]
+    assert (w.ci_id, w.total, w.compliant_share) == (None, 0, None)
+
+
+def test_download_week_includes_both_midnights_and_drops_copies(spark):
+    base = {"client_id": 1, "bytes": 10, "content_id": "c", "source_type": 3, "download_type": 0,
+            "host_name": "h", "boundary_group_id": 7}
+    downloads = [{**base, "download_id": 1, "start_time": ts("2024-01-23 00:00")},
+                 {**base, "download_id": 2, "start_time": ts("2024-01-30 00:00")},
+                 {**base, "download_id": 2, "start_time": ts("2024-01-30 00:00")},
+                 {**base, "download_id": 3, "start_time": ts("2024-01-30 00:00:01")},
+                 {**base, "download_id": 4, "start_time": ts("2024-01-22 23:59:59")},
+                 {**base, "download_id": 5, "start_time": ts("2024-01-25 00:00"), "download_type": 1},
+                 {**base, "download_id": 6, "start_time": ts("2024-01-25 00:00"), "bytes": None},
+                 {**base, "download_id": 7, "start_time": ts("2024-01-25 00:00"), "source_type": 9}]
+    fleet = fleet_of(spark, downloads=downloads)
+    row = distribution.download_bytes_by_source(fleet, AS_OF).first()
+    assert (row.boundary_group_id, row.name, row.peer_cache_bytes, row.total_bytes, row.dp_bytes) == (
+        7, None, 20, 30, 0)
+
+
+def test_component_errors_match_registration_ignoring_case_and_count_future_times(spark):
+    systems = [{"server_path": "p", "site_code": "KXA", "machine_name": "Srv01.corp", "resource_type": "x",
+                "roles": [], "components": ["SMS_MP_CONTROL_MANAGER"], "content": []}]
+    msg = {"site_code": "kxa", "machine_name": "SRV01.CORP", "component": "sms_mp_control_manager",
+           "message_id": 5436, "severity": -1073741824, "ins_strings": []}
+    messages = [{**msg, "record_id": 1, "time": ts("2024-01-30 12:00")},
+                {**msg, "record_id": 1, "time": ts("2024-01-30 12:00")},
+                {**msg, "record_id": 2, "time": ts("2024-02-05 00:00")},
+                {**msg, "record_id": 3, "time": ts("2024-01-29 12:20")},
+                {**msg, "record_id": 4, "time": ts("2024-01-30 11:00"), "severity": -2147483648},
+                {**msg, "record_id": 5, "time": ts("2024-01-30 11:00"), "component": "SMS_OTHER"}]
+    rows = health.component_errors(fleet_of(spark, site_systems=systems, status_messages=messages), AS_OF).collect()
+    assert [(r.site_code, r.machine_name, r.component, r.message_id, r["count"]) for r in rows] == [
+        ("KXA", "Srv01.corp", "SMS_MP_CONTROL_MANAGER", 5436, 2)]
