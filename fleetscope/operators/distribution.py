@@ -180,3 +180,21 @@ def content_source_totals(fleet: Fleet, as_of: dt.datetime, exclude: str = "%ser
     # exact integer division of the byte totals, rounding down
     return sums.select(*[F.expr(f"{c}_bytes div {GIB}").alias(f"{c}_gib")
                          for c in ("branch_cache", "cloud_dp", "dp", "peer_cache")])
+
+
+def download_source_trend(fleet: Fleet, as_of: dt.datetime, days: int = 30) -> DataFrame:
+    """Content bytes per UTC day and source type over the ``days`` days before as_of's day.
+
+    Each download counts once; NULL bytes add nothing and a NULL source type
+    forms its own series.  One aggregate with map-side partial sums.
+    """
+    today = as_of.astimezone(dt.timezone.utc).replace(hour=0, minute=0, second=0, microsecond=0)
+    start = today - dt.timedelta(days=days)
+    return (fleet.downloads
+            .where((F.col("download_type") == 0) & (F.col("start_time") >= ts_lit(start))
+                   & (F.col("start_time") < ts_lit(today)))
+            .select("download_id", "start_time", "source_type", "bytes")
+            .dropDuplicates(["download_id"])
+            .groupBy(F.to_date("start_time").alias("day"), "source_type")
+            .agg(F.coalesce(F.sum("bytes"), F.lit(0)).cast("bigint").alias("bytes"),
+                 F.count(F.lit(1)).alias("downloads")))

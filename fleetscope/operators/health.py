@@ -347,3 +347,17 @@ def stale_client_details(fleet: Fleet, collections: Collections, as_of: dt.datet
             .join(stale_devices(fleet, as_of, days), "resource_id", "left_semi")
             .join(times, "resource_id")
             .select("collection_id", "resource_id", "name", "newest_discovery", "last_hw_scan", "last_sw_scan"))
+
+
+def failed_push_devices(fleet: Fleet, collections: Collections) -> DataFrame:
+    """Member devices per client-push error code, with their push attempt counts.
+
+    The list behind the push-error chart: one row per (collection, device)
+    with a push attempt record; code 0 and NULL are kept like any other.
+    """
+    pushes = (fleet.devices.where(F.col("push_attempt").isNotNull())
+              .select("resource_id", F.col("netbios_name").alias("name"),
+                      F.col("push_attempt.last_error_code").alias("error_code"),
+                      F.col("push_attempt.attempts").alias("attempts")))
+    return (members(fleet, collections).join(pushes, "resource_id")
+            .select("collection_id", "error_code", "resource_id", "name", "attempts"))

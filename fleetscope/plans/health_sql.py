@@ -158,3 +158,12 @@ WHERE coalesce(disc.t, TIMESTAMPTZ '1980-01-01 00:00:00+00') < TIMESTAMPTZ '2024
    OR coalesce(d.last_hw_scan, TIMESTAMPTZ '1980-01-01 00:00:00+00') < TIMESTAMPTZ '2024-01-16 12:20:00+00'
    OR coalesce(d.last_sw_scan, TIMESTAMPTZ '1980-01-01 00:00:00+00') < TIMESTAMPTZ '2024-01-16 12:20:00+00'
 """
+
+FAILED_PUSH_DEVICES_SQL = """
+SELECT m.collection_id, d.push_attempt.last_error_code AS error_code, d.resource_id, d.netbios_name AS name,
+       d.push_attempt.attempts AS attempts
+FROM (SELECT DISTINCT collection_id, resource_id FROM collection_members
+      WHERE collection_id IN ('KXA00012', 'KXA00013')) m
+JOIN devices d ON d.resource_id = m.resource_id
+WHERE d.push_attempt IS NOT NULL
+"""

@@ -84,3 +84,8 @@ def boundary_group_resources(spark: SparkSession, fleet_dir: str) -> DataFrame:
 def content_source_totals(spark: SparkSession, fleet_dir: str) -> DataFrame:
     """Whole-GiB totals of last week's workstation content by source."""
     return distribution.content_source_totals(site.open_fleet(spark, fleet_dir), site.AS_OF)
+
+
+def download_source_trend(spark: SparkSession, fleet_dir: str) -> DataFrame:
+    """Daily content bytes per source type over the thirty days before the report day."""
+    return distribution.download_source_trend(site.open_fleet(spark, fleet_dir), site.AS_OF)

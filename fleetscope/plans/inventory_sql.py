@@ -170,3 +170,12 @@ SELECT CAST(coalesce(sum(branch_cache_bytes), 0) // 1073741824 AS BIGINT) AS bra
 FROM bg JOIN boundary_groups g ON g.boundary_group_id = bg.boundary_group_id
 WHERE bg.total_bytes > 0 AND g.name NOT ILIKE '%servers%'
 """
+
+DOWNLOAD_SOURCE_TREND_SQL = """
+WITH d AS (SELECT DISTINCT download_id, start_time, source_type, bytes FROM downloads
+           WHERE download_type = 0 AND start_time >= TIMESTAMPTZ '2023-12-31 00:00:00+00'
+             AND start_time < TIMESTAMPTZ '2024-01-30 00:00:00+00')
+SELECT CAST(timezone('UTC', start_time) AS DATE) AS day, source_type,
+       CAST(coalesce(sum(bytes), 0) AS BIGINT) AS bytes, CAST(count(*) AS BIGINT) AS downloads
+FROM d GROUP BY 1, 2
+"""
