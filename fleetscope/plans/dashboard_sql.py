@@ -1,8 +1,8 @@
-"""Reference SQL (DuckDB dialect) for the per-collection health matrix and the fleet load report."""
+"""Reference SQL (DuckDB dialect) for the health matrix, the fleet load report and the dashboard."""
 
 from pyspark.sql import types as T
 
-from fleetscope.plans import health_sql
+from fleetscope.plans import health_sql, inventory_sql, patch_sql
 from fleetscope.sources.schemas import NOT_NULL, SCHEMAS
 
 _TWO = "IN ('KXA00012', 'KXA00013')"
@@ -51,3 +51,31 @@ FROM {name}"""
 
 
 LOAD_FLEET_SQL = " UNION ALL ".join(_table_report(n) for n in SCHEMAS)
+
+_GROUP_STATUS_FOR_DASHBOARD = (patch_sql.UPDATE_GROUP_STATUS_SQL
+                               .replace("(VALUES ('KXA00020'), ('KXA00024'))", "(VALUES ('KXA00012'))")
+                               .replace("(VALUES ('KXA00023'), ('KXA00025'))", "(VALUES ('KXA00013'))"))
+
+FLEET_DASHBOARD_SQL = f"""
+SELECT 'push_errors' AS dataset, collection_id, CAST(error_code AS VARCHAR) AS category,
+       CAST(devices AS BIGINT) AS value
+FROM ({health_sql.PUSH_ERRORS_SQL})
+UNION ALL SELECT 'scorecard', collection_id, 'Recent installs', installs FROM ({health_sql.RECENT_INSTALLS_SQL})
+UNION ALL SELECT 'scorecard', collection_id, 'Duplicate MACs', duplicate_mac_entries
+          FROM ({health_sql.DUPLICATE_MACS_SQL})
+UNION ALL SELECT 'scorecard', collection_id, 'Identity conflicts', conflicts FROM ({health_sql.IDENTITY_CONFLICTS_SQL})
+UNION ALL SELECT 'scorecard', collection_id, 'Stale clients', stale FROM ({health_sql.STALE_CLIENTS_SQL})
+UNION ALL SELECT 'scorecard', collection_id, 'Fatal errors', fatal_errors FROM ({health_sql.FATAL_ERRORS_SQL})
+UNION ALL SELECT 'failed_checks', collection_id, check_guid, results
+          FROM ({health_sql.FAILED_HEALTH_CHECK_COUNTS_SQL})
+UNION ALL SELECT 'client_versions', collection_id, client_version, CAST(sum(devices) AS BIGINT)
+          FROM ({inventory_sql.CLIENT_VERSIONS_SQL}) GROUP BY collection_id, client_version
+UNION ALL SELECT 'component_errors', NULL, component, CAST(sum("count") AS BIGINT)
+          FROM ({health_sql.COMPONENT_ERRORS_SQL}) GROUP BY component
+UNION ALL SELECT 'distribution_status', NULL, status, dp_rows FROM ({inventory_sql.DISTRIBUTION_BY_STATUS_SQL})
+UNION ALL SELECT 'update_group_status', collection_id, s.state, s.n
+          FROM (SELECT collection_id, unnest([{{'state': 'total', 'n': total}}, {{'state': 'unknown', 'n': unknown}},
+                                              {{'state': 'compliant', 'n': compliant}},
+                                              {{'state': 'not_compliant', 'n': not_compliant}}]) AS s
+                FROM ({_GROUP_STATUS_FOR_DASHBOARD}))
+"""

@@ -46,3 +46,9 @@ def test_dashboard_scorecard_rows_match_scorecard(spark):
         assert score[(r.metric, "KXA00012")] == r.servers
         assert score[(r.metric, "KXA00013")] == r.workstations
     assert board.select("dataset").distinct().count() == 7
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_dashboard_matches_sql(spark, folder):
+    path = data_dir(folder)
+    assert_same_rows(dashboard.fleet_dashboard(spark, path), duck(path), dashboard_sql.FLEET_DASHBOARD_SQL)
