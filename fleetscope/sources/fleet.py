@@ -41,8 +41,23 @@ class Fleet:
         self.spark = spark
         self.root = root
         self.check = check
+        self.catalog = False
+        self.database: str | None = None
         self._frames: dict[str, DataFrame] = {}
 
+    @classmethod
+    def from_catalog(cls, spark: SparkSession, database: str | None = None, check: bool = True) -> "Fleet":
+        """A fleet whose tables are catalog tables or views named like the fleet tables.
+
+        ``database`` qualifies the names; with None the current database is
+        used.  Each table is checked against its declared schema and
+        projected to the declared columns (names matched ignoring case).
+        """
+        fleet = cls(spark, "", check=check)
+        fleet.catalog = True
+        fleet.database = database
+        return fleet
+
     @classmethod
     def from_frames(cls, spark: SparkSession, frames: dict[str, DataFrame]) -> "Fleet":
         """A fleet over DataFrames already in hand (a stream batch, a test)."""
@@ -53,10 +68,23 @@ class Fleet:
     def replace(self, **frames: DataFrame) -> "Fleet":
         """A copy of this fleet with some tables swapped for other DataFrames."""
         fleet = Fleet(self.spark, self.root, self.check)
+        fleet.catalog, fleet.database = self.catalog, self.database
         fleet._frames = {**self._frames, **frames}
         return fleet
 
+    def _catalog_table(self, name: str) -> DataFrame:
+        declared = SCHEMAS[name]
+        qualified = f"{self.database}.{name}" if self.database else name
+        df = self.spark.table(qualified)
+        if self.check and not conforms(df.schema, declared):
+            raise SchemaMismatch(f"{qualified} does not match its declared schema")
+        present = {f.name.lower(): f.name for f in df.schema.fields}
+        return df.select(*[F.col(present[f.name.lower()]).alias(f.name) for f in declared.fields
+                           if f.name.lower() in present])
+
     def table(self, name: str) -> DataFrame:
+        if name not in self._frames and self.catalog:
+            self._frames[name] = self._catalog_table(name)
         if name not in self._frames:
             declared = SCHEMAS[name]
             path = table_path(self.root, name)

@@ -48,3 +48,30 @@ def test_extra_columns_and_other_case_still_conform(spark, tmp_path):
     report = {r.table_name: r.conforms for r in load_fleet(spark, folder).collect()}
     assert report["state_names"] is True
     assert Fleet(spark, folder).table("state_names").count() > 0
+
+
+def test_catalog_tables_read_like_the_folder(spark):
+    from fleetscope.operators import health
+    from fleetscope.plans import site
+
+    folder = data_dir("sf0.01")
+    for name in SCHEMAS:
+        spark.read.parquet(f"{folder}/{name}.parquet").createOrReplaceTempView(name)
+    try:
+        catalog = Fleet.from_catalog(spark)
+        files = Fleet(spark, folder)
+        got = health.health_counts(catalog, site.DASHBOARD_COLLECTIONS, site.AS_OF).collect()
+        assert sorted(got) == sorted(health.health_counts(files, site.DASHBOARD_COLLECTIONS, site.AS_OF).collect())
+        assert catalog.replace(devices=files.devices).catalog
+    finally:
+        for name in SCHEMAS:
+            spark.catalog.dropTempView(name)
+
+
+def test_catalog_table_with_wrong_type_stops(spark):
+    spark.read.parquet(f"{data_dir('sf0.001')}/state_names.parquet").withColumn(
+        "state_id", F.col("state_id").cast("string")).createOrReplaceTempView("bad_state_names_source")
+    spark.sql("CREATE OR REPLACE TEMP VIEW state_names AS SELECT * FROM bad_state_names_source")
+    with pytest.raises(SchemaMismatch):
+        Fleet.from_catalog(spark).table("state_names")
+    spark.catalog.dropTempView("state_names")
