@@ -143,7 +143,9 @@ def identity_tuples(fleet: Fleet) -> DataFrame:
         F.col("h_domain").alias("previous_domain"), F.col("h_name").alias("previous_name"), "unique_id")
     return (hw_vs_hist.unionByName(dev_vs_hw).unionByName(dev_vs_hist)
             .select("*", F.explode("installed_sites").alias("site"))
-            .select(*TUPLE).distinct())
+            .select(*TUPLE)
+            .repartition("resource_id")
+            .distinct())
 
 
 def identity_conflicts(fleet: Fleet, collections: Collections) -> DataFrame:
@@ -153,8 +155,8 @@ def identity_conflicts(fleet: Fleet, collections: Collections) -> DataFrame:
     return count_per_collection(fleet.spark, counts, collections, "conflicts")
 
 
-def stale_devices(fleet: Fleet, as_of: dt.datetime, days: int = 14) -> DataFrame:
-    """Client devices whose newest discovery, hardware scan or software scan is too old.
+def is_stale(as_of: dt.datetime, days: int = 14) -> Column:
+    """A devices row's newest discovery, hardware scan or software scan is older than the cutoff.
 
     A missing time counts as 1980-01-01, so a device never scanned is stale.
     """
@@ -163,8 +165,12 @@ def stale_devices(fleet: Fleet, as_of: dt.datetime, days: int = 14) -> DataFrame
     discovered = F.coalesce(F.array_max(F.transform("discoveries", lambda d: d["agent_time"])), never)
     hw = F.coalesce(F.col("last_hw_scan"), never)
     sw = F.coalesce(F.col("last_sw_scan"), never)
-    return (fleet.devices.where(F.col("is_client") & ((discovered < cutoff) | (hw < cutoff) | (sw < cutoff)))
-            .select("resource_id"))
+    return (discovered < cutoff) | (hw < cutoff) | (sw < cutoff)
+
+
+def stale_devices(fleet: Fleet, as_of: dt.datetime, days: int = 14) -> DataFrame:
+    """Client devices that are stale (``is_stale``)."""
+    return fleet.devices.where(F.col("is_client") & is_stale(as_of, days)).select("resource_id")
 
 
 def stale_clients(fleet: Fleet, collections: Collections, as_of: dt.datetime,
@@ -232,16 +238,15 @@ def device_health(fleet: Fleet, as_of: dt.datetime) -> DataFrame:
     """
     end = F.col("client_deployment_end")
     recent = (end.isNotNull() & (hour_boundaries(ts_lit(as_of), end) <= 24)).cast("int")
-    stale = stale_devices(fleet, as_of).select("resource_id", F.lit(1).alias("stale"))
     conflicts = identity_tuples(fleet).groupBy("resource_id").agg(F.count(F.lit(1)).alias("conflicts"))
     fatal = fatal_messages_per_device(fleet).groupBy("resource_id").agg(F.sum("n").alias("fatal_errors"))
     devices = fleet.devices.select("resource_id", F.coalesce(F.col("is_client"), F.lit(False)).alias("is_client"),
-                                   recent.alias("installs"))
+                                   recent.alias("installs"), is_stale(as_of).cast("int").alias("stale"))
     out = devices
     for part in (duplicate_mac_entries_per_device(fleet).withColumnRenamed("entries", "duplicate_mac_entries"),
-                 conflicts, stale, fatal):
+                 conflicts, fatal):
         out = out.join(part, "resource_id", "left")
-    return out.fillna(0, ["duplicate_mac_entries", "conflicts", "stale", "fatal_errors"])
+    return out.fillna(0, ["duplicate_mac_entries", "conflicts", "fatal_errors"])
 
 
 def health_counts(fleet: Fleet, collections: Collections, as_of: dt.datetime) -> DataFrame:

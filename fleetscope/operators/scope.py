@@ -34,9 +34,15 @@ def _restrict(df: DataFrame, collections: Collections) -> DataFrame:
 
 
 def members(fleet: Fleet, collections: Collections) -> DataFrame:
-    """Distinct (collection_id, resource_id) of the requested collections."""
+    """Distinct (collection_id, resource_id) of the requested collections.
+
+    Partitioned by ``resource_id``: the de-duplication and every later join
+    of the members to per-device rows reuse that one shuffle, and a
+    collection holding most devices is spread over all partitions.
+    """
     return (_restrict(fleet.collection_members, collections)
             .select("collection_id", "resource_id")
+            .repartition("resource_id")
             .distinct())
 
 
