@@ -84,3 +84,30 @@ def test_device_stream_restart_uses_rows_of_later_batches(spark, tmp_path):
     latest = fleet.devices.where(F.col("resource_id") % 3 != 0).unionByName(changed)
     expected = health.connectivity(Fleet.from_frames(spark, {"devices": latest}), AS_OF).collect()
     assert sm.latest_version(spark, folder).drop("line").collect() == expected
+
+
+def test_component_error_windows_update_with_late_rows_across_restart(spark, tmp_path):
+    from fleetscope.functions.rules import SEVERITY_ERROR
+
+    fleet = Fleet(spark, data_dir("sf0.01"))
+    src = str(tmp_path / "src")
+    folder = str(tmp_path / "job")
+    messages = fleet.status_messages
+    cut = messages.agg(F.expr("percentile_approx(time, 0.5)")).first()[0]
+    # the newer half arrives first; older (late) rows and redelivered copies come after a restart
+    messages.where(F.col("time") >= F.lit(cut)).write.parquet(src + "/part1")
+    sm.stream_component_errors(sm.table_stream(spark, src + "/*", "status_messages", 1), fleet, folder)
+    messages.where(F.col("time") < F.lit(cut)).unionByName(messages.limit(100)).write.parquet(src + "/part2")
+    sm.stream_component_errors(sm.table_stream(spark, src + "/*", "status_messages", 1), fleet, folder)
+
+    registered = (fleet.site_systems.select("site_code", "machine_name", F.explode("components").alias("component"))
+                  .distinct())
+    errors = messages.where(F.col("severity") == SEVERITY_ERROR).alias("m")
+    matched = errors.join(registered.alias("r"), [F.lower(F.col(f"m.{c}")) == F.lower(F.col(f"r.{c}"))
+                                                  for c in ("site_code", "machine_name", "component")])
+    expected = (matched.groupBy(F.window("m.time", "24 hours", "1 hour"), F.col("r.site_code"),
+                                F.col("r.machine_name"), F.col("r.component"), F.col("m.message_id"))
+                .agg(F.count_distinct("m.record_id").alias("count"))
+                .select(F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"),
+                        "site_code", "machine_name", "component", "message_id", "count"))
+    assert _rows(sm.latest_version(spark, folder)) == _rows(expected)
