@@ -90,15 +90,34 @@ def _mac_entries(fleet: Fleet) -> DataFrame:
             .select("resource_id", F.lower("mac").alias("mac")))
 
 
-def duplicate_mac_entries_per_device(fleet: Fleet) -> DataFrame:
+#: A MAC address on more entries than this is split across ``MAC_SALT`` partitions.
+HOT_MAC_ENTRIES = 10_000
+MAC_SALT = 32
+
+
+def duplicate_mac_entries_per_device(fleet: Fleet, hot_entries: int = HOT_MAC_ENTRIES,
+                                     salt: int = MAC_SALT) -> DataFrame:
     """(resource_id, entries) counting a device's MAC entries that appear on more than one entry.
 
-    Duplication is judged over the whole devices table.
+    Duplication is judged over the whole devices table.  Entries per MAC are
+    counted map-side first.  A MAC on more than ``hot_entries`` entries (one
+    adapter address shared by a large part of the fleet) is salted: its
+    entries spread over ``salt`` partitions by device and its row in the
+    shared set is repeated once per salt, so no single task receives all of
+    its entries.  The hot MACs are found from the per-MAC counts and
+    broadcast behind the size check.
     """
     entries = _mac_entries(fleet)
-    shared = (entries.groupBy("mac").agg(F.count(F.lit(1)).alias("n"))
-              .where(F.col("n") > 1).select("mac"))
-    return (entries.join(shared, "mac", "left_semi")
+    counts = entries.groupBy("mac").agg(F.count(F.lit(1)).alias("n"))
+    shared = counts.where(F.col("n") > 1).select("mac")
+    hot = bounded_broadcast(counts.where(F.col("n") > hot_entries).select("mac", F.lit(True).alias("hot")))
+    salted_entries = (entries.join(hot, "mac", "left")
+                      .withColumn("salt", F.when(F.col("hot"), F.pmod(F.xxhash64("resource_id"), F.lit(salt)))
+                                  .otherwise(F.lit(0)).cast("int")))
+    salted_shared = (shared.join(hot, "mac", "left")
+                     .select("mac", F.explode(F.when(F.col("hot"), F.sequence(F.lit(0), F.lit(salt - 1)))
+                                              .otherwise(F.array(F.lit(0)))).alias("salt")))
+    return (salted_entries.join(salted_shared, ["mac", "salt"], "left_semi")
             .groupBy("resource_id").agg(F.count(F.lit(1)).alias("entries")))
 
 

@@ -349,3 +349,17 @@ def test_component_errors_match_registration_ignoring_case_and_count_future_time
     rows = health.component_errors(fleet_of(spark, site_systems=systems, status_messages=messages), AS_OF).collect()
     assert [(r.site_code, r.machine_name, r.component, r.message_id, r["count"]) for r in rows] == [
         ("KXA", "Srv01.corp", "SMS_MP_CONTROL_MANAGER", 5436, 2)]
+
+
+def test_hot_mac_split_gives_the_unsplit_counts(spark):
+    # one made-up adapter address on most devices, plus ordinary shared and unique ones
+    devices = [_dev(r, mac_addresses=["02:00:4C:4F:4F:50", f"AA:{r:04d}"] + (["BB:01"] if r < 3 else []))
+               for r in range(40)]
+    devices.append(_dev(99, mac_addresses=["aa:0001"]))
+    fleet = fleet_of(spark, devices=devices)
+    split = {r.resource_id: r.entries for r in
+             health.duplicate_mac_entries_per_device(fleet, hot_entries=5, salt=4).collect()}
+    plain = {r.resource_id: r.entries for r in
+             health.duplicate_mac_entries_per_device(fleet, hot_entries=10 ** 9).collect()}
+    assert split == plain
+    assert split[0] == 2 and split[1] == 3 and split[5] == 1 and split[99] == 1
