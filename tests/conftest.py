@@ -25,12 +25,13 @@ def data_dir(name: str) -> str:
 def spark():
     scratch = tempfile.mkdtemp(prefix="fleetscope-test-", dir="/tmp")
     session = build_session("local[4]", shuffle_partitions=4, extra={
-        "spark.checkpoint.dir": scratch + "/checkpoints",
         "spark.sql.warehouse.dir": scratch + "/warehouse",
         "spark.driver.memory": "4g",
     })
     session.sparkContext.setLogLevel("ERROR")
-    session.sparkContext.setCheckpointDir(scratch + "/checkpoints")
+    # use the session's checkpoint folder when one is configured, a scratch folder otherwise
+    if not session.conf.get("spark.checkpoint.dir", None) and not session.sparkContext.getCheckpointDir():
+        session.sparkContext.setCheckpointDir(scratch + "/checkpoints")
     yield session
     session.stop()
 
