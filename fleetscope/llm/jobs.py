@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetscope.llm import bpe, language, quality, url_rules, warc
+from fleetscope.llm import bpe, decontaminate, language, ngram_join, personal_data, quality, secrets, url_rules, vector_search, warc
 from fleetscope.llm.url_rules import Rule
 from fleetscope.session import run_folder
 
@@ -63,3 +63,39 @@ def warc_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     archives = warc.write_archives(_table(spark, folder, "pages"), run_folder(spark, "warc"))
     return warc.read_archives(archives, payloads=False).select(
         F.col("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def vector_top_k(spark: SparkSession, folder: str) -> DataFrame:
+    """The five most similar vectors of every fiftieth one, by products of components in steps of 1/256."""
+    steps = F.transform("embedding", lambda x: F.floor(x.cast("double") * 256).cast("double"))
+    whole = F.expr("forall(embedding, x -> x is not null and not isnan(x) and abs(x) < double('Infinity'))")
+    vectors = _table(spark, folder, "embeddings").where(whole).select("vec_id", steps.alias("embedding"))
+    return vector_search.nearest_by_product(vectors, F.col("vec_id") % 50 == 0)
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Benchmark items found inside documents, with the place and similarity of the best window."""
+    return decontaminate.find_leaks(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
+def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Counts, digest and places of the personal data in every document."""
+    found = personal_data.find_personal_data(_table(spark, folder, "documents"))
+    order = "map('email', 0, 'ip', 1, 'card', 2, 'phone', 3)"
+    every = (f"array_sort(concat(base, discovered), (a, b) -> case when a.start != b.start then a.start - b.start "
+             f"else {order}[a.kind] - {order}[b.kind] end)")
+    counts = [F.expr(f"cast(size(filter(base, s -> s.kind = '{k}')) as long)").alias(f"n_{k}")
+              for k in personal_data.KINDS]
+    return found.select("doc_id", *counts, F.sha2(F.expr(personal_data.span_line("base")), 256).alias("base_sha256"),
+                        F.expr(personal_data.span_line(every)).alias("spans"))
+
+
+def secret_findings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every long token of the documents that may be a credential, judged by the forest."""
+    found = secrets.find_secrets(_table(spark, folder, "documents"), path="source")
+    return found.select("doc_id", "start", "end", F.sha2("value", 256).alias("value_sha256"), "probability", "is_secret")
+
+
+def ngram_classes(spark: SparkSession, folder: str) -> DataFrame:
+    """Classes of documents linked by a Jaccard similarity of 0.9 or more of their three-word shingles."""
+    return ngram_join.similar_classes(_table(spark, folder, "documents"), size=3, threshold=0.9)
