@@ -1,7 +1,7 @@
 """Run one fleet job from the command line.
 
     python -m fleetscope list
-    python -m fleetscope <job> <fleet folder> [--master local[8]] [--show 20] [--out path]
+    python -m fleetscope <job> <fleet folder> [--master local[8]] [--show 20] [--out path] [--store path]
 
 ``<job>`` is any job of ``fleetscope.plans`` (for example
 ``patch_snapshot_refresh``, ``health_scorecard``, ``client_metrics_collect``);
@@ -27,7 +27,7 @@ def jobs() -> dict:
     for module in _MODULES:
         for name, fn in inspect.getmembers(module, inspect.isfunction):
             if (fn.__module__ == module.__name__ and not name.startswith("_")
-                    and list(inspect.signature(fn).parameters) == ["spark", "fleet_dir"]):
+                    and list(inspect.signature(fn).parameters)[:2] == ["spark", "fleet_dir"]):
                 found[name] = fn
     return found
 
@@ -39,6 +39,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--master", default=None, help="Spark master, e.g. local[8]")
     parser.add_argument("--show", type=int, default=20, help="rows to show")
     parser.add_argument("--out", default=None, help="write the result as Parquet here instead")
+    parser.add_argument("--store", default=None, help="lasting folder of the job's stored tables and stream state")
     args = parser.parse_args(argv)
     available = jobs()
     if args.job == "list":
@@ -49,7 +50,7 @@ def main(argv: list[str] | None = None) -> int:
     if args.job not in available or not args.fleet_dir:
         parser.error(f"unknown job {args.job!r} or missing fleet folder; try 'list'")
     spark = build_session(args.master)
-    result = available[args.job](spark, args.fleet_dir)
+    result = available[args.job](spark, args.fleet_dir, **({"store": args.store} if args.store else {}))
     if args.out:
         result.write.mode("overwrite").parquet(args.out)
     else:

@@ -153,8 +153,8 @@ def os_release(os_name: Column, build: Column) -> Column:
 
 
 def os_family(label: Column) -> Column:
-    return (F.when(label.like("WindowsServer%"), "Servers")
-            .when(label.like("Windows%"), "Workstations")
+    return (F.when(label.ilike("WindowsServer%"), "Servers")
+            .when(label.ilike("Windows%"), "Workstations")
             .otherwise("Unknowns"))
 
 

@@ -12,7 +12,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetscope.functions.broadcast import bounded_broadcast
 from fleetscope.functions.rules import ENFORCEMENT_TOPIC, deployment_status_label
 from fleetscope.sources.fleet import Fleet
 
@@ -63,28 +62,24 @@ def deployment_details(fleet: Fleet, assignments: DataFrame, client_state: str =
     for a message table to translate (``label_codes``).
     """
     pairs = assignments.select("assignment_id", "policy_model_id").distinct()
-    states = fleet.deployment_states.join(bounded_broadcast(pairs), ["assignment_id", "policy_model_id"],
+    states = fleet.deployment_states.join(pairs, ["assignment_id", "policy_model_id"],
                                           "left_semi")
     feed = F.col("feed")
     same_status = F.col("status_type") == F.col("app_status_type")
-    null_long = F.lit(None).cast("bigint")
-    status_rows = (states.where(feed.isin("asset", "unmet") & same_status
-                                & (F.col("status_type") != ERROR_STATUS))
-                   .select("assignment_id", "resource_id", "machine_name", "description_id", "status_type",
-                           null_long.alias("error_code"), "enforcement_state", "changes_persisted"))
-    unknown_rows = (states.where(feed == "unknown")
-                    .select("assignment_id", "resource_id", "machine_name", F.lit(0).alias("description_id"),
-                            F.lit(UNKNOWN_STATUS).alias("status_type"), null_long.alias("error_code"),
-                            F.lit(UNKNOWN_ENFORCEMENT).alias("enforcement_state"), "changes_persisted"))
-    error_rows = (states.where((feed == "error") & same_status & (F.col("status_type") == ERROR_STATUS)
-                               & F.col("error_code").isNotNull())
-                  .select("assignment_id", "resource_id", "machine_name", "description_id", "status_type",
-                          "error_code", "enforcement_state", "changes_persisted"))
+    unknown, failed = feed == "unknown", F.col("status_type") == ERROR_STATUS
+    labelled = feed.isin("asset", "unmet") & same_status & ~failed
+    errors = (feed == "error") & same_status & failed & F.col("error_code").isNotNull()
+    rows = states.where(labelled | unknown | errors).select(
+        "assignment_id", "resource_id", "machine_name",
+        F.when(unknown, F.lit(0)).otherwise(F.col("description_id")).alias("description_id"),
+        F.when(unknown, F.lit(UNKNOWN_STATUS)).otherwise(F.col("status_type")).alias("status_type"),
+        F.when(feed == "error", F.col("error_code")).alias("error_code"),
+        F.when(unknown, F.lit(UNKNOWN_ENFORCEMENT)).otherwise(F.col("enforcement_state")).alias("enforcement_state"),
+        "changes_persisted")
     state = (F.col("health.client_state_description") if client_state == "text"
              else F.concat(F.lit("CH_ClientState"), F.col("health.client_state").cast("string")))
     health = fleet.devices.select("resource_id", state.alias("client_state_description"))
-    return (status_rows.unionByName(unknown_rows).unionByName(error_rows)
-            .join(health, "resource_id", "left")
+    return (rows.join(health, "resource_id", "left")
             .select("assignment_id", *DETAIL_COLUMNS[:-1],
                     deployment_status_label(F.col("status_type")).alias("status"))
             .distinct())
@@ -136,7 +131,7 @@ def label_codes(df: DataFrame, names: DataFrame, column: str, out: str = "text")
     user-supplied message table with columns ``_code`` and ``state_name``
     (here the enforcement-state topic of the state names, a fixed-size table).
     """
-    return (df.join(bounded_broadcast(names), F.col(column).cast("bigint") == F.col("_code"), "left")
+    return (df.join(names, F.col(column).cast("bigint") == F.col("_code"), "left")
             .withColumn(out, F.coalesce(F.col("state_name"), F.col(column).cast("string")))
             .drop("_code", "state_name"))
 
@@ -161,7 +156,7 @@ def label_codes_text(df: DataFrame, messages: DataFrame, kind: str, column: str,
     key, a check GUID) are handled alike.
     """
     texts = message_texts(messages, kind, locale)
-    return (df.join(bounded_broadcast(texts), F.col(column).cast("string") == F.col("_code").cast("string"), "left")
+    return (df.join(texts, F.col(column).cast("string") == F.col("_code").cast("string"), "left")
             .withColumn(out, F.coalesce(F.col("state_name"), F.col(column).cast("string")))
             .drop("_code", "state_name"))
 

@@ -15,7 +15,6 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetscope.functions.broadcast import bounded_broadcast
 from fleetscope.functions.common import ts_lit
 from fleetscope.functions.rules import (CLOUD_RESOURCE_TYPE, DP_ROLE, GIB, SOURCE_BRANCH_CACHE,
                                         SOURCE_CLOUD_DP, SOURCE_DP, SOURCE_PEER_CACHE)
@@ -134,7 +133,7 @@ def download_bytes_by_source(fleet: Fleet, as_of: dt.datetime, days: int = 7) ->
     """Bytes downloaded per boundary group in the report week, by source type."""
     sums = bytes_by_source(weekly_downloads(fleet, as_of, days), ["boundary_group_id"])
     names = fleet.boundary_groups.select("boundary_group_id", "name")
-    return (sums.join(bounded_broadcast(names), "boundary_group_id", "left")
+    return (sums.join(names, "boundary_group_id", "left")
             .select("boundary_group_id", "name", "cloud_dp_bytes", "peer_cache_bytes", "dp_bytes",
                     "branch_cache_bytes", "total_bytes"))
 
@@ -151,7 +150,7 @@ def boundary_group_resources(fleet: Fleet, as_of: dt.datetime, days: int = 7) ->
               .select("server_path", "resource_type"))
     listed = (groups.select("boundary_group_id", F.explode("site_systems").alias("server_path"))
               .distinct())
-    dps = (listed.join(bounded_broadcast(points), "server_path")
+    dps = (listed.join(points, "server_path")
            .groupBy("boundary_group_id")
            .agg(F.count_if(F.col("resource_type") == CLOUD_RESOURCE_TYPE).alias("cloud_dps"),
                 F.count_if(F.col("resource_type") != CLOUD_RESOURCE_TYPE).alias("dps")))
@@ -172,7 +171,7 @@ def content_source_totals(fleet: Fleet, as_of: dt.datetime, exclude: str = "%ser
     """
     per_group = bytes_by_source(weekly_downloads(fleet, as_of, days), ["boundary_group_id"])
     groups = fleet.boundary_groups.where(~F.col("name").ilike(exclude)).select("boundary_group_id")
-    kept = per_group.where(F.col("total_bytes") > 0).join(bounded_broadcast(groups), "boundary_group_id",
+    kept = per_group.where(F.col("total_bytes") > 0).join(groups, "boundary_group_id",
                                                           "left_semi")
 
     sums = kept.agg(*[F.coalesce(F.sum(c), F.lit(0)).cast("bigint").alias(c) for c in

@@ -16,7 +16,6 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetscope.functions.broadcast import bounded_broadcast
 from fleetscope.functions.common import hour_boundaries, ts_lit
 from fleetscope.functions.rules import SEVERITY_ERROR
 from fleetscope.operators.scope import (Collections, client_members, count_per_collection, members,
@@ -51,9 +50,9 @@ def recent_installs(fleet: Fleet, collections: Collections, as_of: dt.datetime,
     Boundaries are counted between the two times truncated to the hour;
     ends in the future count too.
     """
+    earliest = as_of.replace(minute=0, second=0, microsecond=0) - dt.timedelta(hours=hours)
     ends = (fleet.devices
-            .where(F.col("client_deployment_end").isNotNull()
-                   & (hour_boundaries(ts_lit(as_of), F.col("client_deployment_end")) <= hours))
+            .where(F.col("client_deployment_end") >= ts_lit(earliest))
             .select("resource_id"))
     counts = (client_members(fleet, collections).join(ends, "resource_id", "left_semi")
               .groupBy("collection_id").agg(F.count(F.lit(1)).alias("installs")))
@@ -90,34 +89,23 @@ def _mac_entries(fleet: Fleet) -> DataFrame:
             .select("resource_id", F.lower("mac").alias("mac")))
 
 
-#: A MAC address on more entries than this is split across ``MAC_SALT`` partitions.
-HOT_MAC_ENTRIES = 10_000
+#: Partitions over which the entries of each MAC address are spread.
 MAC_SALT = 32
 
 
-def duplicate_mac_entries_per_device(fleet: Fleet, hot_entries: int = HOT_MAC_ENTRIES,
-                                     salt: int = MAC_SALT) -> DataFrame:
+def duplicate_mac_entries_per_device(fleet: Fleet, salt: int = MAC_SALT) -> DataFrame:
     """(resource_id, entries) counting a device's MAC entries that appear on more than one entry.
 
-    Duplication is judged over the whole devices table.  Entries per MAC are
-    counted map-side first.  A MAC on more than ``hot_entries`` entries (one
-    adapter address shared by a large part of the fleet) is salted: its
-    entries spread over ``salt`` partitions by device and its row in the
-    shared set is repeated once per salt, so no single task receives all of
-    its entries.  The hot MACs are found from the per-MAC counts and
-    broadcast behind the size check.
+    Duplication is judged over the whole devices table.  Entries are counted
+    per MAC and salt, the salt being taken from the device, and the few
+    counts of a MAC are added up.  The entries then meet the shared MACs on
+    both columns, so an address that a large part of the fleet carries is
+    spread over ``salt`` partitions.
     """
-    entries = _mac_entries(fleet)
-    counts = entries.groupBy("mac").agg(F.count(F.lit(1)).alias("n"))
-    shared = counts.where(F.col("n") > 1).select("mac")
-    hot = bounded_broadcast(counts.where(F.col("n") > hot_entries).select("mac", F.lit(True).alias("hot")))
-    salted_entries = (entries.join(hot, "mac", "left")
-                      .withColumn("salt", F.when(F.col("hot"), F.pmod(F.xxhash64("resource_id"), F.lit(salt)))
-                                  .otherwise(F.lit(0)).cast("int")))
-    salted_shared = (shared.join(hot, "mac", "left")
-                     .select("mac", F.explode(F.when(F.col("hot"), F.sequence(F.lit(0), F.lit(salt - 1)))
-                                              .otherwise(F.array(F.lit(0)))).alias("salt")))
-    return (salted_entries.join(salted_shared, ["mac", "salt"], "left_semi")
+    entries = _mac_entries(fleet).withColumn("salt", F.pmod(F.xxhash64("resource_id"), F.lit(salt)))
+    counts = entries.groupBy("mac", "salt").agg(F.count(F.lit(1)).alias("n"))
+    shared = counts.groupBy("mac").agg(F.sum("n").alias("n"), F.collect_list("salt").alias("salts")).where("n > 1")
+    return (entries.join(shared.select("mac", F.explode("salts").alias("salt")), ["mac", "salt"], "left_semi")
             .groupBy("resource_id").agg(F.count(F.lit(1)).alias("entries")))
 
 
@@ -146,21 +134,18 @@ def identity_tuples(fleet: Fleet) -> DataFrame:
     """
     dev = (fleet.devices.where(F.col("is_client"))
            .select("resource_id", "domain", "name", "unique_id", "hardware_system", "installed_sites"))
-    hist = fleet.inventory_history.select("resource_id", F.col("domain").alias("h_domain"),
-                                          F.col("name").alias("h_name"))
-    with_hist = dev.join(hist, "resource_id")
-    hw = F.col("hardware_system")
-    hw_vs_hist = with_hist.where(_differs(hw["name"], F.col("h_name"))).select(
-        "resource_id", "installed_sites", hw["domain"].alias("domain"), hw["name"].alias("name"),
-        F.col("h_domain").alias("previous_domain"), F.col("h_name").alias("previous_name"),
-        hw["unique_id"].alias("unique_id"))
-    dev_vs_hw = dev.where(_differs(F.col("name"), hw["name"])).select(
-        "resource_id", "installed_sites", "domain", "name",
-        hw["domain"].alias("previous_domain"), hw["name"].alias("previous_name"), "unique_id")
-    dev_vs_hist = with_hist.where(_differs(F.col("name"), F.col("h_name"))).select(
-        "resource_id", "installed_sites", "domain", "name",
-        F.col("h_domain").alias("previous_domain"), F.col("h_name").alias("previous_name"), "unique_id")
-    return (hw_vs_hist.unionByName(dev_vs_hw).unionByName(dev_vs_hist)
+    hist = fleet.inventory_history.select("resource_id", F.struct("domain", "name").alias("earlier"))
+    hw, earlier = F.col("hardware_system"), F.col("earlier")
+    found = F.struct("domain", "name", "unique_id")
+
+    def pair(now: Column, before: Column) -> Column:
+        return F.when(_differs(now["name"], before["name"]), F.struct(
+            now["domain"].alias("domain"), now["name"].alias("name"), before["domain"].alias("previous_domain"),
+            before["name"].alias("previous_name"), now["unique_id"].alias("unique_id")))
+
+    pairs = F.array_compact(F.array(pair(hw, earlier), pair(found, hw), pair(found, earlier)))
+    return (dev.join(hist, "resource_id", "left")
+            .select("resource_id", "installed_sites", F.inline(pairs))
             .select("*", F.explode("installed_sites").alias("site"))
             .select(*TUPLE)
             .repartition("resource_id")
@@ -335,7 +320,7 @@ def component_errors(fleet: Fleet, as_of: dt.datetime, hours: int = 24) -> DataF
                      & (F.col("time") > ts_lit(as_of - dt.timedelta(hours=hours))))
               .select("record_id", "message_id", F.lower("site_code").alias("k_site"),
                       F.lower("machine_name").alias("k_machine"), F.lower("component").alias("k_component")))
-    return (recent.join(bounded_broadcast(registered), ["k_site", "k_machine", "k_component"])
+    return (recent.join(registered, ["k_site", "k_machine", "k_component"])
             .groupBy("site_code", "machine_name", "component", "message_id")
             .agg(F.count_distinct("record_id").alias("count")))
 

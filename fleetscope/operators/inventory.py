@@ -12,7 +12,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetscope.functions.broadcast import bounded_broadcast
 from fleetscope.functions.rules import (first_service_pack_digit, os_family, os_label, os_release,
                                         server_generation)
 from fleetscope.operators.scope import client_members
@@ -103,7 +102,7 @@ def signature_versions(fleet: Fleet, config: DataFrame, k: int = 5) -> DataFrame
     versions = fleet.devices.where(F.col("signature_version").isNotNull()).select(
         "resource_id", "signature_version")
     m = fleet.collection_members.select("collection_id", "resource_id").join(
-        bounded_broadcast(scep.select("collection_id")), "collection_id", "left_semi").distinct()
+        scep.select("collection_id"), "collection_id", "left_semi").distinct()
     counts = (m.join(versions, "resource_id")
               .groupBy("collection_id", "signature_version")
               .agg(F.count(F.lit(1)).alias("devices")))
@@ -116,7 +115,7 @@ def signature_versions(fleet: Fleet, config: DataFrame, k: int = 5) -> DataFrame
     other_rows = (scep.join(other, "collection_id", "left")
                   .select("collection_id", "label", F.lit("Other").alias("signature_version"),
                           F.coalesce(F.col("devices"), F.lit(0)).cast("bigint").alias("devices")))
-    top_rows = top.join(bounded_broadcast(scep), "collection_id").select(
+    top_rows = top.join(scep, "collection_id").select(
         "collection_id", "label", "signature_version", F.col("devices").cast("bigint"))
     return top_rows.unionByName(other_rows)
 

@@ -23,7 +23,6 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetscope.functions.broadcast import bounded_broadcast
 from fleetscope.functions.common import round_to_minute, ts_lit
 from fleetscope.functions.rules import (compliance_of_mask, severity_label, state_flag)
 from fleetscope.operators.inventory import classify_servers_columns
@@ -137,7 +136,7 @@ def profile_members(fleet: Fleet, profiles: Sequence[Profile]) -> DataFrame:
     """Distinct (filter, resource_id) of each profile's collection."""
     scopes = profile_scopes(fleet.spark, profiles).select("filter", "collection_id")
     m = members(fleet, [p.collection_id for p in profiles])
-    return m.join(bounded_broadcast(scopes), "collection_id").select("filter", "resource_id").distinct()
+    return m.join(scopes, "collection_id").select("filter", "resource_id").distinct()
 
 
 def required_update_states(fleet: Fleet, profiles: Sequence[Profile] = STANDARD_PROFILES,
@@ -156,8 +155,8 @@ def required_update_states(fleet: Fleet, profiles: Sequence[Profile] = STANDARD_
                                       "state_id", "state_name").distinct())
     required = (fleet.update_states.where(F.col("status") == REQUIRED)
                 .select("resource_id", "ci_id", "state_type", F.col("state_id").cast("bigint"))
-                .join(bounded_broadcast(updates), "ci_id")
-                .join(bounded_broadcast(names), ["state_type", "state_id"])
+                .join(updates, "ci_id")
+                .join(names, ["state_type", "state_id"])
                 .select("filter", "resource_id", "ci_id", "state_name"))
     devices = (fleet.devices.where(F.col("computer_system").isNotNull())
                .select("resource_id", F.col("netbios_name").alias("name")))
@@ -252,8 +251,8 @@ def required_state_names(fleet: Fleet, profiles: Sequence[Profile],
                                       "state_id", "state_name").distinct())
     return (fleet.update_states.where(F.col("status") == REQUIRED)
             .select("resource_id", "ci_id", "state_type", F.col("state_id").cast("bigint"))
-            .join(bounded_broadcast(updates), "ci_id")
-            .join(bounded_broadcast(names), ["state_type", "state_id"])
+            .join(updates, "ci_id")
+            .join(names, ["state_type", "state_id"])
             .select("filter", "resource_id", "state_name"))
 
 
@@ -269,7 +268,7 @@ def member_devices(fleet: Fleet, profiles: Sequence[Profile]) -> DataFrame:
     scopes = profile_scopes(fleet.spark, profiles).select("filter", "collection_id")
     m = (fleet.collection_members.where(F.col("collection_id").isin([p.collection_id for p in profiles]))
          .select("collection_id", "resource_id")
-         .join(bounded_broadcast(scopes), "collection_id")
+         .join(scopes, "collection_id")
          .select("filter", "resource_id")
          .repartition("resource_id")
          .distinct())
@@ -336,9 +335,9 @@ def collection_compliance(fleet: Fleet, snapshot: DataFrame, config: DataFrame)
                            F.lower(F.concat(F.col("collection_type"), F.lit(".patching.required.last")))
                            .alias("_slice"))
     m = fleet.collection_members.select("collection_id", "resource_id")
-    scoped = m.join(bounded_broadcast(slices.select("collection_id")), "collection_id", "left_semi").distinct()
+    scoped = m.join(slices.select("collection_id"), "collection_id", "left_semi").distinct()
     snap = snapshot.select(F.lower("filter").alias("_slice"), "resource_id", "name", "compliance")
-    return (scoped.join(bounded_broadcast(slices), "collection_id")
+    return (scoped.join(slices, "collection_id")
             .join(snap, ["_slice", "resource_id"])
             .groupBy("collection_id", "label", "compliance")
             .agg(F.count("name").alias("rows"), F.count_distinct("resource_id").alias("devices")))
@@ -365,7 +364,7 @@ def missing_updates(fleet: Fleet, group_id: int, collection_id: str,
     member_ids = members(fleet, [collection_id]).select("resource_id")
     needed = (fleet.update_states.where(F.col("status") == REQUIRED)
               .select("resource_id", "ci_id")
-              .join(bounded_broadcast(updates), "ci_id")
+              .join(updates, "ci_id")
               .join(member_ids, "resource_id", "left_semi"))
     return (needed.join(devices, "resource_id")
             .select("name", "os_generation", "role", "service_pack", "resource_id", "ci_id",
@@ -385,11 +384,11 @@ def updates_to_apply(fleet: Fleet, group_id: int) -> DataFrame:
            .where(F.col("r.relation_type") == MEMBER_RELATION)
            .select(F.col("r.to_ci_id").alias("ci_id")).distinct())
     needed = (fleet.update_states.where(F.col("status") == REQUIRED)
-              .join(bounded_broadcast(rel), "ci_id", "left_semi")
+              .join(rel, "ci_id", "left_semi")
               .select("ci_id").distinct())
     cols = ["bulletin_id", "article_id", "title", "description", "date_revised", "severity"]
     rows = (fleet.update_catalog.join(needed, "ci_id", "left_semi")
-            .join(bounded_broadcast(rel), "ci_id", "left_semi")
+            .join(rel, "ci_id", "left_semi")
             .select("bulletin_id", "article_id", "title", "description", "date_revised",
                     severity_label(F.col("severity")).alias("severity"))
             .distinct())
@@ -443,12 +442,12 @@ def update_group_status(fleet: Fleet, as_of: dt.datetime,
     used_groups = chosen.select("group_id").distinct()
     updates = rel.join(used_groups, "group_id", "left_semi")
     states = (fleet.update_states.select("resource_id", "ci_id", "status")
-              .join(bounded_broadcast(updates), "ci_id")
+              .join(updates, "ci_id")
               .groupBy("group_id", "resource_id")
               .agg(F.max((F.col("status") == REQUIRED).cast("int")).alias("_missing"),
                    F.max((F.col("status").isNull() | (F.col("status") == 0)).cast("int")).alias("_unknown")))
     colls = list(server_collections) + list(workstation_collections)
-    m = members(fleet, colls).join(bounded_broadcast(chosen), "collection_id", "left")
+    m = members(fleet, colls).join(chosen, "collection_id", "left")
     per_device = (m.join(states, ["group_id", "resource_id"], "left")
                   .select("collection_id", "group_id",
                           F.when(F.col("_missing") == 1, "missing")
@@ -461,9 +460,9 @@ def update_group_status(fleet: Fleet, as_of: dt.datetime,
                    F.count_if(F.col("state") == "missing").alias("not_compliant")))
     names = fleet.device_collections.select("collection_id", F.col("name").alias("collection_name"))
     req = spark.createDataFrame([(c,) for c in dict.fromkeys(colls)], "collection_id string")
-    return (req.join(bounded_broadcast(chosen), "collection_id", "left")
+    return (req.join(chosen, "collection_id", "left")
             .join(counts, "collection_id", "left")
-            .join(bounded_broadcast(names), "collection_id", "left")
+            .join(names, "collection_id", "left")
             .select("collection_id", "collection_name", F.col("group_id").alias("ci_id"),
                     *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c)
                       for c in ("total", "unknown", "compliant", "not_compliant")])

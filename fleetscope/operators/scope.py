@@ -13,7 +13,6 @@ from typing import Union
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetscope.functions.broadcast import bounded_broadcast
 from fleetscope.sources.fleet import Fleet
 
 
@@ -29,7 +28,7 @@ def _restrict(df: DataFrame, collections: Collections) -> DataFrame:
     """
     if isinstance(collections, DataFrame):
         ids = collections.select("collection_id").distinct()
-        return df.join(bounded_broadcast(ids), "collection_id", "left_semi")
+        return df.join(ids, "collection_id", "left_semi")
     return df.where(F.col("collection_id").isin(list(collections)))
 
 
@@ -104,6 +103,6 @@ def apply_access_scope(df: DataFrame, fleet: Fleet, grants: DataFrame,
     allowed = (grants.where(F.col("token").isin(list(viewer_tokens)))
                .select("collection_id").distinct())
     visible = (fleet.collection_members.select("collection_id", "resource_id")
-               .join(bounded_broadcast(allowed), "collection_id", "left_semi")
+               .join(allowed, "collection_id", "left_semi")
                .select("resource_id"))
     return df.join(visible, "resource_id", "left_semi")

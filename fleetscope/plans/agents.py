@@ -20,13 +20,15 @@ def agent_settings_fresh(spark: SparkSession, fleet_dir: str) -> DataFrame:
     return agents.agent_settings_fresh(fleet, agents.extract_agent_settings(fleet, site.AS_OF), site.AS_OF)
 
 
-def agent_settings_refresh(spark: SparkSession, fleet_dir: str) -> DataFrame:
+def agent_settings_refresh(spark: SparkSession, fleet_dir: str, store: str | None = None) -> DataFrame:
     """Refresh the stored settings records from this run and report each host's status.
 
-    The records table lives below a fresh run folder; the refresh replaces
-    the records of the hosts seen in this run and keeps the others.
+    The records table lies in ``store``, or in a folder of its own for each
+    run; the refresh replaces the records of the hosts seen in this run and
+    keeps the others.
     """
     fleet = site.open_fleet(spark, fleet_dir)
+    fleet.require_promises("devices")
     records = agents.extract_agent_settings(fleet, site.AS_OF)
-    agents.refresh_settings_table(spark, records, run_folder(spark, "agent_settings") + "/settings")
+    agents.refresh_settings_table(spark, records, (store or run_folder(spark, "agent_settings")) + "/settings")
     return agents.agent_settings_status(fleet, records, site.AS_OF)

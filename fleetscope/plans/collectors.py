@@ -76,11 +76,15 @@ def client_metrics_collect(spark: SparkSession, fleet_dir: str) -> DataFrame:
     return _with_measurement(ml.read_lines(spark, out))
 
 
-def update_metrics_collect(spark: SparkSession, fleet_dir: str) -> DataFrame:
-    """One run of the update collector, written as text; also refreshes the upcoming-window table."""
+def update_metrics_collect(spark: SparkSession, fleet_dir: str, store: str | None = None) -> DataFrame:
+    """One run of the update collector, written as text; also refreshes the upcoming-window table.
+
+    The snapshot and window tables lie in ``store``, or in a folder of its own for each run.
+    """
     fleet = site.open_fleet(spark, fleet_dir)
+    fleet.require_promises("device_collections")
     out = run_folder(spark, "update_metrics")
-    snapshot = refresh_snapshot(fleet, out + "/snapshot")
+    snapshot = refresh_snapshot(fleet, (store or out) + "/snapshot")
     ml.write_lines(update_metric_lines(fleet, snapshot), out + "/lines")
-    replace_table(maintenance.upcoming_windows(fleet, site.AS_OF), out + "/windows")
+    replace_table(maintenance.upcoming_windows(fleet, site.AS_OF), (store or out) + "/windows")
     return _with_measurement(ml.read_lines(spark, out + "/lines"))

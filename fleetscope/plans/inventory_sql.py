@@ -34,8 +34,8 @@ _RELEASE = """CASE
 
 
 def _family(label: str) -> str:
-    return (f"CASE WHEN {label} LIKE 'WindowsServer%' THEN 'Servers' "
-            f"WHEN {label} LIKE 'Windows%' THEN 'Workstations' ELSE 'Unknowns' END")
+    return (f"CASE WHEN {label} ILIKE 'WindowsServer%' THEN 'Servers' "
+            f"WHEN {label} ILIKE 'Windows%' THEN 'Workstations' ELSE 'Unknowns' END")
 
 
 CLASSIFY_OS_SQL = (f"SELECT resource_id, os, release, {_family('os')} AS family FROM "

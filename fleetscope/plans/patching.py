@@ -67,15 +67,19 @@ def backfill_unknown(spark: SparkSession, fleet_dir: str) -> DataFrame:
 
 def refresh_snapshot(fleet: Fleet, path: str, profiles=patching.STANDARD_PROFILES) -> DataFrame:
     """Rebuild the profiles' slices of the snapshot table at ``path``; return the table."""
+    fleet.require_promises("devices", "collection_members", "update_states", "update_catalog", "state_names")
     rows = patching.patch_snapshot(fleet, site.AS_OF, profiles)
     write_snapshot(rows, path, [p.filter for p in profiles])
     return read_snapshot(fleet.spark, path)
 
 
-def patch_snapshot_refresh(spark: SparkSession, fleet_dir: str) -> DataFrame:
-    """Rebuild all five snapshot slices in a fresh snapshot table; the table as read back."""
+def patch_snapshot_refresh(spark: SparkSession, fleet_dir: str, store: str | None = None) -> DataFrame:
+    """Rebuild all five slices of the snapshot table; the table as read back.
+
+    The table lies in ``store``, or in a folder of its own for each run.
+    """
     fleet = site.open_fleet(spark, fleet_dir)
-    return refresh_snapshot(fleet, run_folder(spark, "patch_snapshot") + "/snapshot")
+    return refresh_snapshot(fleet, (store or run_folder(spark, "patch_snapshot")) + "/snapshot")
 
 
 def write_snapshot_slices(spark: SparkSession, fleet_dir: str) -> DataFrame:
@@ -96,8 +100,8 @@ def write_snapshot_slices(spark: SparkSession, fleet_dir: str) -> DataFrame:
 
 
 def compliance_counts(spark: SparkSession, fleet_dir: str) -> DataFrame:
-    """Snapshot rows and devices per profile and verdict, after a snapshot refresh."""
-    return patching.compliance_counts(patch_snapshot_refresh(spark, fleet_dir))
+    """Snapshot rows and devices per profile and verdict."""
+    return patching.compliance_counts(patching.patch_snapshot(site.open_fleet(spark, fleet_dir), site.AS_OF))
 
 
 def latest_security_compliance(spark: SparkSession, fleet_dir: str) -> DataFrame:
@@ -114,14 +118,14 @@ def latest_security_compliance(spark: SparkSession, fleet_dir: str) -> DataFrame
 def collection_compliance(spark: SparkSession, fleet_dir: str) -> DataFrame:
     """Latest-profile verdict counts per configured dashboard collection."""
     fleet = site.open_fleet(spark, fleet_dir)
-    snapshot = patch_snapshot_refresh(spark, fleet_dir)
+    snapshot = patching.patch_snapshot(fleet, site.AS_OF)
     return patching.collection_compliance(fleet, snapshot, inventory.read_collection_config(fleet))
 
 
 def configured_metrics(spark: SparkSession, fleet_dir: str) -> DataFrame:
     """Compliance and antivirus-signature counts each configured collection asks for."""
     fleet = site.open_fleet(spark, fleet_dir)
-    snapshot = patch_snapshot_refresh(spark, fleet_dir)
+    snapshot = patching.patch_snapshot(fleet, site.AS_OF)
     return patching.configured_metrics(fleet, snapshot, inventory.read_collection_config(fleet))
 
 
@@ -144,5 +148,5 @@ def update_group_status(spark: SparkSession, fleet_dir: str) -> DataFrame:
 
 
 def compliance_by_host(spark: SparkSession, fleet_dir: str) -> DataFrame:
-    """Server verdicts per virtual-machine host, after a snapshot refresh."""
-    return patching.compliance_by_host(patch_snapshot_refresh(spark, fleet_dir))
+    """Server verdicts per virtual-machine host."""
+    return patching.compliance_by_host(patching.patch_snapshot(site.open_fleet(spark, fleet_dir), site.AS_OF))

@@ -24,17 +24,12 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
-_CONFORMING: set[tuple[str, str, str]] = set()
-
-
 class Fleet:
     """The named fleet tables of one folder, read lazily with declared schemas.
 
     ``check=True`` compares every table's file schema with the declared one
     on first use and raises ``SchemaMismatch`` instead of reading it, so a
-    dependent job stops before it computes anything.  A table found
-    conforming is not checked again by the same session; its reads still use
-    the declared schema, so a later export with other types fails on read.
+    dependent job stops before it computes anything.
     """
 
     def __init__(self, spark: SparkSession, root: str, check: bool = True):
@@ -88,15 +83,20 @@ class Fleet:
         if name not in self._frames:
             declared = SCHEMAS[name]
             path = table_path(self.root, name)
-            key = (self.spark.sparkContext.applicationId, path, name)
-            if self.check and key not in _CONFORMING:
+            if self.check:
                 actual = self.spark.read.parquet(path).schema
                 if not conforms(actual, declared):
                     raise SchemaMismatch(f"{name} at {path} does not match its declared schema")
-                _CONFORMING.add(key)
             self._frames[name] = self.spark.read.schema(declared).parquet(path)
         return self._frames[name]
 
+    def require_promises(self, *names: str) -> None:
+        """Raise ``SchemaMismatch`` if a column that is never NULL by promise holds a NULL in one of the tables.
+
+        Jobs that replace stored tables call this before they write.
+        """
+        require_conforming(reduce(DataFrame.unionByName, [table_conformance(n, self.table(n)) for n in names]))
+
     def __getattr__(self, name: str) -> DataFrame:
         if name in SCHEMAS:
             return self.table(name)

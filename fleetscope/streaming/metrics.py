@@ -32,14 +32,14 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.errors import AnalysisException
 
-from fleetscope.functions.broadcast import bounded_broadcast
 from fleetscope.functions.rules import GIB, SEVERITY_ERROR
 from fleetscope.operators import distribution, health, patching
 from fleetscope.sinks import metric_lines as ml
-from fleetscope.sources.fleet import Fleet
+from fleetscope.sources.fleet import Fleet, table_path
 from fleetscope.sources.schemas import SCHEMAS
 
 _ORDER = "_arrival"
+_PLACE = "_place"
 
 
 def version_path(folder: str, batch_id: int) -> str:
@@ -48,20 +48,29 @@ def version_path(folder: str, batch_id: int) -> str:
 
 def fleet_table_stream(spark: SparkSession, fleet_dir: str, table: str,
                        max_files_per_trigger: int | None = None) -> DataFrame:
-    """A fleet table file (``<fleet_dir>/<table>.parquet``) as a file stream."""
-    reader = spark.readStream.schema(SCHEMAS[table]).option("pathGlobFilter", f"{table}.parquet")
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(fleet_dir)
+    """A fleet table (``<fleet_dir>/<table>.parquet``, one file or a folder of part files) as a file stream."""
+    path = table_path(fleet_dir, table)
+    files = spark.read.schema(SCHEMAS[table]).parquet(path).inputFiles()
+    if len(files) == 1 and files[0].endswith(f"/{table}.parquet"):
+        return table_stream(spark, fleet_dir, table, max_files_per_trigger, f"{table}.parquet")
+    return table_stream(spark, path, table, max_files_per_trigger)
 
 
-def table_stream(spark: SparkSession, path: str, table: str,
-                 max_files_per_trigger: int | None = None) -> DataFrame:
-    """A folder of Parquet files of one fleet table as a file stream."""
+def table_stream(spark: SparkSession, path: str, table: str, max_files_per_trigger: int | None = None,
+                 only: str | None = None) -> DataFrame:
+    """A folder of Parquet files of one fleet table as a file stream.
+
+    Rows carry their place in the stream (file time, file and row number), so
+    that the order of two rows does not depend on the batch they fall into.
+    ``only`` names the files of the folder to read.
+    """
     reader = spark.readStream.schema(SCHEMAS[table])
+    if only:
+        reader = reader.option("pathGlobFilter", only)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(path)
+    place = F.struct("_metadata.file_modification_time", "_metadata.file_path", "_metadata.row_index")
+    return reader.parquet(path).withColumn(_PLACE, place)
 
 
 def _stored_state(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
@@ -75,7 +84,9 @@ def _stored_state(spark: SparkSession, path: str, schema: T.StructType) -> DataF
 
 def newest_per_key(state: DataFrame, batch: DataFrame, keys: list[str], batch_id: int) -> DataFrame:
     """The newest row per key across the stored state and a new batch (later batches win)."""
-    cols = [c for c in batch.columns if c != _ORDER]
+    cols = [c for c in batch.columns if c not in (_ORDER, _PLACE)]
+    if _PLACE in batch.columns:
+        batch = batch.groupBy(*keys).agg(F.max_by(F.struct(*cols), _PLACE).alias("_row")).select("_row.*")
     both = state.unionByName(batch.select(*cols, F.lit(batch_id).cast("long").alias(_ORDER)))
     latest = both.groupBy(*keys).agg(F.max_by(F.struct(*cols, _ORDER), _ORDER).alias("_row"))
     return latest.select("_row.*")
@@ -209,10 +220,10 @@ def stream_component_errors(messages: DataFrame, fleet: Fleet, folder: str, trig
                           F.lower("site_code").alias("k_site"), F.lower("machine_name").alias("k_machine"),
                           F.lower("component").alias("k_component")).distinct())
     errors = (messages.where(F.col("severity") == SEVERITY_ERROR)
-              .dropDuplicates(["record_id"])
               .select("record_id", "message_id", "time", F.lower("site_code").alias("k_site"),
                       F.lower("machine_name").alias("k_machine"), F.lower("component").alias("k_component")))
-    counted = (errors.join(bounded_broadcast(registered), ["k_site", "k_machine", "k_component"])
+    counted = (errors.join(registered, ["k_site", "k_machine", "k_component"])
+               .dropDuplicates(["record_id", "site_code", "machine_name", "component"])
                .groupBy(F.window("time", "24 hours", "1 hour"), "site_code", "machine_name", "component",
                         "message_id")
                .agg(F.count(F.lit(1)).alias("count"))
@@ -246,7 +257,7 @@ def weekly_content_totals(daily: DataFrame, groups: DataFrame, as_of: dt.datetim
         *[F.sum(c).alias(c) for c in ("cloud_dp_bytes", "peer_cache_bytes", "dp_bytes", "branch_cache_bytes",
                                       "total_bytes")])
     kept = (per_group.where(F.col("total_bytes") > 0)
-            .join(bounded_broadcast(groups.where(~F.col("name").ilike(exclude)).select("boundary_group_id")),
+            .join(groups.where(~F.col("name").ilike(exclude)).select("boundary_group_id"),
                   "boundary_group_id", "left_semi"))
     sums = kept.agg(*[F.coalesce(F.sum(c), F.lit(0)).cast("bigint").alias(c) for c in
                       ("branch_cache_bytes", "cloud_dp_bytes", "dp_bytes", "peer_cache_bytes")])

@@ -16,7 +16,7 @@ MODULES = (patching, health, inventory, deployments, maintenance, agents, collec
 JOBS = sorted({(m.__name__.rsplit(".", 1)[1], name): fn for m in MODULES
                for name, fn in inspect.getmembers(m, inspect.isfunction)
                if fn.__module__ == m.__name__ and not name.startswith("_")
-               and list(inspect.signature(fn).parameters) == ["spark", "fleet_dir"]}.items())
+               and list(inspect.signature(fn).parameters)[:2] == ["spark", "fleet_dir"]}.items())
 
 
 def plan_text(df) -> str:
@@ -58,15 +58,6 @@ def test_snapshot_shuffles_device_sized_inputs_on_resource_id_only(spark):
     assert device_sized and all(e.startswith("Arguments: hashpartitioning(resource_id") for e in device_sized)
 
 
-def test_broadcast_only_below_the_row_bound(spark):
-    from fleetscope.functions.broadcast import bounded_broadcast
-
-    big = spark.range(50).toDF("k")
-    small = spark.range(5).toDF("k")
-    assert "BroadcastHashJoin" in plan_text(big.join(bounded_broadcast(small, max_rows=10), "k"))
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    try:
-        plan = plan_text(small.join(bounded_broadcast(big, max_rows=10), "k"))
-    finally:
-        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
-    assert "BroadcastHashJoin" not in plan
+def test_update_states_are_not_shuffled_by_update(spark):
+    plan = plan_text(patching.missing_updates(spark, data_dir("sf0.01")))
+    assert "hashpartitioning(ci_id" not in plan

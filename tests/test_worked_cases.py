@@ -358,8 +358,8 @@ def test_hot_mac_split_gives_the_unsplit_counts(spark):
     devices.append(_dev(99, mac_addresses=["aa:0001"]))
     fleet = fleet_of(spark, devices=devices)
     split = {r.resource_id: r.entries for r in
-             health.duplicate_mac_entries_per_device(fleet, hot_entries=5, salt=4).collect()}
+             health.duplicate_mac_entries_per_device(fleet, salt=4).collect()}
     plain = {r.resource_id: r.entries for r in
-             health.duplicate_mac_entries_per_device(fleet, hot_entries=10 ** 9).collect()}
+             health.duplicate_mac_entries_per_device(fleet, salt=1).collect()}
     assert split == plain
     assert split[0] == 2 and split[1] == 3 and split[5] == 1 and split[99] == 1
