@@ -36,7 +36,8 @@ _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _DIGITS = re.compile("[0-9]")
 _UNKNOWN = re.compile(r"[^\s]*[^\W_](?: [0-9][^\s]*[^\W_])*")
-_BEFORE = re.compile(r"(?:[^\W\d_]{1,24}[ ]{1,2})?[^\W\d_]{1,24}[^\w]{1,4}\Z")
+#: The last word with the signs behind it, and the word before that.
+_BEFORE = re.compile(r"(?:(?<![^\W_])([^\W\d_]{1,24} {1,2}))?(?<![^\W_])([^\W\d_]{1,24})([^\w]{1,4})\Z")
 
 
 def luhn_valid(digits: str) -> bool:
@@ -93,8 +94,11 @@ def mentions(text: str, seeds: list[tuple[str, int, int]]) -> list[dict]:
     for start, end, kind in spots:
         before = _BEFORE.search(text[max(0, start - 54):start])
         if before:
-            out.append({"start": start, "end": end, "kind": kind, "value": text[start:end],
-                        "pattern": before.group().lower()})
+            earlier, word, signs = before.groups()
+            # a single word says enough only when a sign ties it to what follows
+            patterns = [word + signs] * (not signs.isspace()) + [f"{earlier}{word}{signs}"] * bool(earlier)
+            out += [{"start": start, "end": end, "kind": kind, "value": text[start:end], "pattern": p.lower()}
+                    for p in patterns]
     return out
 
 

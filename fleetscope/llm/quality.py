@@ -124,7 +124,8 @@ class QualityModel:
         if len(some) and self.weights.ndim == 2:
             sums[some] = np.add.reduceat(self.weights[slots], ends[some])
         margin = sums[:, 0] / np.maximum(np.sqrt(sums[:, 1]), 1e-9) + self.intercept
-        return 1 / (1 + np.exp(-np.clip(self.slope * margin + self.shift, -700, 700)))
+        with np.errstate(over="ignore"):
+            return 1 / (1 + np.exp(-(self.slope * margin + self.shift)))
 
 
 def fit_quality_model(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text",
