@@ -7,7 +7,8 @@ The join is exact and returns connected classes instead of pairs:
    when the hash range is cut into more parts than that, they agree in a whole
    part.  Each set therefore files itself under the digest of every part, and
    sets filed together form families.  Shingles that many documents share are
-   left out of the parts, which keeps common passages from joining families.
+   left out of the parts, and sets whose sizes and shingle counts per hash range rule a
+   link out are not joined, which keeps common passages from joining families.
 3. A family is searched with a signature tree.  Its leaves are sets, each with
    a bitmap of its shingles; inner nodes hold the bitmaps of their leaves
    combined by OR, and ranges of set sizes.  The tree is descended against
@@ -43,6 +44,8 @@ BLOCK_SHINGLES, BLOCK_SETS = 1 << 20, 4000
 #: Shingles in more than this share of the documents are left out of the parts.
 COMMON_SHARE = 0.002
 SLOT_BITS = 22
+FULL = b"\xff"
+BUSY_PART = 300  # documents in a part up to which pairs are looked at before they form families
 BAND = 1.6  # sizes of a band differ by this factor at most
 
 
@@ -60,25 +63,32 @@ def part_digests(own: np.ndarray, common: np.ndarray, threshold: Fraction) -> np
     """The keys under which a set files itself.
 
     Sets are treated by bands of size.  In a band, linked sets differ in
-    ``differ`` shingles at most, so of more than ``differ`` filled parts one is equal in
-    both.  A set with fewer filled parts files its empty ones too.
+    ``differ`` shingles at most, so if one of them fills more parts than that,
+    a filled part is equal in both.  Where shingles in common slots leave a set too
+    few filled parts, it also files the parts of all its shingles, and where
+    these are too few as well, the empty parts among them.
     """
     t, n = float(threshold), len(own)
-    kept = own[~common[own >> np.uint64(64 - SLOT_BITS)]]
-    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(kept ^ np.uint64(0x5BF03635)), dtype=np.uint64)])
     band_of = lambda size: int(np.log(size) / np.log(BAND) + 1e-9)
+    rare = own[~common[own >> np.uint64(64 - SLOT_BITS)]]
+    sums = [np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(s ^ np.uint64(0x5BF03635)), dtype=np.uint64)])
+            for s in (rare, own)]
     keys = []
     # the smaller set of a pair names the band, so a set takes part in the bands of its smallest partners too
     for band in range(band_of(max(1.0, n * t - 1e-6)), band_of(n) + 1):
         largest = int(BAND ** (band + 1)) + 1
         differ = int((1 - t) / (1 + t) * (largest + largest / t) + 1e-6)
         parts = int(1.06 * differ) + 6
-        edges = np.searchsorted(kept, np.arange(1, parts, dtype=np.uint64) * np.uint64((1 << 64) // parts + 1))
-        edges = np.concatenate([[0], edges, [len(kept)]])
-        filled = edges[1:] > edges[:-1]
-        names = mix(np.arange(parts, dtype=np.uint64) + np.uint64(band << 32))
-        digests = mix(sums[edges[1:]] - sums[edges[:-1]] + names)
-        keys.append(digests[filled] if filled.sum() > differ else digests)
+        bounds = np.arange(1, parts, dtype=np.uint64) * np.uint64((1 << 64) // parts + 1)
+        for every, (kept, total) in enumerate(zip((rare, own), sums)):
+            edges = np.concatenate([[0], np.searchsorted(kept, bounds), [len(kept)]])
+            filled = edges[1:] > edges[:-1]
+            names = mix(np.arange(parts, dtype=np.uint64) + np.uint64(band << 32 | every << 48))
+            digests = mix(total[edges[1:]] - total[edges[:-1]] + names)
+            enough = filled.sum() > differ
+            keys.append(digests if every and not enough else digests[filled])
+            if enough:
+                break
     return np.concatenate(keys)
 
 
@@ -217,13 +227,15 @@ def survey(docs: DataFrame, size: int) -> tuple[DataFrame, np.ndarray]:
                         for f in (lambda s: s, lambda s: mix(s ^ np.uint64(0x2545F491)))]
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("id"), pa.array(list(map(len, sets)), pa.int64()), *map(pa.array, sums),
-                     pa.nulls(len(sets), pa.int64())], ["id", "n", "d1", "d2", "slot"])
+                     pa.array([cell_counts(s).tobytes() for s in sets], pa.binary()), pa.nulls(len(sets), pa.int64())],
+                    ["id", "n", "d1", "d2", "cells", "slot"])
         often = np.flatnonzero(counts >= max(4, COMMON_SHARE * rows / 2))
         none = pa.nulls(len(often), pa.int64())
-        yield pa.RecordBatch.from_arrays([none, pa.array(counts[often].astype(np.int64)), none, none, pa.array(often)],
-                                         ["id", "n", "d1", "d2", "slot"])
+        yield pa.RecordBatch.from_arrays([none, pa.array(counts[often].astype(np.int64)), none, none,
+                                          pa.nulls(len(often), pa.binary()), pa.array(often)],
+                                         ["id", "n", "d1", "d2", "cells", "slot"])
 
-    both = _stored(docs.mapInArrow(read, "id long, n long, d1 long, d2 long, slot long"), "shingle-sets")
+    both = _stored(docs.mapInArrow(read, "id long, n long, d1 long, d2 long, cells binary, slot long"), "shingle-sets")
     sizes = both.where("slot is null").drop("slot")
     often = both.where("slot is not null").groupBy("slot").agg(F.sum("n").alias("n"))
     common = np.zeros(1 << SLOT_BITS, bool)
@@ -232,40 +244,99 @@ def survey(docs: DataFrame, size: int) -> tuple[DataFrame, np.ndarray]:
 
 
 def file_parts(docs: DataFrame, size: int, threshold: Fraction, common: np.ndarray) -> DataFrame:
-    """(part, id) of every document, documents that meet within a batch standing behind the first of them."""
+    """(part, id) of every document; of equal sets that meet in a batch only the first is filed."""
     shared = docs.sparkSession.sparkContext.broadcast(np.packbits(common))
 
     def read(batches):
         marks = np.unpackbits(shared.value).astype(bool)
         for whole in batches:
             for batch in slices(whole, "text"):
-                sets = shingle_sets(batch.column("text"), size)
-                keys = [part_digests(s, marks, threshold) if len(s) > 1 else s[:0] for s in sets]
-                ids = np.repeat(batch.column("id").to_numpy(), list(map(len, keys)))
-                keys = np.concatenate(keys)
-                order = np.lexsort((ids, keys))
-                keys, ids = keys[order], ids[order]
-                first = np.append(True, keys[1:] != keys[:-1])[:len(keys)]
-                lead = ids[np.flatnonzero(first)][np.cumsum(first) - 1] if len(ids) else ids
-                # a pair that met here gets a part of its own, once for all parts in which it met
-                pairs = np.unique(np.stack([lead, ids], 1)[~first & (lead != ids)], axis=0).astype(np.int64)
-                own = mix(mix(pairs[:, 0].astype(np.uint64)) + pairs[:, 1].astype(np.uint64))
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.concatenate([keys[first], own, own]).view(np.int64)),
-                     pa.array(np.concatenate([ids[first], pairs[:, 0], pairs[:, 1]]))], ["part", "id"])
+                sets, first = shingle_sets(batch.column("text"), size), {}
+                for key, own in sorted(zip(batch.column("id").to_pylist(), sets), key=lambda x: x[0]):
+                    if len(own) > 1:
+                        first.setdefault(own.tobytes(), (key, own))
+                keys = [np.unique(part_digests(own, marks, threshold)) for _, own in first.values()]
+                ids = np.repeat(np.array([key for key, _ in first.values()], np.int64), list(map(len, keys)))
+                keys = np.concatenate([*keys, np.zeros(0, np.uint64)])
+                yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(ids)], ["part", "id"])
 
     return docs.mapInArrow(read, "part long, id long")
 
 
+def cell_counts(own: np.ndarray) -> np.ndarray:
+    """Shingles in each cell of the hash range, with about eight shingles to a cell."""
+    bits = max(6, (len(own) // 8).bit_length())
+    return np.minimum(np.bincount((own >> np.uint64(64 - bits)).astype(np.int64), minlength=1 << bits), 255).astype(np.uint8)
+
+
+def may_link(n: int, cells: np.ndarray, sizes: np.ndarray, others: np.ndarray, t: float) -> np.ndarray:
+    """Which other sets leave room for similarity ``t``, by their sizes and cell counts.
+
+    The counts of two sets differ in sum by no more than the sets do.
+    """
+    near = np.minimum(sizes, n) >= t * np.maximum(sizes, n) - 1e-6
+    return near & (np.abs(others - cells).sum(axis=1) <= (1 - t) / (1 + t) * (sizes + n) + 1e-6)
+
+
+def meeting_pairs(entries: DataFrame, sizes: DataFrame, t: float) -> DataFrame:
+    """Pairs (a, b) that connect all documents which share a part and may be linked.
+
+    Documents with a part of their own are left out first.  A part shared by
+    more than ``BUSY_PART`` documents connects them all without a look, which
+    costs later steps time but loses nothing.
+    """
+    by_part = Window.partitionBy("part")
+    met = entries.withColumns({"sharing": F.count("*").over(by_part), "lead": F.min("id").over(by_part)})
+    met = _stored(met.where("sharing > 1"), "shared-parts")
+    busy = met.where((F.col("sharing") > BUSY_PART) & (F.col("lead") != F.col("id"))).select(
+        F.col("lead").alias("a"), F.col("id").alias("b")).distinct()
+    known = sizes.groupBy("id").agg(F.max("n").alias("n"), F.max_by("cells", "n").alias("cells"))
+    looked = (met.where(F.col("sharing") <= BUSY_PART).select("part", "id").join(known, "id")
+              .repartition("part").sortWithinPartitions("part", "id"))
+
+    def connect(batches):
+        parent: dict[int, int] = {}
+
+        def find(i: int) -> int:
+            while parent.setdefault(i, i) != i:
+                parent[i] = i = parent[parent[i]]
+            return i
+
+        def meet(rows: list[tuple[int, int, bytes]]) -> None:
+            if len({find(i) for i, _, _ in rows}) < 2:
+                return
+            width = min(len(cells) for _, _, cells in rows)
+            counts = np.stack([np.frombuffer(c, np.uint8).reshape(width, -1).sum(axis=1, dtype=np.int32)
+                               for _, _, c in rows])
+            sizes = np.array([n for _, n, _ in rows])
+            full = np.array([FULL in c for _, _, c in rows])  # a full count stands for any larger one
+            for x in range(1, len(rows)):
+                for y in np.flatnonzero(may_link(sizes[x], counts[x], sizes[:x], counts[:x], t) | full[:x] | full[x]):
+                    a, b = sorted((find(rows[x][0]), find(rows[y][0])))
+                    parent[b] = a
+
+        part, rows = None, []
+        for batch in batches:
+            for p, i, n, cells in zip(*(batch.column(c).to_pylist() for c in ("part", "id", "n", "cells"))):
+                if p != part:
+                    meet(rows)
+                    part, rows = p, []
+                rows.append((i, n, cells))
+        meet(rows)
+        pairs = [(find(i), i) for i in parent]
+        yield pa.RecordBatch.from_pydict({"a": pa.array([a for a, b in pairs if a != b], pa.int64()),
+                                          "b": pa.array([b for a, b in pairs if a != b], pa.int64())})
+
+    return looked.select("part", "id", "n", "cells").mapInArrow(connect, "a long, b long").unionByName(busy)
+
+
 def similar_classes(docs: DataFrame, size: int = 5, threshold: float = 0.8, key: str = "doc_id", text: str = "text",
                     block_shingles: int = BLOCK_SHINGLES, block_sets: int = BLOCK_SETS) -> DataFrame:
     """Every row's ``key``, ``n_shingles`` and ``component_id``, the smallest key reachable by links."""
     limit = Fraction(str(threshold))
     rows = docs.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text"))
     sizes, common = survey(rows, size)
-    lead = F.min("id").over(Window.partitionBy("part"))
-    met = file_parts(rows, size, limit, common).withColumn("lead", lead).where("lead != id")
-    families = connected_components(met.select(F.col("lead").alias("a"), F.col("id").alias("b")))
+    families = connected_components(meeting_pairs(file_parts(rows, size, limit, common), sizes, float(limit)))
 
     # of equal sets one is searched, and families of one set need no search
     equal = sizes.where("n > 0").groupBy("n", "d1", "d2").agg(F.min("id").alias("first"))
