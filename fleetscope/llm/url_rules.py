@@ -72,7 +72,8 @@ def token_counts(urls: DataFrame, column: str, tokens: Iterable[str]) -> dict[st
     wanted = urls.sparkSession.createDataFrame([(t,) for t in sorted(set(tokens))], "token string")
     found = urls.select(F.explode(F.array_distinct(F.regexp_extract_all(F.lower(column), F.lit(TOKEN), 0)))
                         .alias("token"))
-    return {r.token: r["count"] for r in found.join(wanted, "token", "left_semi").groupBy("token").count().collect()}
+    # a token of every URL is counted where it is read, before any row moves
+    return {r.token: r["count"] for r in found.groupBy("token").count().join(wanted, "token", "left_semi").collect()}
 
 
 def rule_index(rules: Iterable[Rule], counts: dict[str, int]) -> dict[str, list[Rule]]:
