@@ -5,6 +5,7 @@ from __future__ import annotations
 import contextlib
 import inspect
 import io
+import re
 
 import pytest
 
@@ -60,4 +61,6 @@ def test_snapshot_shuffles_device_sized_inputs_on_resource_id_only(spark):
 
 def test_update_states_are_not_shuffled_by_update(spark):
     plan = plan_text(patching.missing_updates(spark, data_dir("sf0.01")))
-    assert "hashpartitioning(ci_id" not in plan
+    # the catalogue's own rows may be; a join that sorts both sides by update would move the states too
+    sorted_joins = re.findall(r"SortMergeJoin.*\nLeft keys \[\d+\]: \[([^\]]*)", plan)
+    assert "BroadcastHashJoin" in plan and not any("ci_id" in keys for keys in sorted_joins)
