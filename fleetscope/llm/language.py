@@ -36,6 +36,7 @@ UNDETERMINED = "und"
 BUCKET_BITS = 16  # logarithm of the number of slots for character features
 PASSAGE = 24  # words of each text that training looks at
 LEXICON = 400  # most frequent training words that are features of their own
+WORDS_AT_ONCE = 10_000  # new words whose features are held in memory together
 
 
 def letters_of(word: str) -> str:
@@ -187,8 +188,9 @@ class _Labeller:
         new = sorted(chunks - self.known.keys())
         words = list(map(letters_of, new))
         rows = {w: i for i, w in enumerate(filter(None, dict.fromkeys(words)), len(self.scores))}
-        if rows:
-            self.scores = np.vstack([self.scores, self.field.word_scores(list(rows))])
+        fresh = list(rows)
+        self.scores = np.vstack([self.scores, *(self.field.word_scores(fresh[i:i + WORDS_AT_ONCE])
+                                                for i in range(0, len(fresh), WORDS_AT_ONCE))])
         self.known.update(zip(new, (rows.get(w, 0) for w in words)))
 
     def label(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
@@ -232,7 +234,7 @@ def identify_languages(docs: DataFrame, field: LanguageField, text: str = "text"
         labeller = _Labeller(shared.value)
         labels = np.array([*shared.value.labels, UNDETERMINED], object)
         for whole in batches:
-            for batch in slices(whole, "__text", 8 << 20):
+            for batch in slices(whole, "__text"):
                 texts = batch.column("__text").to_pylist()
                 n = len(labels) - 1
                 if n:
