@@ -15,10 +15,10 @@ import inspect
 import sys
 
 from fleetscope.plans import (agents, collectors, dashboard, deployments, health, inventory, maintenance,
-                              patching, streams)
+                              patching, streams, trends)
 from fleetscope.session import build_session
 
-_MODULES = (patching, health, inventory, deployments, maintenance, agents, collectors, dashboard, streams)
+_MODULES = (patching, health, inventory, deployments, maintenance, agents, collectors, dashboard, streams, trends)
 
 
 def jobs() -> dict:

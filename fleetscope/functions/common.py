@@ -1,4 +1,4 @@
-"""Expressions shared by the operators: name keys, switches, time arithmetic."""
+"""Expressions shared by the operators: switches, time arithmetic."""
 
 from __future__ import annotations
 
@@ -8,11 +8,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def name_key(name: Column) -> Column:
-    """Device names compare ignoring case and trailing blanks."""
-    return F.lower(F.rtrim(name))
-
-
 def switch_on(raw: Column) -> Column:
     """A configuration switch is on only when its raw text equals true, ignoring case.
 

@@ -9,7 +9,6 @@ so lookups stay inside whole-stage code generation and need no join.
 
 from __future__ import annotations
 
-from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -178,7 +177,3 @@ def first_service_pack_digit(text: Column) -> Column:
 
 def deployment_status_label(status: Column) -> Column:
     return literal_map(DEPLOYMENT_STATUS)[status]
-
-
-def any_of(conditions: list[Column]) -> Column:
-    return reduce(lambda a, b: a | b, conditions)

@@ -13,13 +13,16 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetscope.sources.schemas import NOT_NULL, SCHEMAS, conforms
+from fleetscope.sources.schemas import NOT_NULL, REPORT_SCHEMAS, SCHEMAS, conforms
 
 
 class SchemaMismatch(ValueError):
     """A fleet table does not carry its declared columns and types."""
 
 
+DECLARED = SCHEMAS | REPORT_SCHEMAS
+
+
 def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
@@ -68,7 +71,7 @@ class Fleet:
         return fleet
 
     def _catalog_table(self, name: str) -> DataFrame:
-        declared = SCHEMAS[name]
+        declared = DECLARED[name]
         qualified = f"{self.database}.{name}" if self.database else name
         df = self.spark.table(qualified)
         if self.check and not conforms(df.schema, declared):
@@ -81,7 +84,7 @@ class Fleet:
         if name not in self._frames and self.catalog:
             self._frames[name] = self._catalog_table(name)
         if name not in self._frames:
-            declared = SCHEMAS[name]
+            declared = DECLARED[name]
             path = table_path(self.root, name)
             if self.check:
                 actual = self.spark.read.parquet(path).schema
@@ -98,7 +101,7 @@ class Fleet:
         require_conforming(reduce(DataFrame.unionByName, [table_conformance(n, self.table(n)) for n in names]))
 
     def __getattr__(self, name: str) -> DataFrame:
-        if name in SCHEMAS:
+        if name in DECLARED:
             return self.table(name)
         raise AttributeError(name)
 

@@ -147,10 +147,13 @@ NOT_NULL: dict[str, tuple[str, ...]] = {
     "boundary_groups": ("boundary_group_id", "name", "site_systems"),
 }
 
-#: Tables whose size is fixed by site configuration, not by the number of
-#: devices.  Only these are ever broadcast explicitly.
-FIXED_TABLES = frozenset({"device_collections", "update_catalog", "state_names",
-                          "site_systems", "boundary_groups"})
+#: Tables that only some reports need; a fleet can do without them.
+REPORT_SCHEMAS: dict[str, T.StructType] = {
+    "snapshot_history": _struct(
+        ("resource_id", _L), ("name", _S), ("state_name", _S), ("compliance", _S), ("filter", _S),
+        ("snapshot_minute", _TS), ("snapshot_time", _TS), ("host", _S)),
+    "error_messages": _struct(("error_code", _L), ("language", _S), ("message", _S)),
+}
 
 
 def conforms(actual: T.DataType, declared: T.DataType) -> bool:
