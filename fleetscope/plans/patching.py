@@ -61,8 +61,8 @@ def device_compliance(spark: SparkSession, fleet_dir: str) -> DataFrame:
 def backfill_unknown(spark: SparkSession, fleet_dir: str) -> DataFrame:
     """Members of the latest profile's collection that it cannot report on."""
     fleet = site.open_fleet(spark, fleet_dir)
-    states = patching.device_patch_states(fleet, _latest_profile())
-    return _latest_only(patching.backfill_unknown(fleet, states, _latest_profile()))
+    reported = patching.eligible_members(fleet, _latest_profile())  # each has a state row, Up To Date at least
+    return _latest_only(patching.backfill_unknown(fleet, reported, _latest_profile()))
 
 
 def refresh_snapshot(fleet: Fleet, path: str, profiles=patching.STANDARD_PROFILES) -> DataFrame:

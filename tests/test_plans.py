@@ -10,10 +10,10 @@ import re
 import pytest
 
 from fleetscope.plans import (agents, collectors, dashboard, deployments, health, inventory, maintenance,
-                              patching)
+                              patching, trends)
 from tests.conftest import data_dir
 
-MODULES = (patching, health, inventory, deployments, maintenance, agents, collectors, dashboard)
+MODULES = (patching, health, inventory, deployments, maintenance, agents, collectors, dashboard, trends)
 JOBS = sorted({(m.__name__.rsplit(".", 1)[1], name): fn for m in MODULES
                for name, fn in inspect.getmembers(m, inspect.isfunction)
                if fn.__module__ == m.__name__ and not name.startswith("_")
@@ -35,6 +35,10 @@ def test_plan_has_no_python_udf_or_cartesian_product(spark, key, job):
         assert node not in plan, f"{key}: {node}"
 
 
+def test_back_fill_does_not_read_update_states(spark):
+    assert "update_states.parquet" not in plan_text(patching.backfill_unknown(spark, data_dir("sf0.001")))
+
+
 def test_time_and_status_filters_reach_the_scan(spark):
     plan = plan_text(health.component_errors(spark, data_dir("sf0.001")))
     assert "PushedFilters: [IsNotNull(severity), IsNotNull(time), EqualTo(severity,-1073741824)" in plan
