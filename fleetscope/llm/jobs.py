@@ -91,7 +91,7 @@ def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def secret_findings(spark: SparkSession, folder: str) -> DataFrame:
-    """Every long token of the documents that may be a credential, judged by the forest."""
+    """Every long token or assigned value of the documents that may be a credential, judged by the forest."""
     found = secrets.find_secrets(_table(spark, folder, "documents"), path="source")
     return found.select("doc_id", "start", "end", F.sha2("value", 256).alias("value_sha256"), "probability", "is_secret")
 

@@ -1,6 +1,7 @@
 """Finds credentials in texts and removes false alarms with a random forest.
 
-Candidates are long tokens that hold a digit.  Each is described by its
+Candidates are long tokens that hold a digit, and every value assigned to a
+credential's name, whatever its length and signs.  Each is described by its
 length, its character transitions, how much of it ordinary words cover, the
 path of its document and the words beside it; a random forest trained on
 labelled findings then tells credentials from hashes, card numbers and other
@@ -22,20 +23,34 @@ from pyspark.sql import functions as F
 
 from fleetscope.llm.samples import per_class_sample
 
-#: A token of at least twelve characters with a digit; it begins where the token does.
-CANDIDATE = r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*+[0-9])[A-Za-z0-9+/_-]{12,}+"
 NEAR = 40  # characters beside a candidate that are looked at
 DICTIONARY_WORDS = 2000  # most frequent words beside candidates that count as ordinary
 MOST_LABELLED = 5000  # labelled findings of each label that the forest is trained on
 
 SECRET_WORDS = r"(?i)(pass(word|wd|phrase)?|pwd|secret|token|api.?key|access.?key|credential|auth|bearer|private)"
+#: A credential's name, perhaps with an ending and a type, and the sign that assigns a value to it.
+ASSIGNMENT = (SECRET_WORDS + r"""(key|[0-9]{1,3}|[_-]\w{0,20})?[\\"'\]]{0,3}(\s{0,2}:\s{0,2}\w{1,20})?"""
+              r"""\s{0,20}[:=][=>]?\s{0,20}(\"{3}|'{3}|\\?["'`])?""")
+#: A quoted value ends at its own quote, any other at a blank, closing signs or the next assignment.
+ASSIGNED_VALUE = (
+    r"""(?<=[:=>\s"'`])(?!["'`\\]|(?<!["'`])\s|(?<=[:=])[=>])(?<=[:=>]\s{0,20}(\"{3}|'{3}|\\?["'`])?)"""
+    rf"""(?<={ASSIGNMENT})"""
+    r"""((?<=(?<escaped>\\["']))[^\n]+?(?=\k<escaped>)"""
+    r"""|(?<=(?<quote>["'`]))[^\n]+?(?<!(?<!\\)\\)(?=\k<quote>(?!\w))"""
+    r"""|[^\s"'`]\S*?(?=[.,;)\]}>"'`]{0,8}(\s|\z)|[&;,][\w.-]{1,40}=))""")
+#: A token of at least twelve characters with a digit; it begins where the token does.
+LONG_TOKEN = r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*+[0-9])[A-Za-z0-9+/_-]{12,}+"
+CANDIDATE = f"{ASSIGNED_VALUE}|{LONG_TOKEN}"
+#: Values that stand for a credential without being one: types, empty values, variables, calls, masks.
+STAND_IN = (r"(?i)^(str|string|text|null|nil|none|true|false|undefined|required|optional|changeme|[x*.]+|<[^>]*>|"
+            r"\$\{?\w+\}?|\{\{.*\}\}|%\w+%|[a-z_][\w.]*[(\[].*)$")
 HARMLESS_WORDS = r"(?i)(sha-?\d*|md5|commit|checksum|digest|uuid|version|isbn|order|card|phone|example|invoice)"
 TEST_PATHS = r"(?i)(test|example|sample|fixture|mock|docs?/|\.lock|\.min\.)"
 #: Prefixes that key issuers reserve for their credentials.
 ISSUED = r"^(AKIA|ASIA)[A-Z0-9]{16}$|^gh[pousr]_[A-Za-z0-9]{36,}$|^xox[abprs]-|^[sr]k_live_|^AIza[A-Za-z0-9_-]{35}$"
 
 FEATURES = ("length", "transitions", "digit_share", "upper_share", "distinct_share", "hex", "vowel_turns", "coverage",
-            "test_path", "assigned", "quoted", "secret_word", "harmless_word")
+            "test_path", "assigned", "quoted", "secret_word", "harmless_word", "stand_in", "in_sentence")
 
 
 def find_candidates(docs: DataFrame, key: str = "doc_id", text: str = "text", path: str | None = None) -> DataFrame:
@@ -71,6 +86,12 @@ def frequent_words(candidates: DataFrame, most: int = DICTIONARY_WORDS) -> list[
     return [r.word for r in top.collect()]
 
 
+def _in_sentence() -> Column:
+    """Whether the value is a plain word without quotes and further words follow, as in "password: must be long"."""
+    return (F.col("value").rlike("^[A-Za-z]?[a-z]*$") & ~F.col("before").rlike("[\"'`]$")
+            & F.col("after").rlike("^,? [a-z]+[ .,]"))
+
+
 def describe(candidates: DataFrame, dictionary: list[str]) -> DataFrame:
     """``candidates`` with the forest's features."""
     value, size = F.col("value"), F.length("value").cast("double")
@@ -91,6 +112,8 @@ def describe(candidates: DataFrame, dictionary: list[str]) -> DataFrame:
         "quoted": flag(F.col("before").rlike("[\"']$")),
         "secret_word": flag(F.col("before").rlike(SECRET_WORDS + r"\W{0,6}$")),
         "harmless_word": flag(F.col("before").rlike(HARMLESS_WORDS + r"\W{0,6}$")),
+        "stand_in": flag(value.rlike(STAND_IN)),
+        "in_sentence": flag(_in_sentence()),
     })
 
 
@@ -98,11 +121,15 @@ def label_by_format(candidates: DataFrame) -> DataFrame:
     """``candidates`` with ``label`` 1 or 0 where the format settles the matter, else null.
 
     Issued prefixes and values assigned to a credential's name are secrets;
-    plain numbers and tokens called a checksum, version or the like are not.
+    plain numbers and tokens called a checksum, version or the like are not,
+    nor are stand-ins and words of a sentence.  A bare word without quotes
+    settles nothing.
     """
-    secret = F.col("value").rlike(ISSUED) | F.col("before").rlike(SECRET_WORDS + r"\s*[=:]\s*[\"']?$")
-    harmless = F.col("value").rlike("^[0-9-]+$") | F.col("before").rlike(HARMLESS_WORDS + r"\W{0,6}$")
-    return candidates.withColumn("label", F.when(secret, 1).when(harmless, 0))
+    value, before = F.col("value"), F.col("before")
+    assigned = before.rlike(ASSIGNMENT + "$") & (before.rlike("[\"'`]$") | value.rlike("[^A-Za-z]"))
+    harmless = value.rlike("^[0-9-]+$") | before.rlike(HARMLESS_WORDS + r"\W{0,6}$")
+    return candidates.withColumn("label", F.when(value.rlike(ISSUED), 1).when(value.rlike(STAND_IN) | _in_sentence(), 0)
+                                 .when(assigned, 1).when(harmless, 0))
 
 
 def judge(candidates: DataFrame, labelled: DataFrame, trees: int = 20, depth: int = 6) -> DataFrame:

@@ -183,3 +183,19 @@ def test_secrets_are_told_from_numbers_and_redacted(spark):
     clean = {r.doc_id: r for r in secrets.redact(table, found.where("is_secret")).collect()}
     assert clean[3].text == re.sub('"[0-9a-f]{40}"', '"[SECRET]"', texts[3]) and clean[20].text == texts[20]
     assert secrets.find_secrets(table.limit(0)).count() == 0
+
+
+def test_assigned_values_of_any_length_and_signs_are_secrets(spark):
+    # all credentials are made up for this test
+    texts = ['password = "hunter2"', 'password = "correct-horse-battery"', 'DB_PASSWORD="S3cr3t!Pass#9"',
+             'DB_PASSWORD=S3cr3t!Pass#9, next', '{"password": "a b c", "user": "bob"}', r'{\"token\": \"hunter2\"}',
+             "login?lang=en&password=hunter2&user=x", r'pwd = "ab\"cd" x']
+    values = ["hunter2", "correct-horse-battery", "S3cr3t!Pass#9", "S3cr3t!Pass#9", "a b c", "hunter2", "hunter2",
+              r'ab\"cd']
+    plain = ["the password: must be at least eight long", 'password="",user="bob"', "password = ${DB_PASSWORD}",
+             *[f"order {10 ** 15 + i} {words(i, 3)}" for i in range(8)]]
+    table = docs(spark, texts + plain)
+    found = secrets.find_secrets(table).where("is_secret").checkpoint()
+    assert [r.value for r in found.orderBy("doc_id").collect()] == values
+    clean = [r.text for r in secrets.redact(table, found).orderBy("doc_id").collect()]
+    assert clean == [t.replace(v, "[SECRET]") for t, v in zip(texts, values)] + plain
