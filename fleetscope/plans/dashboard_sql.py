@@ -56,7 +56,7 @@ _GROUP_STATUS_FOR_DASHBOARD = (patch_sql.UPDATE_GROUP_STATUS_SQL
                                .replace("(VALUES ('KXA00020'), ('KXA00024'))", "(VALUES ('KXA00012'))")
                                .replace("(VALUES ('KXA00023'), ('KXA00025'))", "(VALUES ('KXA00013'))"))
 
-FLEET_DASHBOARD_SQL = f"""
+_DASHBOARD_COUNTS_SQL = f"""
 SELECT 'push_errors' AS dataset, collection_id, CAST(error_code AS VARCHAR) AS category,
        CAST(devices AS BIGINT) AS value
 FROM ({health_sql.PUSH_ERRORS_SQL})
@@ -73,9 +73,23 @@ UNION ALL SELECT 'client_versions', collection_id, client_version, CAST(sum(devi
 UNION ALL SELECT 'component_errors', NULL, component, CAST(sum("count") AS BIGINT)
           FROM ({health_sql.COMPONENT_ERRORS_SQL}) GROUP BY component
 UNION ALL SELECT 'distribution_status', NULL, status, dp_rows FROM ({inventory_sql.DISTRIBUTION_BY_STATUS_SQL})
+UNION ALL SELECT 'packages_not_installed', NULL, status, not_installed
+          FROM ({inventory_sql.DISTRIBUTION_BY_STATUS_SQL})
+UNION ALL SELECT 'packages_in_error', NULL, status, error FROM ({inventory_sql.DISTRIBUTION_BY_STATUS_SQL})
 UNION ALL SELECT 'update_group_status', collection_id, s.state, s.n
           FROM (SELECT collection_id, unnest([{{'state': 'total', 'n': total}}, {{'state': 'unknown', 'n': unknown}},
                                               {{'state': 'compliant', 'n': compliant}},
                                               {{'state': 'not_compliant', 'n': not_compliant}}]) AS s
                 FROM ({_GROUP_STATUS_FOR_DASHBOARD}))
 """
+
+FLEET_DASHBOARD_SQL = f"""
+SELECT c.*, g.compliant_share AS share, NULL AS name, NULL AS resource_id, NULL AS eval_time, NULL AS result_code,
+       NULL AS result_type, NULL AS result_detail
+FROM ({_DASHBOARD_COUNTS_SQL}) c
+LEFT JOIN ({_GROUP_STATUS_FOR_DASHBOARD}) g
+  ON c.dataset = 'update_group_status' AND c.category = 'compliant' AND g.collection_id = c.collection_id
+UNION ALL SELECT 'failed_check_results', collection_id, check_guid, NULL, NULL, name, resource_id, eval_time,
+                 result_code, result_type, result_detail
+FROM ({health_sql.FAILED_HEALTH_CHECKS_SQL})
+"""

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -45,7 +46,26 @@ def test_dashboard_scorecard_rows_match_scorecard(spark):
     for r in health.health_scorecard(spark, path).collect():
         assert score[(r.metric, "KXA00012")] == r.servers
         assert score[(r.metric, "KXA00013")] == r.workstations
-    assert board.select("dataset").distinct().count() == 7
+    assert {r.dataset for r in board.select("dataset").distinct().collect()} == {
+        "push_errors", "scorecard", "failed_checks", "failed_check_results", "client_versions", "component_errors",
+        "distribution_status", "packages_not_installed", "packages_in_error", "update_group_status"}
+
+
+def test_dashboard_shows_package_sums_compliant_share_and_single_failed_checks(spark):
+    path = data_dir("sf0.01")
+    board = dashboard.fleet_dashboard(spark, path).collect()
+    of = lambda dataset: [r for r in board if r.dataset == dataset]
+    packages = {r.status: r for r in inventory.distribution_by_status(spark, path).collect()}
+    assert {r.category: r.value for r in of("packages_in_error")} == {k: r.error for k, r in packages.items()}
+    assert {r.category: r.value for r in of("packages_not_installed")} == {
+        k: r.not_installed for k, r in packages.items()}
+    groups = {(r.collection_id, r.category): r for r in of("update_group_status")}
+    for collection in ("KXA00012", "KXA00013"):
+        compliant = groups[collection, "compliant"]
+        assert compliant.share == compliant.value / groups[collection, "total"].value
+    single = [(r.collection_id, r.name, r.resource_id, r.category, r.eval_time, r.result_code, r.result_type,
+               r.result_detail) for r in of("failed_check_results")]
+    assert Counter(single) == Counter(map(tuple, health.failed_health_checks(spark, path).collect())) and single
 
 
 @pytest.mark.parametrize("folder", FOLDERS)
