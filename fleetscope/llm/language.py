@@ -209,7 +209,7 @@ class _Labeller:
 def fit_language_field(docs: DataFrame, text: str = "text", lang: str = "lang", most_texts: int = 400) -> LanguageField:
     """The field learned from ``most_texts`` different texts of every language in ``docs``."""
     usable = docs.where(F.col(text).rlike(r"\p{L}")).select(F.col(text).alias("text"), F.col(lang).alias("lang"))
-    rows = per_class_sample(usable, "lang", F.col("text"), most_texts).distinct().collect()
+    rows = per_class_sample(usable, "lang", F.col("text"), most_texts).collect()
     return LanguageField.fit(sorted((r.text, r.lang) for r in rows))
 
 

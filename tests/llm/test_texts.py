@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from fleetscope.llm import bpe, decontaminate, jobs, language, ngram_join, personal_data, quality, secrets
+from fleetscope.llm.samples import per_class_sample
 from tests.conftest import data_dir
 
 DOCS = "doc_id long, text string, lang string, source string, extra string"
@@ -199,3 +200,14 @@ def test_assigned_values_of_any_length_and_signs_are_secrets(spark):
     assert [r.value for r in found.orderBy("doc_id").collect()] == values
     clean = [r.text for r in secrets.redact(table, found).orderBy("doc_id").collect()]
     assert clean == [t.replace(v, "[SECRET]") for t, v in zip(texts, values)] + plain
+
+
+# ---------------------------------------------------------------- training samples
+
+def test_copies_take_no_places_in_a_sample(spark):
+    rows = spark.range(50).select(F.concat(F.lit("text "), "id").alias("text"), F.lit("en").alias("lang"))
+    first = rows.orderBy(F.xxhash64("text")).limit(1)
+    copied = rows.unionByName(first.crossJoin(spark.range(100)).drop("id"))
+    chosen = [r.text for r in per_class_sample(copied, "lang", F.col("text"), 20).collect()]
+    assert len(chosen) == len(set(chosen)) == 20
+    assert set(chosen) == {r.text for r in rows.orderBy(F.xxhash64("text")).limit(20).collect()}
