@@ -73,7 +73,7 @@ def find_formats(text: str) -> list[tuple[str, int, int]]:
 
 
 def mentions(text: str, seeds: list[tuple[str, int, int]]) -> list[dict]:
-    """Seeds and other digit-bearing tokens with the words before them, where there are any."""
+    """Seeds and other digit-bearing tokens with the words before them; the others also without any."""
     out, taken = [], sorted((a, b) for _, a, b in seeds)
     spots = [(a, b, kind) for kind, a, b in seeds]
     at, i, digit = 0, 0, _DIGITS.search(text)
@@ -93,12 +93,13 @@ def mentions(text: str, seeds: list[tuple[str, int, int]]) -> list[dict]:
         digit = _DIGITS.search(text, at)
     for start, end, kind in spots:
         before = _BEFORE.search(text[max(0, start - 54):start])
+        patterns = [None] * (kind is None)
         if before:
             earlier, word, signs = before.groups()
             # a single word says enough only when a sign ties it to what follows
             patterns = [word + signs] * (not signs.isspace()) + [f"{earlier}{word}{signs}"] * bool(earlier)
-            out += [{"start": start, "end": end, "kind": kind, "value": text[start:end], "pattern": p.lower()}
-                    for p in patterns]
+            patterns = [p.lower() for p in patterns] or [None] * (kind is None)
+        out += [{"start": start, "end": end, "kind": kind, "value": text[start:end], "pattern": p} for p in patterns]
     return out
 
 
@@ -154,7 +155,7 @@ def find_personal_data(docs: DataFrame, key: str = "doc_id", text: str = "text")
     scanned = rows.mapInArrow(scan, f"row long, id {schema['id'].dataType.simpleString()}, base {SPANS}, "
                                     f"mentions {MENTIONS}").checkpoint()
     each = scanned.select("row", F.inline("mentions"))
-    discovered = discover(each.select("pattern", "value", "kind").distinct())
+    discovered = discover(each.where("pattern is not null").select("pattern", "value", "kind").distinct())
     by_row = (each.where("kind is null").drop("kind").join(discovered, "value").groupBy("row")
               .agg(F.sort_array(F.collect_set(F.struct("start", "end", "kind"))).alias("discovered")))
     return scanned.join(by_row, "row", "left").select(

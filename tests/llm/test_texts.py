@@ -164,6 +164,16 @@ def test_context_finds_identifiers_without_a_format(spark):
     assert len(rows) == len(texts) and not rows[14].base and not rows[14].discovered
 
 
+def test_found_identifiers_are_marked_without_a_context_too(spark):
+    known = [f"{words(i, 5)} phone: +1 (555) 010-{1000 + i} {words(i + 50, 5)}" for i in range(12)]
+    places = ["my phone: 0171 5550123 please", "0171 5550123 begins", "call 0171 5550123",
+              "numbers 0171 5550199, 0171 5550123"]
+    rows = {r.doc_id: r for r in personal_data.find_personal_data(docs(spark, known + places)).collect()}
+    for i, text in enumerate(places, 12):
+        at = text.index("0171 5550123")
+        assert [tuple(s) for s in rows[i].discovered] == [(at, at + 12, "phone")]
+
+
 def test_formats_on_edges():
     found = personal_data.find_formats
     assert found("a@b a.b@c.de, 1.2.3.4 1.2.3.400, 4111 1111 1111 1111 +49 (30) 123456") == [
