@@ -7,7 +7,12 @@ identifiers that follow them form a graph.  In every round a pattern's
 confidence is the share of its identifiers that are known, an identifier's
 that of its patterns together; confident identifiers become known and vouch
 for further patterns.  So "phone: 0171 5550123" is found although its format alone proves
-nothing.
+nothing, and so is the same number wherever else it stands.
+
+Tokens with five digits or more belong to the graph from the start.  All other
+tokens join it behind patterns that would be confident without them: they
+count in the pattern's size, and those that look like an identifier, such as
+"anna(at)example.org", are marked there.
 
 Offsets count code points, ends are exclusive.  Null and empty texts have no
 finds.  Repeated rows each have their own.
@@ -16,6 +21,9 @@ finds.  Repeated rows each have their own.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
+from collections.abc import Callable
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -27,6 +35,9 @@ from fleetscope.llm.words import slices
 KINDS = ("email", "ip", "card", "phone")
 #: A pattern needs this many different known identifiers and this share of known ones to vouch for others.
 LEAST_KNOWN, LEAST_SHARE = 5, 0.5
+LONGEST = 64  # characters of an identifier without a format
+#: Such an identifier has five letters or digits, and a digit or a sign that does not occur in words.
+IDENTIFIER = r"^(?=(?:[^\p{L}\p{N}]*[\p{L}\p{N}]){5}).*[^\p{L}\p{M}'’-]"
 
 _LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 _DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
@@ -72,6 +83,22 @@ def find_formats(text: str) -> list[tuple[str, int, int]]:
     return sorted(found, key=lambda f: (f[1], KINDS.index(f[0])))
 
 
+def _lower(text: str) -> str:
+    """``text`` in lower case, with every character at its old place."""
+    low = text.lower()
+    return low if len(low) == len(text) else "".join(c.lower() if len(c.lower()) == 1 else c for c in text)
+
+
+def patterns_before(text: str, start: int) -> list[str]:
+    """The lexical patterns that end at ``start``."""
+    before = _BEFORE.search(text[max(0, start - 54):start])
+    if not before:
+        return []
+    earlier, word, signs = before.groups()
+    # a single word says enough only when a sign ties it to what follows
+    return [_lower(p) for p in [word + signs] * (not signs.isspace()) + [f"{earlier}{word}{signs}"] * bool(earlier)]
+
+
 def mentions(text: str, seeds: list[tuple[str, int, int]]) -> list[dict]:
     """Seeds and other digit-bearing tokens with the words before them; the others also without any."""
     out, taken = [], sorted((a, b) for _, a, b in seeds)
@@ -88,18 +115,35 @@ def mentions(text: str, seeds: list[tuple[str, int, int]]) -> list[dict]:
                 start -= 1
             match = _UNKNOWN.match(text, start, taken[i][0] if i < len(taken) else len(text))
             at = max(match.end() if match else 0, digit.end())
-            if match and len(_DIGITS.findall(match.group())) >= 5 and len(match.group()) <= 64:
+            if match and len(_DIGITS.findall(match.group())) >= 5 and len(match.group()) <= LONGEST:
                 spots.append((start, match.end(), None))
         digit = _DIGITS.search(text, at)
     for start, end, kind in spots:
-        before = _BEFORE.search(text[max(0, start - 54):start])
-        patterns = [None] * (kind is None)
-        if before:
-            earlier, word, signs = before.groups()
-            # a single word says enough only when a sign ties it to what follows
-            patterns = [word + signs] * (not signs.isspace()) + [f"{earlier}{word}{signs}"] * bool(earlier)
-            patterns = [p.lower() for p in patterns] or [None] * (kind is None)
-        out += [{"start": start, "end": end, "kind": kind, "value": text[start:end], "pattern": p} for p in patterns]
+        out += [{"start": start, "end": end, "kind": kind, "value": text[start:end], "pattern": p}
+                for p in patterns_before(text, start) or [None] * (kind is None)]
+    return out
+
+
+def followers(text: str, patterns: list[str]) -> list[dict]:
+    """Tokens of any kind, other than seeds, that stand behind one of ``patterns``."""
+    low, spots = _lower(text), []
+    for pattern in patterns:
+        at = low.find(pattern)
+        while at >= 0:
+            if pattern in patterns_before(text, at + len(pattern)):
+                spots.append((at + len(pattern), pattern))
+            at = low.find(pattern, at + 1)
+    if not spots:
+        return []
+    taken = sorted((a, b) for _, a, b in find_formats(text))
+    starts, ends = [a for a, _ in taken] + [len(text)], [0, *accumulate((b for _, b in taken), max)]
+    out = []
+    for start, pattern in spots:
+        i = bisect_left(starts, start)
+        match = _UNKNOWN.match(text, start, starts[i]) if i < len(starts) and ends[i] <= start else None
+        if match:
+            out.append({"start": start, "end": match.end(), "kind": None, "value": match.group()[:LONGEST + 1],
+                        "pattern": pattern})
     return out
 
 
@@ -109,29 +153,42 @@ SPANS = "array<struct<start int, end int, kind string>>"
 MENTIONS = "array<struct<start int, end int, kind string, value string, pattern string>>"
 
 
-def discover(edges: DataFrame, rounds: int = 3) -> DataFrame:
-    """(pattern, value, kind) of identifiers without a format that confident patterns vouch for.
+def discover(edges: DataFrame, more: Callable[[list[str]], DataFrame] | None = None,
+             rounds: int = 3) -> DataFrame:
+    """(value, kind) of identifiers without a format that confident patterns vouch for.
 
     ``edges``: distinct (pattern, value, kind), with a null kind for unknown values.
+    ``more`` gives the (pattern, value) that ``edges`` lacks for a list of
+    patterns; it is asked once for every pattern that seems confident.
     """
     known = edges.where("kind is not null").select("value", "kind").distinct()
     of_pattern = edges.select("pattern", "value").distinct()
-    sizes = of_pattern.groupBy("pattern").agg(F.count("*").alias("size"))
-    found = None
+    found, asked = known.limit(0), set()
+
+    def confident_patterns() -> DataFrame:
+        sizes = of_pattern.groupBy("pattern").agg(F.count("*").alias("size"))
+        return (of_pattern.join(known, "value").groupBy("pattern", "kind").agg(F.count("*").alias("known"))
+                .where(F.col("known") >= LEAST_KNOWN).join(sizes, "pattern")
+                .withColumn("share", F.col("known") / F.col("size")).where(F.col("share") >= LEAST_SHARE)).checkpoint()
+
     for _ in range(rounds):
-        confident = (of_pattern.join(known, "value").groupBy("pattern", "kind").agg(F.count("*").alias("known"))
-                     .where(F.col("known") >= LEAST_KNOWN).join(sizes, "pattern")
-                     .withColumn("share", F.col("known") / F.col("size")).where(F.col("share") >= LEAST_SHARE))
+        confident = confident_patterns()
+        unasked = sorted({r.pattern for r in confident.select("pattern").collect()} - asked) if more else []
+        if unasked:
+            asked.update(unasked)
+            of_pattern = of_pattern.unionByName(more(unasked).select("pattern", "value")).distinct().checkpoint()
+            confident = confident_patterns()
         doubt = F.exp(F.sum(F.log(F.greatest(F.lit(1e-9), 1 - F.col("share")))))
-        new = (of_pattern.join(confident, "pattern").groupBy("value", "kind").agg((1 - doubt).alias("confidence"))
+        new = (of_pattern.where(F.col("value").rlike(IDENTIFIER) & (F.length("value") <= LONGEST))
+               .join(confident, "pattern").groupBy("value", "kind").agg((1 - doubt).alias("confidence"))
                .where(F.col("confidence") >= LEAST_SHARE).groupBy("value")
                .agg(F.max_by("kind", F.struct("confidence", "kind")).alias("kind"))
                .join(known.select("value"), "value", "left_anti").checkpoint())
         if new.isEmpty():
             break
-        found = new if found is None else found.unionByName(new)
+        found = found.unionByName(new)
         known = known.unionByName(new)
-    return found if found is not None else known.limit(0)
+    return found
 
 
 def find_personal_data(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -146,20 +203,41 @@ def find_personal_data(docs: DataFrame, key: str = "doc_id", text: str = "text")
                     seeds = find_formats(content or "")
                     base.append([{"kind": k, "start": a, "end": b} for k, a, b in seeds])
                     near.append(mentions(content or "", seeds))
-                yield pa.RecordBatch.from_arrays([batch.column("row"), batch.column("id"),
+                yield pa.RecordBatch.from_arrays([batch.column("row"), batch.column("digest"), batch.column("id"),
                                                   pa.array(base, pa.list_(_SPAN)), pa.array(near, pa.list_(_MENTION))],
-                                                 ["row", "id", "base", "mentions"])
+                                                 ["row", "digest", "id", "base", "mentions"])
 
     schema = T.StructType([T.StructField("row", T.LongType()), T.StructField("id", kind_of_key)])
-    rows = docs.select(F.monotonically_increasing_id().alias("row"), F.col(key).alias("id"), F.col(text).alias("text"))
-    scanned = rows.mapInArrow(scan, f"row long, id {schema['id'].dataType.simpleString()}, base {SPANS}, "
-                                    f"mentions {MENTIONS}").checkpoint()
+    # equal texts have equal finds, so a digest tells which rows a later scan speaks of
+    texts = docs.select(F.md5(text).alias("digest"), F.col(key).alias("id"), F.col(text).alias("text"))
+    rows = texts.select(F.monotonically_increasing_id().alias("row"), "*")
+    scanned = rows.mapInArrow(scan, f"row long, digest string, id {schema['id'].dataType.simpleString()}, "
+                                    f"base {SPANS}, mentions {MENTIONS}").checkpoint()
     each = scanned.select("row", F.inline("mentions"))
-    discovered = discover(each.where("pattern is not null").select("pattern", "value", "kind").distinct())
-    by_row = (each.where("kind is null").drop("kind").join(discovered, "value").groupBy("row")
-              .agg(F.sort_array(F.collect_set(F.struct("start", "end", "kind"))).alias("discovered")))
-    return scanned.join(by_row, "row", "left").select(
-        F.col("id").alias(key), "base", F.coalesce("discovered", F.expr(f"cast(array() as {SPANS})")).alias("discovered"))
+    behind = []
+
+    def more(patterns: list[str]) -> DataFrame:
+        def follow(batches):
+            for whole in batches:
+                for batch in slices(whole, "text"):
+                    near = [followers(content or "", patterns) for content in batch.column("text").to_pylist()]
+                    yield pa.RecordBatch.from_arrays([batch.column("digest"), pa.array(near, pa.list_(_MENTION))],
+                                                     ["digest", "mentions"])
+
+        behind.append(texts.select("digest", "text").mapInArrow(follow, f"digest string, mentions {MENTIONS}")
+                      .select("digest", F.inline("mentions")).distinct().checkpoint())
+        return behind[-1]
+
+    discovered = discover(each.where("pattern is not null").select("pattern", "value", "kind").distinct(), more)
+    spans = F.sort_array(F.collect_set(F.struct("start", "end", "kind")))
+    none = F.expr(f"cast(array() as {SPANS})")
+    by_row = each.where("kind is null").drop("kind").join(discovered, "value").groupBy("row").agg(spans.alias("listed"))
+    out = scanned.join(by_row, "row", "left").withColumn("discovered", F.coalesce("listed", none))
+    for places in behind:
+        by_text = places.drop("kind").join(discovered, "value").groupBy("digest").agg(spans.alias("followed"))
+        out = out.join(by_text, "digest", "left").withColumn("discovered", F.sort_array(F.array_union(
+            "discovered", F.coalesce("followed", none)))).drop("followed")
+    return out.select(F.col("id").alias(key), "base", "discovered")
 
 
 def span_line(spans: str) -> str:

@@ -174,6 +174,15 @@ def test_found_identifiers_are_marked_without_a_context_too(spark):
         assert [tuple(s) for s in rows[i].discovered] == [(at, at + 12, "phone")]
 
 
+def test_contexts_reach_identifiers_without_digits_and_count_plain_words(spark):
+    known = [f"{words(i, 5)} {name}: {'abcdefgh'[i]}nna@example.org {words(i + 50, 5)}"
+             for i in range(8) for name in ("mail", "note")]
+    texts = ["his Mail: anna(at)example.org", "his note: bert(at)example.org", "mail: none"]
+    texts += [f"note: {a}{b}ord" for a in "abcd" for b in "efgh"]
+    rows = {r.doc_id: r for r in personal_data.find_personal_data(docs(spark, known + texts)).collect()}
+    assert {i: [tuple(s) for s in r.discovered] for i, r in rows.items() if r.discovered} == {16: [(10, 29, "email")]}
+
+
 def test_formats_on_edges():
     found = personal_data.find_formats
     assert found("a@b a.b@c.de, 1.2.3.4 1.2.3.400, 4111 1111 1111 1111 +49 (30) 123456") == [
