@@ -154,12 +154,13 @@ MENTIONS = "array<struct<start int, end int, kind string, value string, pattern
 
 
 def discover(edges: DataFrame, more: Callable[[list[str]], DataFrame] | None = None,
-             rounds: int = 3) -> DataFrame:
+             most_rounds: int = 100) -> DataFrame:
     """(value, kind) of identifiers without a format that confident patterns vouch for.
 
     ``edges``: distinct (pattern, value, kind), with a null kind for unknown values.
     ``more`` gives the (pattern, value) that ``edges`` lacks for a list of
     patterns; it is asked once for every pattern that seems confident.
+    Rounds go on until one finds nothing new.
     """
     known = edges.where("kind is not null").select("value", "kind").distinct()
     of_pattern = edges.select("pattern", "value").distinct()
@@ -171,7 +172,7 @@ def discover(edges: DataFrame, more: Callable[[list[str]], DataFrame] | None = N
                 .where(F.col("known") >= LEAST_KNOWN).join(sizes, "pattern")
                 .withColumn("share", F.col("known") / F.col("size")).where(F.col("share") >= LEAST_SHARE)).checkpoint()
 
-    for _ in range(rounds):
+    for _ in range(most_rounds):
         confident = confident_patterns()
         unasked = sorted({r.pattern for r in confident.select("pattern").collect()} - asked) if more else []
         if unasked:
@@ -185,10 +186,10 @@ def discover(edges: DataFrame, more: Callable[[list[str]], DataFrame] | None = N
                .agg(F.max_by("kind", F.struct("confidence", "kind")).alias("kind"))
                .join(known.select("value"), "value", "left_anti").checkpoint())
         if new.isEmpty():
-            break
+            return found
         found = found.unionByName(new)
         known = known.unionByName(new)
-    return found
+    raise RuntimeError(f"identifiers were still found after {most_rounds} rounds")
 
 
 def find_personal_data(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:

@@ -183,6 +183,16 @@ def test_contexts_reach_identifiers_without_digits_and_count_plain_words(spark):
     assert {i: [tuple(s) for s in r.discovered] for i, r in rows.items() if r.discovered} == {16: [(10, 29, "email")]}
 
 
+def test_long_chains_of_patterns_are_followed_to_their_end(spark):
+    number = lambda step, i: f"0171 55{step}00{i}"
+    # every pattern holds a seed, the five numbers of the pattern before and five new ones
+    edges = [(f"p{step}: ", "+1 555 010 1000", "phone") for step in range(6)]
+    edges += [(f"p{step}: ", number(step + k, i), None if step + k else "phone")
+              for step in range(6) for k in (0, 1) for i in range(5)]
+    found = personal_data.discover(spark.createDataFrame(edges, "pattern string, value string, kind string"))
+    assert {r.value for r in found.collect()} == {number(step, i) for step in range(1, 7) for i in range(5)}
+
+
 def test_formats_on_edges():
     found = personal_data.find_formats
     assert found("a@b a.b@c.de, 1.2.3.4 1.2.3.400, 4111 1111 1111 1111 +49 (30) 123456") == [
