@@ -15,7 +15,6 @@ from __future__ import annotations
 
 import json
 import re
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +25,8 @@ from tokenizers import Tokenizer
 from fleetscope.llm.words import slices
 
 _NEVER = 1 << 62
+#: So many words of a batch, or fewer, are merged one by one.
+FEW_ROWS = 4
 _LATIN = [chr(i) for i in range(256)]
 _LETTERS = "".join(c for c in _LATIN if c.isalpha())
 _NUMBERS = "".join(c for c in _LATIN if c.isnumeric())
@@ -49,6 +50,7 @@ class PairMerger:
         keys = table[:, 0] << 32 | table[:, 1]
         self.rank = np.argsort(keys, kind="stable")
         self.keys, self.merged = keys[self.rank], table[:, 2]
+        self.pairs = dict(zip(keys.tolist(), zip(range(len(keys)), table[:, 2].tolist())))
 
     def _ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         keys = left << 32 | right
@@ -76,7 +78,7 @@ class PairMerger:
         before = np.tile(np.append(place - 1, width), (count, 1))
         before[:, 0] = width
         row = np.flatnonzero(tree[:, 1] < _NEVER)
-        while len(row):
+        while len(row) > FEW_ROWS:
             root = tree[row, 1]
             here = root % width
             gone = after[row, here]
@@ -96,17 +98,47 @@ class PairMerger:
                     node = node >> 1
                     tree[row, node] = np.minimum(tree[row, 2 * node], tree[row, 2 * node + 1])
             row = row[tree[row, 1] < _NEVER]
+        for r in row:
+            symbols[r] = self._merge_row(symbols[r].tolist(), tree[r].tolist(), after[r].tolist(), before[r].tolist())
         return symbols[:, :-1]
 
+    def _merge_row(self, symbols: list[int], tree: list[int], after: list[int], before: list[int]) -> list[int]:
+        """The same merges for a single word, one at a time; a very long word has a batch to itself."""
+        width, none = len(tree) // 2, (_NEVER, -1)
+        while tree[1] < _NEVER:
+            here = tree[1] % width
+            gone, behind = after[here], before[here]
+            ahead = after[gone]
+            together = self.pairs[symbols[here] << 32 | symbols[gone]][1]
+            symbols[here], symbols[gone] = together, -1
+            after[here], before[ahead] = ahead, here
+            changed = [(gone, _NEVER)]
+            for place, left, right in ((here, together, symbols[ahead]), (behind, symbols[behind], together)):
+                rank = self.pairs.get(left << 32 | right, none)[0] if left >= 0 and right >= 0 else _NEVER
+                if place < width:
+                    changed.append((place, rank * width + place if rank < _NEVER else _NEVER))
+            for place, leaf in changed:
+                node = width + place
+                tree[node] = leaf
+                while node > 1:
+                    node >>= 1
+                    least = min(tree[2 * node], tree[2 * node + 1])
+                    if tree[node] == least:
+                        break
+                    tree[node] = least
+        return symbols
+
 
 class WordBpe:
     """Encoder and decoder of one vocabulary file.
 
     Outside the Latin-1 range the file's own normalizer and pre-tokenizer cut
     the text, so characters are classed as everywhere else the file is used.
+    ``packed`` makes the encoder write ids as little-endian unsigned 32-bit
+    numbers instead of a line of decimals.
     """
 
-    def __init__(self, definition: str, most_words: int = 600_000):
+    def __init__(self, definition: str, packed: bool = False, most_words: int = 600_000):
         model, cutter = json.loads(definition), Tokenizer.from_str(definition)
         vocab = model["model"]["vocab"]
         pairs = [m if isinstance(m, list) else m.split(" ") for m in model["model"]["merges"]]
@@ -119,9 +151,11 @@ class WordBpe:
         self.token_of = {str(i): t for t, i in vocab.items()} | {i: t for t, i in self.special.items()}
         self.specials = re.compile("(" + "|".join(map(re.escape, self.special)) + ")") if self.special else None
         self.normalize, self.cut = cutter.normalizer.normalize_str, cutter.pre_tokenizer.pre_tokenize_str
-        self.words: dict[str, str] = {}  # the id line of each known word
+        self.packed = packed
+        self.words: dict[str, str | bytes] = {}  # the written ids of each known word
         self.most_words = most_words
-        self.digits = [str(i) for i in range(max(vocab.values()) + 1)]
+        self.digits = [str(i) for i in range(max([*vocab.values(), *map(int, self.special.values())]) + 1)]
+        self.special_ids = {s: self._written(np.array([int(i)]), [1])[0] for s, i in self.special.items()}
 
     def _learn(self, words: set[str]) -> None:
         """Encode new words, those of like length together."""
@@ -138,20 +172,25 @@ class WordBpe:
                 symbols[np.arange(width) < lengths[:, None]] = self.byte_ids[0][raw]
                 symbols[np.arange(len(part)), lengths - 1] = self.byte_ids[1][raw[np.cumsum(lengths) - 1]]
                 merged = self.merger.merge(symbols)
-                ids = list(map(self.digits.__getitem__, merged[merged >= 0].tolist()))
                 ends = np.cumsum((merged >= 0).sum(axis=1)).tolist()
-                start = 0
-                for word, end in zip(part, ends):
-                    self.words[word] = " ".join(ids[start:end])
-                    start = end
+                self.words.update(zip(part, self._written(merged[merged >= 0], ends)))
+
+    def _written(self, ids: np.ndarray, ends: list[int]) -> list[str | bytes]:
+        """Runs of ids that end before each of ``ends``, each as the encoder writes it."""
+        spans = zip([0, *ends], ends)
+        if self.packed:
+            raw = ids.astype("<u4").tobytes()
+            return [raw[4 * a:4 * b] for a, b in spans]
+        digits = list(map(self.digits.__getitem__, ids.tolist()))
+        return [" ".join(digits[a:b]) for a, b in spans]
 
     def _pieces(self, text: str) -> list[str]:
         if text.isascii() or max(text) < "\u0100":
             return _PIECES.findall(text.lower())
         return [bytes(map(self.bytes_of.__getitem__, piece)).decode() for piece, _ in self.cut(self.normalize(text))]
 
-    def encode(self, texts: list[str | None]) -> list[str]:
-        """The ids of every text in decimal, joined by one space."""
+    def encode(self, texts: list[str | None]) -> list[str | bytes]:
+        """The ids of every text: in decimal, joined by one space, or packed."""
         cut = []
         for text in texts:
             if text and self.specials is not None and any(s in text for s in self.special):
@@ -162,8 +201,8 @@ class WordBpe:
         if len(self.words) > self.most_words:
             self.words.clear()
         self._learn({w for parts in cut for _, pieces in parts if pieces for w in pieces} - self.words.keys())
-        known = self.words.__getitem__
-        return [" ".join(filter(None, [self.special[s] if s else " ".join(map(known, pieces)) for s, pieces in parts]))
+        known, gap = self.words.__getitem__, b"" if self.packed else " "
+        return [gap.join(filter(None, [self.special_ids[s] if s else gap.join(map(known, pieces)) for s, pieces in parts]))
                 for parts in cut]
 
     def decode(self, ids: str) -> str:
@@ -171,12 +210,6 @@ class WordBpe:
         return " ".join(map(self.token_of.__getitem__, ids.split()))
 
 
-@lru_cache(maxsize=1)
-def _model(definition: str) -> WordBpe:
-    """The model of a vocabulary file, kept with its memo between the tasks of a worker."""
-    return WordBpe(definition)
-
-
 def encode_and_decode(docs: DataFrame, definition: str, text: str = "text", ids: str = "token_ids",
                       decoded: str = "decoded") -> DataFrame:
     """``docs`` with a line of token ids, their number (``n_tokens``) and the text decoded from them.
@@ -191,7 +224,7 @@ def encode_and_decode(docs: DataFrame, definition: str, text: str = "text", ids:
     shared = docs.sparkSession.sparkContext.broadcast(definition)
 
     def convert(batches):
-        model = _model(shared.value)
+        model = WordBpe(shared.value)  # freed with the task: workers live on and may need the memory for other work
         for whole in batches:
             for batch in slices(whole, "__text"):
                 lines = model.encode(batch.column("__text").to_pylist())

@@ -7,7 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetscope.llm import bpe, decontaminate, language, ngram_join, personal_data, quality, secrets, url_rules, vector_search, warc
+from fleetscope.llm import (bpe, decontaminate, hard_negatives, language, middle, ngram_join, packing, personal_data,
+                            quality, secrets, url_rules, vector_search, warc)
 from fleetscope.llm.url_rules import Rule
 from fleetscope.session import run_folder
 
@@ -29,12 +30,15 @@ def language_id(spark: SparkSession, folder: str) -> DataFrame:
     return labelled.select("doc_id", "held_out", "lang_pred", "score")
 
 
+def _vocabulary(tokenizer_dir: str | None) -> str:
+    with open(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as f:
+        return f.read()
+
+
 def token_round_trip(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Digests of every document's token ids and of the text decoded from them."""
-    with open(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as f:
-        definition = f.read()
     docs = _table(spark, folder, "documents").select("doc_id", "text")
-    coded = bpe.encode_and_decode(docs, definition)
+    coded = bpe.encode_and_decode(docs, _vocabulary(tokenizer_dir))
     return coded.select("doc_id", "n_tokens", F.sha2("token_ids", 256).alias("ids_sha256"),
                         F.sha2("decoded", 256).alias("decoded_sha256"))
 
@@ -65,14 +69,42 @@ def warc_round_trip(spark: SparkSession, folder: str) -> DataFrame:
         F.col("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type", "refers_to")
 
 
-def vector_top_k(spark: SparkSession, folder: str) -> DataFrame:
-    """The five most similar vectors of every fiftieth one, by products of components in steps of 1/256."""
+def _stepped_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The embeddings without null or non-finite components, each component in whole steps of 1/256."""
     steps = F.transform("embedding", lambda x: F.floor(x.cast("double") * 256).cast("double"))
     whole = F.expr("forall(embedding, x -> x is not null and not isnan(x) and abs(x) < double('Infinity'))")
-    vectors = _table(spark, folder, "embeddings").where(whole).select("vec_id", steps.alias("embedding"))
+    return _table(spark, folder, "embeddings").where(whole).withColumn("embedding", steps)
+
+
+def vector_top_k(spark: SparkSession, folder: str) -> DataFrame:
+    """The five most similar vectors of every fiftieth one, by products of components in steps of 1/256."""
+    vectors = _stepped_vectors(spark, folder).select("vec_id", "embedding")
     return vector_search.nearest_by_product(vectors, F.col("vec_id") % 50 == 0)
 
 
+def training_negatives(spark: SparkSession, folder: str) -> DataFrame:
+    """Hard negatives for five positives of every fiftieth vector, with every seventh vector moved to the next label."""
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    vectors = _stepped_vectors(spark, folder).withColumn("label", label)
+    return hard_negatives.mine_hard_negatives(vectors, F.col("vec_id") % 50 == 0)
+
+
+def middle_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """Digests of every document's fill-in-the-middle text and of the text restored from it."""
+    moved = middle.fill_in_middle(_table(spark, folder, "documents").select("doc_id", "text"))
+    restored = middle.restored_text(F.col("output"), F.col("form"))
+    return moved.select("doc_id", F.col("n_units").alias("n"), "form", "prefix_chars", "middle_chars",
+                        F.sha2("output", 256).alias("output_sha256"), F.sha2(restored, 256).alias("restored_sha256"))
+
+
+def packed_documents(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """The place of every document's tokens in training sequences of 4096."""
+    packed = packing.pack_documents(_table(spark, folder, "documents"), _vocabulary(tokenizer_dir),
+                                    run_folder(spark, "packing"))
+    return packed.select("doc_id", "piece", "start", "length", F.crc32("token_ids").alias("ids_crc32"), "sequence_id",
+                         "offset")
+
+
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Benchmark items found inside documents, with the place and similarity of the best window."""
     return decontaminate.find_leaks(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))

@@ -7,7 +7,6 @@ corpus costs a few array passes per byte and no Python step per word.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -65,15 +64,11 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> _U(31))
 
 
-@lru_cache(maxsize=2)
 def _powers(n: int, base: int) -> np.ndarray:
+    """The first ``n`` powers of ``base``, made anew for each slice: kept ones would fill every worker's memory."""
     out = np.full(n, base, _U)
     out[0] = 1
-    return np.multiply.accumulate(out)
-
-
-def _power_table(n: int, base: int) -> np.ndarray:
-    return _powers(1 << max(22, int(n).bit_length()), base)
+    return np.multiply.accumulate(out, out=out)
 
 
 def slices(batch: pa.RecordBatch, column: str, most: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
@@ -118,8 +113,8 @@ def word_hashes(texts: pa.Array, in_word: np.ndarray = BLANK_SEPARATED) -> tuple
     ends[:-1] = inside[:-1] & (~inside[1:] | fresh[1:n])
     first, last = np.flatnonzero(starts), np.flatnonzero(ends) + 1
     sums = np.zeros(n + 1, _U)
-    np.cumsum((_LOWER[raw].astype(_U) + _U(1)) * _power_table(n, _BASE)[:n], out=sums[1:])
-    hashes = mix((sums[last] - sums[first]) * _power_table(n, _INVERSE)[first])
+    np.cumsum((_LOWER[raw].astype(_U) + _U(1)) * _powers(n, _BASE), out=sums[1:])
+    hashes = mix((sums[last] - sums[first]) * _powers(n, _INVERSE)[first])
     return hashes, np.searchsorted(first, offsets).astype(np.int64)
 
 
