@@ -15,6 +15,8 @@ from __future__ import annotations
 
 import json
 import re
+from collections.abc import Collection
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +27,8 @@ from tokenizers import Tokenizer
 from fleetscope.llm.words import slices
 
 _NEVER = 1 << 62
+#: Symbols of the words that are merged side by side.
+BATCH_PLACES = 1 << 19
 #: So many words of a batch, or fewer, are merged one by one.
 FEW_ROWS = 4
 _LATIN = [chr(i) for i in range(256)]
@@ -50,7 +54,11 @@ class PairMerger:
         keys = table[:, 0] << 32 | table[:, 1]
         self.rank = np.argsort(keys, kind="stable")
         self.keys, self.merged = keys[self.rank], table[:, 2]
-        self.pairs = dict(zip(keys.tolist(), zip(range(len(keys)), table[:, 2].tolist())))
+
+    @cached_property
+    def pairs(self) -> dict[int, tuple[int, int]]:
+        """(rank, merged id) of every pair."""
+        return dict(zip(self.keys.tolist(), zip(self.rank.tolist(), self.merged[self.rank].tolist())))
 
     def _ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         keys = left << 32 | right
@@ -139,8 +147,8 @@ class WordBpe:
     """
 
     def __init__(self, definition: str, packed: bool = False, most_words: int = 600_000):
-        model, cutter = json.loads(definition), Tokenizer.from_str(definition)
-        vocab = model["model"]["vocab"]
+        self.definition, model = definition, json.loads(definition)
+        self.vocab = vocab = model["model"]["vocab"]
         pairs = [m if isinstance(m, list) else m.split(" ") for m in model["model"]["merges"]]
         self.merger = PairMerger([(vocab[a], vocab[b], vocab[a + b]) for a, b in pairs])
         end = model["model"]["end_of_word_suffix"] or ""
@@ -148,32 +156,38 @@ class WordBpe:
         self.byte_ids = np.array([[vocab[letters[b] + e] for b in range(256)] for e in ("", end)])
         self.bytes_of = {c: b for b, c in letters.items()}
         self.special = {t["content"]: str(t["id"]) for t in model["added_tokens"]}
-        self.token_of = {str(i): t for t, i in vocab.items()} | {i: t for t, i in self.special.items()}
         self.specials = re.compile("(" + "|".join(map(re.escape, self.special)) + ")") if self.special else None
-        self.normalize, self.cut = cutter.normalizer.normalize_str, cutter.pre_tokenizer.pre_tokenize_str
         self.packed = packed
         self.words: dict[str, str | bytes] = {}  # the written ids of each known word
         self.most_words = most_words
-        self.digits = [str(i) for i in range(max([*vocab.values(), *map(int, self.special.values())]) + 1)]
         self.special_ids = {s: self._written(np.array([int(i)]), [1])[0] for s, i in self.special.items()}
 
-    def _learn(self, words: set[str]) -> None:
+    @cached_property
+    def token_of(self) -> dict[str, str]:
+        return {str(i): t for t, i in self.vocab.items()} | {i: t for t, i in self.special.items()}
+
+    @cached_property
+    def cutter(self) -> Tokenizer:
+        return Tokenizer.from_str(self.definition)
+
+    def _learn(self, words: Collection[str]) -> None:
         """Encode new words, those of like length together."""
-        by_width: dict[int, list[str]] = {}
-        for word in words:
-            by_width.setdefault(1 << (len(word.encode()) - 1).bit_length(), []).append(word)
-        for width, group in by_width.items():
-            step = max(1, (1 << 19) // width)
-            for part in (group[i:i + step] for i in range(0, len(group), step)):
-                spelled = [w.encode() for w in part]
-                lengths = np.fromiter(map(len, spelled), np.int64, len(part))
+        words, spelled = list(words), [w.encode() for w in words]
+        lengths = np.fromiter(map(len, spelled), np.int64, len(words))
+        widths = np.ceil(np.log2(np.maximum(lengths, 1))).astype(np.int64)
+        order = np.argsort(widths, kind="stable")
+        for level in np.unique(widths).tolist():
+            width, group = 1 << level, order[widths[order] == level]
+            for start in range(0, len(group), step := max(1, BATCH_PLACES // width)):
+                part = group[start:start + step]
+                here, size = part.tolist(), lengths[part]
                 symbols = np.full((len(part), width), -1)
-                raw = np.frombuffer(b"".join(spelled), np.uint8)
-                symbols[np.arange(width) < lengths[:, None]] = self.byte_ids[0][raw]
-                symbols[np.arange(len(part)), lengths - 1] = self.byte_ids[1][raw[np.cumsum(lengths) - 1]]
+                raw = np.frombuffer(b"".join(map(spelled.__getitem__, here)), np.uint8)
+                symbols[np.arange(width) < size[:, None]] = self.byte_ids[0][raw]
+                symbols[np.arange(len(part)), size - 1] = self.byte_ids[1][raw[np.cumsum(size) - 1]]
                 merged = self.merger.merge(symbols)
                 ends = np.cumsum((merged >= 0).sum(axis=1)).tolist()
-                self.words.update(zip(part, self._written(merged[merged >= 0], ends)))
+                self.words.update(zip(map(words.__getitem__, here), self._written(merged[merged >= 0], ends)))
 
     def _written(self, ids: np.ndarray, ends: list[int]) -> list[str | bytes]:
         """Runs of ids that end before each of ``ends``, each as the encoder writes it."""
@@ -181,13 +195,14 @@ class WordBpe:
         if self.packed:
             raw = ids.astype("<u4").tobytes()
             return [raw[4 * a:4 * b] for a, b in spans]
-        digits = list(map(self.digits.__getitem__, ids.tolist()))
+        digits = list(map(str, ids.tolist()))
         return [" ".join(digits[a:b]) for a, b in spans]
 
     def _pieces(self, text: str) -> list[str]:
         if text.isascii() or max(text) < "\u0100":
             return _PIECES.findall(text.lower())
-        return [bytes(map(self.bytes_of.__getitem__, piece)).decode() for piece, _ in self.cut(self.normalize(text))]
+        cut = self.cutter.pre_tokenizer.pre_tokenize_str(self.cutter.normalizer.normalize_str(text))
+        return [bytes(map(self.bytes_of.__getitem__, piece)).decode() for piece, _ in cut]
 
     def encode(self, texts: list[str | None]) -> list[str | bytes]:
         """The ids of every text: in decimal, joined by one space, or packed."""
@@ -200,7 +215,7 @@ class WordBpe:
                 cut.append([("", self._pieces(text))] if text else [])
         if len(self.words) > self.most_words:
             self.words.clear()
-        self._learn({w for parts in cut for _, pieces in parts if pieces for w in pieces} - self.words.keys())
+        self._learn(set().union(*[pieces for parts in cut for _, pieces in parts if pieces]) - self.words.keys())
         known, gap = self.words.__getitem__, b"" if self.packed else " "
         return [gap.join(filter(None, [self.special_ids[s] if s else gap.join(map(known, pieces)) for s, pieces in parts]))
                 for parts in cut]
