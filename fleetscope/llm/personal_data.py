@@ -20,12 +20,14 @@ finds.  Repeated rows each have their own.
 
 from __future__ import annotations
 
+import hashlib
 import re
 from bisect import bisect_left
 from collections.abc import Callable
 from itertools import accumulate
 
 import pyarrow as pa
+import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -35,10 +37,14 @@ from fleetscope.llm.words import slices
 KINDS = ("email", "ip", "card", "phone")
 #: A pattern needs this many different known identifiers and this share of known ones to vouch for others.
 LEAST_KNOWN, LEAST_SHARE = 5, 0.5
-LONGEST = 64  # characters of an identifier without a format
+LONGEST = 64  # characters up to which a value without a format is kept; a digest stands for longer ones
 #: Such an identifier has five letters or digits, and a digit or a sign that does not occur in words.
 IDENTIFIER = r"^(?=(?:[^\p{L}\p{N}]*[\p{L}\p{N}]){5}).*[^\p{L}\p{M}'’-]"
 
+_IDENTIFIER = regex.compile(IDENTIFIER)
+#: Writes a digest in letters alone, so that it does not look like an identifier.
+_IN_LETTERS = str.maketrans("0123456789", "ghijklmnop")
+
 _LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 _DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 # a run of digits that fails at its first digit fails at the others too
@@ -99,6 +105,14 @@ def patterns_before(text: str, start: int) -> list[str]:
     return [_lower(p) for p in [word + signs] * (not signs.isspace()) + [f"{earlier}{word}{signs}"] * bool(earlier)]
 
 
+def stand_in(value: str) -> str:
+    """``value``, or a digest of a long one, which looks like an identifier just when the value does."""
+    if len(value) <= LONGEST:
+        return value
+    digest = hashlib.sha256(value.encode()).hexdigest()
+    return "#" + digest if _IDENTIFIER.search(value) else "x" + digest.translate(_IN_LETTERS)
+
+
 def mentions(text: str, seeds: list[tuple[str, int, int]]) -> list[dict]:
     """Seeds and other digit-bearing tokens with the words before them; the others also without any."""
     out, taken = [], sorted((a, b) for _, a, b in seeds)
@@ -115,11 +129,11 @@ def mentions(text: str, seeds: list[tuple[str, int, int]]) -> list[dict]:
                 start -= 1
             match = _UNKNOWN.match(text, start, taken[i][0] if i < len(taken) else len(text))
             at = max(match.end() if match else 0, digit.end())
-            if match and len(_DIGITS.findall(match.group())) >= 5 and len(match.group()) <= LONGEST:
+            if match and len(_DIGITS.findall(match.group())) >= 5:
                 spots.append((start, match.end(), None))
         digit = _DIGITS.search(text, at)
     for start, end, kind in spots:
-        out += [{"start": start, "end": end, "kind": kind, "value": text[start:end], "pattern": p}
+        out += [{"start": start, "end": end, "kind": kind, "value": stand_in(text[start:end]), "pattern": p}
                 for p in patterns_before(text, start) or [None] * (kind is None)]
     return out
 
@@ -142,7 +156,7 @@ def followers(text: str, patterns: list[str]) -> list[dict]:
         i = bisect_left(starts, start)
         match = _UNKNOWN.match(text, start, starts[i]) if i < len(starts) and ends[i] <= start else None
         if match:
-            out.append({"start": start, "end": match.end(), "kind": None, "value": match.group()[:LONGEST + 1],
+            out.append({"start": start, "end": match.end(), "kind": None, "value": stand_in(match.group()),
                         "pattern": pattern})
     return out
 
@@ -180,7 +194,7 @@ def discover(edges: DataFrame, more: Callable[[list[str]], DataFrame] | None = N
             of_pattern = of_pattern.unionByName(more(unasked).select("pattern", "value")).distinct().checkpoint()
             confident = confident_patterns()
         doubt = F.exp(F.sum(F.log(F.greatest(F.lit(1e-9), 1 - F.col("share")))))
-        new = (of_pattern.where(F.col("value").rlike(IDENTIFIER) & (F.length("value") <= LONGEST))
+        new = (of_pattern.where(F.col("value").rlike(IDENTIFIER))
                .join(confident, "pattern").groupBy("value", "kind").agg((1 - doubt).alias("confidence"))
                .where(F.col("confidence") >= LEAST_SHARE).groupBy("value")
                .agg(F.max_by("kind", F.struct("confidence", "kind")).alias("kind"))

@@ -36,7 +36,8 @@ ASSIGNED_VALUE = (
     r"""(?<=[:=>\s"'`])(?!["'`\\]|(?<!["'`])\s|(?<=[:=])[=>])(?<=[:=>]\s{0,20}(\"{3}|'{3}|\\?["'`])?)"""
     rf"""(?<={ASSIGNMENT})"""
     r"""((?<=(?<escaped>\\["']))[^\n]+?(?=\k<escaped>)"""
-    r"""|(?<=(?<quote>["'`]))[^\n]+?(?<!(?<!\\)\\)(?=\k<quote>(?!\w))"""
+    # a quote without an end is given up at the next one that opens, or long lines would be searched over and over
+    r"""|(?<=(?<quote>["'`]))((?![:=][=>]?\s{0,20}\k<quote>\w)[^\n])+?(?<!(?<!\\)\\)(?=\k<quote>(?!\w))"""
     r"""|[^\s"'`]\S*?(?=[.,;)\]}>"'`]{0,8}(\s|\z)|[&;,][\w.-]{1,40}=))""")
 #: A token of at least twelve characters with a digit; it begins where the token does.
 LONG_TOKEN = r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*+[0-9])[A-Za-z0-9+/_-]{12,}+"

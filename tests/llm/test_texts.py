@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import random
 import re
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -183,6 +184,17 @@ def test_contexts_reach_identifiers_without_digits_and_count_plain_words(spark):
     assert {i: [tuple(s) for s in r.discovered] for i, r in rows.items() if r.discovered} == {16: [(10, 29, "email")]}
 
 
+def test_identifiers_of_any_length_are_found(spark):
+    known = [f"{words(i, 5)} phone: +1 (555) 010-{1000 + i} {words(i + 50, 5)}" for i in range(12)]
+    long = "n" + "0123456789" * 20
+    texts = [f"my phone: {long} please", f"{long} begins", "phone: " + "w" * 300]
+    rows = {r.doc_id: r for r in personal_data.find_personal_data(docs(spark, known + texts)).collect()}
+    assert {i: [tuple(s) for s in r.discovered] for i, r in rows.items() if r.discovered} == {
+        12: [(10, 211, "phone")], 13: [(0, 201, "phone")]}
+    same = [personal_data.stand_in(x) for x in ("a1b2c3", "a" * 65, "1" * 65)]
+    assert same[0] == "a1b2c3" and [bool(re.search("[^a-z]", x)) for x in same[1:]] == [False, True]
+
+
 def test_long_chains_of_patterns_are_followed_to_their_end(spark):
     number = lambda step, i: f"0171 55{step}00{i}"
     # every pattern holds a seed, the five numbers of the pattern before and five new ones
@@ -231,6 +243,17 @@ def test_assigned_values_of_any_length_and_signs_are_secrets(spark):
     assert clean == [t.replace(v, "[SECRET]") for t, v in zip(texts, values)] + plain
 
 
+def test_open_quotes_do_not_slow_the_search(spark):
+    # made up for this test; every quote opens and none closes
+    table = docs(spark, ["token='ab " * 100_000, "token='abc='; x", "token='a b' token='cd"])
+    started = time.monotonic()
+    found = secrets.find_candidates(table.where("doc_id > 0")).orderBy("doc_id", "start").collect()
+    assert [r.value for r in found] == ["abc=", "a b", "cd"]
+    warm = time.monotonic()
+    assert secrets.find_candidates(table.where("doc_id = 0")).count() == 100_000
+    assert time.monotonic() - warm < 20 + warm - started
+
+
 # ---------------------------------------------------------------- training samples
 
 def test_copies_take_no_places_in_a_sample(spark):
