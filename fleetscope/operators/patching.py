@@ -24,13 +24,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetscope.functions.common import round_to_minute, ts_lit
-from fleetscope.functions.rules import (compliance_of_mask, severity_label, state_flag)
+from fleetscope.functions.rules import REQUIRED, compliance_of_mask, severity_label, state_flag
 from fleetscope.operators.inventory import classify_servers_columns
 from fleetscope.operators.scope import members
 from fleetscope.sources.fleet import Fleet
 
 GROUP_TYPE = 9
-REQUIRED = 2
 MEMBER_RELATION = 1
 UP_TO_DATE = "Up To Date"
 UNKNOWN = "Unknown"

@@ -13,6 +13,7 @@ from typing import Union
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fleetscope.operators import viewers
 from fleetscope.sources.fleet import Fleet
 
 
@@ -88,19 +89,21 @@ def count_per_collection(spark, counts: DataFrame, collections: Collections,
             .select("collection_id", F.coalesce(F.col(column), F.lit(0)).cast("bigint").alias(column)))
 
 
-def apply_access_scope(df: DataFrame, fleet: Fleet, grants: DataFrame,
-                       viewer_tokens: Sequence[str]) -> DataFrame:
+def apply_access_scope(df: DataFrame, fleet: Fleet, grants: DataFrame, viewer_tokens: Sequence[str],
+                       limits: DataFrame | None = None) -> DataFrame:
     """Limit a fleet result to devices in the collections a viewer may see.
 
     ``grants`` holds (token, admin_id, collection_id): which administrative
     identities a viewer's security tokens resolve to, and which collections
-    each identity may view.  A result row is kept when its ``resource_id`` is
-    a member of any granted collection.  The token ``disabled`` turns the
-    scope off.  This is a report filter, not a security boundary.
+    each identity may view.  With ``limits`` (see ``viewers.collection_limits``)
+    a grant also covers every collection that is limited to the granted one.
+    A result row is kept when its ``resource_id`` is a member of any covered
+    collection.  The token ``disabled`` turns the scope off.  This is a report
+    filter, not a security boundary.
     """
     if "disabled" in viewer_tokens:
         return df
-    allowed = (grants.where(F.col("token").isin(list(viewer_tokens)))
+    allowed = (viewers.viewer_collections(grants, limits).where(F.col("token").isin(list(viewer_tokens)))
                .select("collection_id").distinct())
     visible = (fleet.collection_members.select("collection_id", "resource_id")
                .join(allowed, "collection_id", "left_semi")

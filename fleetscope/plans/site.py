@@ -31,6 +31,8 @@ GROUP_STATUS_WORKSTATIONS = ("KXA00023", "KXA00025")
 
 DEPLOYMENT_ASSIGNMENT = 16785000
 DIRECTORY_GROUP = "KESTREL\\GG-Finance"
+#: The security tokens of the viewer whose reports are limited to their grants.
+VIEWER_TOKENS = ("S-1-5-21-70400118-52008731-93100467-5101",)
 
 PLAN_YEAR = 2024
 PLAN_MONTHS = tuple(range(1, 13))

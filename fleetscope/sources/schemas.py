@@ -153,6 +153,12 @@ REPORT_SCHEMAS: dict[str, T.StructType] = {
         ("resource_id", _L), ("name", _S), ("state_name", _S), ("compliance", _S), ("filter", _S),
         ("snapshot_minute", _TS), ("snapshot_time", _TS), ("host", _S)),
     "error_messages": _struct(("error_code", _L), ("language", _S), ("message", _S)),
+    "update_deployments": _struct(
+        ("deployment_id", _L), ("group_ci_id", _L), ("collection_id", _S), ("available_time", _TS), ("deadline", _TS),
+        ("enabled", _B)),
+    "site_registry": _struct(
+        ("entry_id", _L), ("registered_time", _TS), ("resource_id", _L), ("name", _S), ("is_current", _B),
+        ("token", _S), ("admin_id", _L), ("collection_id", _S), ("limiting_id", _S)),
 }
 
 
