@@ -15,9 +15,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.errors import AnalysisException
 
 from fleetscope.functions.common import ts_lit
+from fleetscope.sinks.sliced import SlicedTable
 from fleetscope.sources.fleet import Fleet
 
 OPTION_FILES = ("dsm.opt", "dsm_m.opt", "dsm_y.opt")
@@ -83,26 +83,17 @@ def refresh_settings_table(spark: SparkSession, records: DataFrame, path: str,
                            buckets: int = 16) -> None:
     """Replace each host's stored settings records with this run's, keeping other hosts'.
 
-    The table at ``path`` is Parquet partitioned into ``buckets`` host
-    buckets.  The merged table (stored rows of hosts not in this run, plus
-    this run's rows) is checkpointed to cut it loose from the files it was
-    read from, then written with dynamic partition overwrite.
+    The table at ``path`` is sliced into ``buckets`` host buckets, which are
+    replaced together: a run that stops leaves the table as it was.
     """
-    try:
-        stored = spark.read.schema(SETTINGS_SCHEMA).parquet(path).select(*SETTINGS_SCHEMA.fieldNames())
-    except AnalysisException:
-        stored = spark.createDataFrame([], SETTINGS_SCHEMA)
-    run_hosts = records.select("resource_id").distinct()
-    merged = (stored.join(run_hosts, "resource_id", "left_anti").select(*SETTINGS_SCHEMA.fieldNames())
-              .unionByName(records.select(*SETTINGS_SCHEMA.fieldNames()))
-              .withColumn("bucket", F.pmod(F.xxhash64("resource_id"), F.lit(buckets)).cast("int"))
-              .checkpoint())
-    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("bucket").parquet(path))
+    table = SlicedTable(spark, path, SETTINGS_SCHEMA)
+    merged = (table.read().join(records.select("resource_id").distinct(), "resource_id", "left_anti")
+              .select(*SETTINGS_SCHEMA.fieldNames()).unionByName(records.select(*SETTINGS_SCHEMA.fieldNames())))
+    table.replace(merged, F.pmod(F.xxhash64("resource_id"), F.lit(buckets)), map(str, range(buckets)))
 
 
 def read_settings_table(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(SETTINGS_SCHEMA).parquet(path).select(*SETTINGS_SCHEMA.fieldNames())
+    return SlicedTable(spark, path, SETTINGS_SCHEMA).read()
 
 
 def agent_settings_status(fleet: Fleet, records: DataFrame, as_of: dt.datetime) -> DataFrame:

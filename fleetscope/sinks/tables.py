@@ -1,25 +1,14 @@
-"""Output tables: the partitioned patch snapshot and whole-table replacement.
-
-The snapshot table is Parquet partitioned by ``filter``, one folder per
-profile slice.  Writing a set of slices checkpoints the new rows once (to
-the shared checkpoint folder, which also cuts their lineage), writes them
-with dynamic partition overwrite, so each slice that has new rows is
-replaced at job commit and every other slice is left untouched, and then
-clears each named slice that received no rows with a static-partition
-``INSERT OVERWRITE`` of nothing.  The table is registered in the session
-catalog only for that clear.
-"""
+"""Output tables: the patch snapshot, a slice for each profile, and whole-table replacement."""
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from fleetscope.session import work_root
+from fleetscope.sinks.sliced import SlicedTable
 
 SNAPSHOT_SCHEMA = T.StructType([
     T.StructField("name", T.StringType()),
@@ -32,54 +21,26 @@ SNAPSHOT_SCHEMA = T.StructType([
     T.StructField("host", T.StringType()),
 ])
 SNAPSHOT_COLUMNS = [f.name for f in SNAPSHOT_SCHEMA.fields]
-_DATA_FIELDS = [f for f in SNAPSHOT_SCHEMA.fields if f.name != "filter"]
 
 
-def _sql_text(value: str) -> str:
-    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+def snapshot_table(spark: SparkSession, path: str) -> SlicedTable:
+    return SlicedTable(spark, path, SNAPSHOT_SCHEMA)
 
 
 def write_snapshot(df: DataFrame, path: str, filters: Sequence[str]) -> None:
-    """Replace the named ``filter`` slices of the snapshot table at ``path``.
+    """Replace the named ``filter`` slices of the snapshot table at ``path``, all of them at once.
 
     Every named slice is replaced, and cleared when no new row carries it;
     rows of other slices are left as they were.  Rows of ``df`` whose filter
     is not named are not written.  Writing the same call twice gives the
     same table.
     """
-    spark = df.sparkSession
-    work_root(spark)
-    named = list(dict.fromkeys(filters))
-    rows = (df.where(F.col("filter").isin(named))
-            .select(*[f.name for f in _DATA_FIELDS], "filter")
-            .checkpoint())
-    present = {r["filter"] for r in rows.select("filter").distinct().collect()}
-    if present:
-        (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("filter").parquet(path))
-    empty = [value for value in named if value not in present]
-    if empty:
-        _clear_slices(spark, path, empty)
-
-
-def _clear_slices(spark: SparkSession, path: str, values: list[str]) -> None:
-    """Empty the given ``filter`` slices of the table at ``path``."""
-    table = f"fleetscope_snapshot_{uuid.uuid4().hex[:12]}"
-    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in _DATA_FIELDS)
-    spark.sql(f"CREATE TABLE {table} ({columns}, `filter` string) USING parquet "
-              f"PARTITIONED BY (`filter`) LOCATION {_sql_text(path)}")
-    try:
-        nothing = ", ".join(f"CAST(NULL AS {f.dataType.simpleString()}) AS `{f.name}`" for f in _DATA_FIELDS)
-        for value in values:
-            spark.sql(f"INSERT OVERWRITE TABLE {table} PARTITION (`filter` = {_sql_text(value)}) "
-                      f"SELECT {nothing} WHERE false")
-    finally:
-        spark.sql(f"DROP TABLE IF EXISTS {table}")
+    snapshot_table(df.sparkSession, path).replace(df, F.col("filter"), filters)
 
 
 def read_snapshot(spark: SparkSession, path: str) -> DataFrame:
     """The snapshot table at ``path`` in its declared column order."""
-    return spark.read.schema(SNAPSHOT_SCHEMA).parquet(path).select(*SNAPSHOT_COLUMNS)
+    return snapshot_table(spark, path).read()
 
 
 def replace_table(df: DataFrame, path: str) -> None:

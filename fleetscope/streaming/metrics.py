@@ -30,11 +30,11 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.errors import AnalysisException
 
 from fleetscope.functions.rules import GIB, SEVERITY_ERROR
 from fleetscope.operators import distribution, health, patching
 from fleetscope.sinks import metric_lines as ml
+from fleetscope.sinks.sliced import SlicedTable
 from fleetscope.sources.fleet import Fleet, table_path
 from fleetscope.sources.schemas import SCHEMAS
 
@@ -73,15 +73,6 @@ def table_stream(spark: SparkSession, path: str, table: str, max_files_per_trigg
     return reader.parquet(path).withColumn(_PLACE, place)
 
 
-def _stored_state(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """The keyed state table at ``path`` (with its ``bucket`` column); empty before the first batch."""
-    with_bucket = T.StructType(schema.fields + [T.StructField("bucket", T.IntegerType())])
-    try:
-        return spark.read.schema(with_bucket).parquet(path)
-    except AnalysisException:
-        return spark.createDataFrame([], with_bucket)
-
-
 def newest_per_key(state: DataFrame, batch: DataFrame, keys: list[str], batch_id: int) -> DataFrame:
     """The newest row per key across the stored state and a new batch (later batches win)."""
     cols = [c for c in batch.columns if c not in (_ORDER, _PLACE)]
@@ -120,31 +111,24 @@ def keyed_state_metric(stream: DataFrame, folder: str, state_schema: T.StructTyp
                        buckets: int = 32):
     """Run a stream that keeps keyed state and writes one metric version per batch.
 
-    The state is one Parquet table at ``<folder>/state`` split into
-    ``buckets`` hash buckets of the keys.  A batch reads only the buckets
-    its rows fall into, merges them (``merge(previous, batch, batch_id)``),
-    cuts the lineage with a checkpoint and rewrites just those buckets with
-    dynamic partition overwrite.  Both merges used here are idempotent, so a
-    batch re-executed after a failure leaves the same state.  ``metric`` is
-    then computed over the whole state and written to
+    The state is one table at ``<folder>/state`` sliced into ``buckets`` hash
+    buckets of the keys.  A batch reads only the buckets its rows fall into,
+    merges them (``merge(previous, batch, batch_id)``) and replaces just those,
+    as the state's version ``batch_id``.  A batch that is repeated after a stop
+    at any point starts again from the version before its own, which is still
+    there.  ``metric`` is then computed over the whole state and written to
     ``<folder>/metric/batch_<id>``; progress goes to ``<folder>/checkpoint``.
     """
     spark = stream.sparkSession
-    state_path = folder + "/state"
-
-    def bucket_of():
-        return F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")
+    state = SlicedTable(spark, folder + "/state", state_schema)
+    bucket = F.pmod(F.xxhash64(*keys), F.lit(buckets)).cast("string")
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        touched = [r.bucket for r in batch.select(bucket_of().alias("bucket")).distinct().collect()]
+        touched = [r.bucket for r in batch.select(bucket.alias("bucket")).distinct().collect()]
         if touched:
-            previous = (_stored_state(spark, state_path, state_schema)
-                        .where(F.col("bucket").isin(touched)).drop("bucket"))
-            merged = merge(previous, batch, batch_id).withColumn("bucket", bucket_of()).checkpoint()
-            (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-             .partitionBy("bucket").parquet(state_path))
-        stored = _stored_state(spark, state_path, state_schema).drop("bucket")
-        (metric(stored).withColumn("batch_id", F.lit(batch_id).cast("long"))
+            previous = state.read(touched, before=batch_id)
+            state.replace(merge(previous, batch, batch_id), bucket, touched, version=batch_id)
+        (metric(state.read()).withColumn("batch_id", F.lit(batch_id).cast("long"))
          .write.mode("overwrite").parquet(version_path(folder + "/metric", batch_id)))
         _point_to(spark, folder, batch_id)
 

@@ -9,7 +9,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from fleetscope.functions import rules
+from fleetscope.operators.agent_settings import read_settings_table, refresh_settings_table
 from fleetscope.plans import agents, patching, streams
+from fleetscope.sinks.tables import read_snapshot, write_snapshot
 from fleetscope.sources.fleet import SchemaMismatch
 from fleetscope.sources.schemas import SCHEMAS
 from tests.conftest import data_dir, rows_of_spark
@@ -43,10 +45,9 @@ def test_stopped_stream_goes_on_in_its_folder(spark, tmp_path):
 def test_refresh_replaces_only_its_own_slices(spark, tmp_path):
     store = str(tmp_path / "store")
     before = rows_of_spark(patching.patch_snapshot_refresh(spark, data_dir("sf0.001"), store))
-    table = spark.read.parquet(store + "/snapshot")
+    table = read_snapshot(spark, store + "/snapshot")
     # a slice of another job, made up for the test
-    table.limit(3).withColumn("filter", F.lit("Other.Profile")).write.mode("append").partitionBy("filter").parquet(
-        store + "/snapshot")
+    write_snapshot(table.limit(3).withColumn("filter", F.lit("Other.Profile")), store + "/snapshot", ["Other.Profile"])
     after = patching.patch_snapshot_refresh(spark, data_dir("sf0.001"), store)
     assert after.where("filter = 'Other.Profile'").count() == 3
     assert rows_of_spark(after.where("filter != 'Other.Profile'")) == before
@@ -56,12 +57,11 @@ def test_settings_of_hosts_outside_the_run_stay(spark, tmp_path):
     store = str(tmp_path / "store")
     agents.agent_settings_refresh(spark, data_dir("sf0.001"), store)
     path = store + "/settings"
-    records = spark.read.parquet(path).count()
+    records = read_settings_table(spark, path).count()
     # a record of a host that no later run sees, made up for the test
-    (spark.read.parquet(path).limit(1).withColumn("resource_id", F.lit(-1).cast("long"))
-     .write.mode("append").partitionBy("bucket").parquet(path))
+    refresh_settings_table(spark, read_settings_table(spark, path).limit(1).withColumn("resource_id", F.lit(-1).cast("long")), path)
     agents.agent_settings_refresh(spark, data_dir("sf0.001"), store)
-    assert spark.read.parquet(path).count() == records + 1
+    assert read_settings_table(spark, path).count() == records + 1
 
 
 def test_broken_promise_stops_a_refresh_before_it_writes(spark, tmp_path):
