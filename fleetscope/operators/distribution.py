@@ -99,11 +99,14 @@ def distribution_summary(status: DataFrame) -> DataFrame:
         F.count_distinct(F.when(code == 3, F.col("dp_name"))).alias("error_servers"))
 
 
-def weekly_downloads(fleet: Fleet, as_of: dt.datetime, days: int = 7) -> DataFrame:
+def weekly_downloads(fleet: Fleet, as_of: dt.datetime, days: int = 7,
+                     copies_by: Sequence[str] = ("download_id",)) -> DataFrame:
     """Content downloads started in the report week, each download once.
 
     The week runs from midnight ``days`` days before as_of to midnight of
-    as_of, both bounds inclusive, so as_of's own day is left out.
+    as_of, both bounds inclusive, so as_of's own day is left out.  Copies
+    agree in all columns; naming further ones in ``copies_by`` lets them be
+    found where the rows already lie.
     """
     today = as_of.astimezone(dt.timezone.utc).replace(hour=0, minute=0, second=0, microsecond=0)
     start = today - dt.timedelta(days=days)
@@ -111,7 +114,7 @@ def weekly_downloads(fleet: Fleet, as_of: dt.datetime, days: int = 7) -> DataFra
             .where((F.col("download_type") == 0)
                    & (F.col("start_time") >= ts_lit(start)) & (F.col("start_time") <= ts_lit(today)))
             .select("download_id", "client_id", "boundary_group_id", "source_type", "bytes")
-            .dropDuplicates(["download_id"]))
+            .dropDuplicates(list(copies_by)))
 
 
 def bytes_by_source(downloads: DataFrame, keys: list) -> DataFrame:

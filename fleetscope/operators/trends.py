@@ -8,7 +8,7 @@ change nothing.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetscope.functions.rules import SEVERITY_ERROR, SEVERITY_OTHER, severity_label
@@ -101,6 +101,12 @@ def update_install_failures(fleet: Fleet) -> DataFrame:
         (F.col("failed") / F.col("required")).alias("failed_share"))
 
 
+def is_deployment_error() -> Column:
+    """A deployment state that reports an error of the application with its code."""
+    return ((F.col("feed") == "error") & (F.col("status_type") == ERROR_STATUS) & (F.col("app_status_type") == ERROR_STATUS)
+            & F.col("error_code").isNotNull())
+
+
 def deployment_error_codes(fleet: Fleet, language: str = "en-US") -> DataFrame:
     """Machines per error code of every application deployment, with the code's message in one language.
 
@@ -108,8 +114,7 @@ def deployment_error_codes(fleet: Fleet, language: str = "en-US") -> DataFrame:
     """
     pair = ["assignment_id", "policy_model_id"]
     catalog = deployment_catalog(fleet).select("application_name", *pair).distinct()
-    failed = (F.col("feed") == "error") & (F.col("status_type") == ERROR_STATUS) & (F.col("app_status_type") == ERROR_STATUS)
-    counts = (fleet.deployment_states.where(failed & F.col("error_code").isNotNull())
+    counts = (fleet.deployment_states.where(is_deployment_error())
               .select(*pair, F.col("error_code").cast("long").alias("error_code"), F.lower("machine_name").alias("machine"))
               .distinct().groupBy(*pair, "error_code").agg(F.count("machine").alias("machines")))
     messages = (fleet.error_messages.where(F.col("language") == language)
