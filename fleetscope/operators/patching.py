@@ -323,6 +323,48 @@ def compliance_counts(snapshot: DataFrame) -> DataFrame:
             .agg(F.count("name").alias("rows"), F.count_distinct("resource_id").alias("devices")))
 
 
+def only_devices(fleet: Fleet, devices: DataFrame) -> Fleet:
+    """The fleet as far as the patch snapshot of some devices needs it; ``devices`` holds their ``resource_id``."""
+    return fleet.replace(**{name: fleet.table(name).join(devices, "resource_id", "left_semi")
+                            for name in ("devices", "collection_members", "update_states")})
+
+
+def recounted_compliance(counts: DataFrame, before: Fleet, after: Fleet, changed: DataFrame, as_of: dt.datetime,
+                         profiles: Sequence[Profile] = STANDARD_PROFILES) -> DataFrame:
+    """``compliance_counts`` brought up to date by looking at the changed devices only.
+
+    ``changed`` holds each ``resource_id`` once whose rows differ between the
+    two fleets.  A device's verdict follows from its own rows, so what it added
+    to the counts before is taken back and what it adds now put in; a repaired
+    failure thus leaves them.
+    """
+    def part(fleet: Fleet, sign: int) -> DataFrame:
+        own = compliance_counts(patch_snapshot(only_devices(fleet, changed), as_of, profiles))
+        return own.select("filter", "compliance", *[(sign * F.col(c)).alias(c) for c in ("rows", "devices")])
+
+    return (counts.unionByName(part(before, -1)).unionByName(part(after, 1)).groupBy("filter", "compliance")
+            .agg(F.sum("rows").alias("rows"), F.sum("devices").alias("devices")).where("devices > 0"))
+
+
+def verdict_changes(tonight: DataFrame, history: DataFrame, as_of: dt.datetime,
+                    profiles: Sequence[Profile] = STANDARD_PROFILES) -> DataFrame:
+    """Devices per profile and pair of verdicts: in the profile's last run before tonight's, and tonight.
+
+    A verdict is NULL where that run has no row for the device.  A device with
+    two verdicts in one run counts for each.
+    """
+    minute, filters = ts_lit(round_to_minute(as_of)), [p.filter for p in profiles]
+    runs = (history.where(F.col("filter").isin(filters) & (F.col("snapshot_minute") < minute))
+            .groupBy("filter").agg(F.max("snapshot_minute").alias("previous_minute")))
+    last = history.join(runs, (history["filter"] == runs["filter"]) & (F.col("snapshot_minute") == F.col("previous_minute")),
+                        "left_semi")
+    key = ["filter", "resource_id"]
+    verdicts = lambda rows, name: rows.select(*key, F.col("compliance").alias(name)).repartition("resource_id").distinct()
+    pairs = verdicts(last, "before").join(verdicts(tonight.where(F.col("filter").isin(filters)), "now"), key, "full")
+    return (pairs.groupBy("filter", "before", "now").agg(F.count(F.lit(1)).alias("devices"))
+            .join(runs, "filter", "left").select("filter", "before", "now", "previous_minute", "devices"))
+
+
 def collection_compliance(fleet: Fleet, snapshot: DataFrame, config: DataFrame) -> DataFrame:
     """Latest-profile snapshot counts per compliance for each configured collection.
 

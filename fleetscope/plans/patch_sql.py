@@ -93,6 +93,16 @@ snap AS (
 
 SNAPSHOT_SQL = "WITH " + _PROFILES_CTE + " SELECT * FROM snap"
 
+NIGHTLY_PATCH_CHANGES_SQL = f"""
+WITH tonight AS (SELECT DISTINCT filter, resource_id, compliance AS now FROM ({SNAPSHOT_SQL})),
+runs AS (SELECT filter, max(snapshot_minute) AS previous_minute FROM snapshot_history
+         WHERE snapshot_minute < TIMESTAMPTZ '2024-01-30 12:20:00+00' AND filter IN (SELECT filter FROM tonight) GROUP BY 1),
+last AS (SELECT DISTINCT h.filter, resource_id, compliance AS before FROM snapshot_history h JOIN runs r
+         ON r.filter = h.filter AND snapshot_minute = previous_minute)
+SELECT filter, before, now, any_value(previous_minute) AS previous_minute, count(DISTINCT resource_id) AS devices
+FROM last FULL JOIN tonight USING (filter, resource_id) LEFT JOIN runs USING (filter) GROUP BY 1, 2, 3
+"""
+
 ENCODED_STATE_FLAGS_SQL = """
 WITH flags(lname, flag) AS (VALUES
   ('compliant', 1), ('update is installed', 1), ('detection state unknown', 2),

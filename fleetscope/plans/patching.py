@@ -11,10 +11,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetscope.functions.common import round_to_minute
 from fleetscope.operators import inventory, patching
 from fleetscope.plans import site
 from fleetscope.session import run_folder
-from fleetscope.sinks.tables import read_snapshot, write_snapshot
+from fleetscope.sinks.tables import read_snapshot, snapshot_table, write_snapshot
 from fleetscope.sources.fleet import Fleet
 
 LATEST = "Servers.Patching.Required.Last"
@@ -99,6 +100,23 @@ def write_snapshot_slices(spark: SparkSession, fleet_dir: str) -> DataFrame:
     return read_snapshot(spark, path)
 
 
+def nightly_patch_changes(spark: SparkSession, fleet_dir: str, store: str | None = None) -> DataFrame:
+    """Rebuild the snapshot, add it to the stored history and show how verdicts changed since the run before.
+
+    Runs are added to a table in ``store`` (or in a folder of its own), which
+    continues the fleet's ``snapshot_history``.  A run for the same minute
+    replaces itself; all other runs stay as they were.
+    """
+    fleet = site.open_fleet(spark, fleet_dir)
+    table = snapshot_table(spark, (store or run_folder(spark, "nightly_patch")) + "/history")
+    run = F.concat_ws(" ", F.date_format("snapshot_minute", "yyyy-MM-dd HH:mm"), "filter")
+    minute = round_to_minute(site.AS_OF).strftime("%Y-%m-%d %H:%M")
+    tonight = {f"{minute} {p.filter}" for p in patching.STANDARD_PROFILES}
+    table.replace(patching.patch_snapshot(fleet, site.AS_OF), run, sorted(tonight))
+    history = fleet.snapshot_history.unionByName(table.read(table.slices() - tonight))
+    return patching.verdict_changes(table.read(tonight), history, site.AS_OF)
+
+
 def compliance_counts(spark: SparkSession, fleet_dir: str) -> DataFrame:
     """Snapshot rows and devices per profile and verdict."""
     return patching.compliance_counts(patching.patch_snapshot(site.open_fleet(spark, fleet_dir), site.AS_OF))

@@ -105,10 +105,13 @@ def _run(query_builder, checkpoint: str, trigger_once: bool = True):
     return q
 
 
+Recount = Callable[[DataFrame, DataFrame, DataFrame, DataFrame], DataFrame]
+
+
 def keyed_state_metric(stream: DataFrame, folder: str, state_schema: T.StructType, keys: list[str],
                        merge: Callable[[DataFrame, DataFrame, int], DataFrame],
                        metric: Callable[[DataFrame], DataFrame], trigger_once: bool = True,
-                       buckets: int = 32):
+                       buckets: int = 32, recount: Recount | None = None, totals_schema: T.StructType | None = None):
     """Run a stream that keeps keyed state and writes one metric version per batch.
 
     The state is one table at ``<folder>/state`` sliced into ``buckets`` hash
@@ -118,17 +121,29 @@ def keyed_state_metric(stream: DataFrame, folder: str, state_schema: T.StructTyp
     at any point starts again from the version before its own, which is still
     there.  ``metric`` is then computed over the whole state and written to
     ``<folder>/metric/batch_<id>``; progress goes to ``<folder>/checkpoint``.
+
+    With ``recount`` only the first batch of a run does that.  Later ones call
+    ``recount(last metric, batch, state before, state after)``, both states as
+    far as the batch's buckets go, so that they cost what their own rows cost.
+    ``totals_schema`` then names the metric's columns.
     """
     spark = stream.sparkSession
     state = SlicedTable(spark, folder + "/state", state_schema)
     bucket = F.pmod(F.xxhash64(*keys), F.lit(buckets)).cast("string")
+    totals = SlicedTable(spark, folder + "/totals", totals_schema) if recount else None
+    counted = False  # tables beside the stream may have changed since the last run
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
+        nonlocal counted
         touched = [r.bucket for r in batch.select(bucket.alias("bucket")).distinct().collect()]
-        if touched:
-            previous = state.read(touched, before=batch_id)
-            state.replace(merge(previous, batch, batch_id), bucket, touched, version=batch_id)
-        (metric(state.read()).withColumn("batch_id", F.lit(batch_id).cast("long"))
+        previous = state.read(touched, before=batch_id)
+        state.replace(merge(previous, batch, batch_id), bucket, touched, version=batch_id)
+        result = (recount(totals.read(before=batch_id), batch, previous, state.read(touched)) if recount and counted
+                  else metric(state.read()))
+        if recount:
+            totals.replace(result, F.lit("all"), ["all"], version=batch_id)
+            result, counted = totals.read(), True
+        (result.withColumn("batch_id", F.lit(batch_id).cast("long"))
          .write.mode("overwrite").parquet(version_path(folder + "/metric", batch_id)))
         _point_to(spark, folder, batch_id)
 
@@ -177,18 +192,28 @@ def stream_metrics(devices: DataFrame, folder: str, as_of: dt.datetime, trigger_
         connectivity_over(as_of), trigger_once)
 
 
+COUNTS_SCHEMA = T.StructType([T.StructField("filter", T.StringType()), T.StructField("compliance", T.StringType()),
+                              T.StructField("rows", T.LongType()), T.StructField("devices", T.LongType())])
+
+
 def stream_compliance_counts(update_states: DataFrame, fleet: Fleet, folder: str, as_of: dt.datetime,
                              trigger_once: bool = True):
     """Keep the latest update-state rows; re-emit the snapshot compliance counts after every batch.
 
-    ``fleet`` supplies the other tables, read whole.
+    ``fleet`` supplies the other tables, read whole.  The first batch of a run
+    counts every device, later ones only those that they have rows for.
     """
     def metric(states: DataFrame) -> DataFrame:
         snapshot = patching.patch_snapshot(fleet.replace(update_states=states), as_of)
         return patching.compliance_counts(snapshot)
 
-    return keyed_state_metric(update_states, folder, SCHEMAS["update_states"], ["resource_id", "ci_id"],
-                              lambda prev, batch, bid: latest_status_rows(prev, batch), metric, trigger_once)
+    def recount(counts: DataFrame, batch: DataFrame, before: DataFrame, after: DataFrame) -> DataFrame:
+        return patching.recounted_compliance(counts, fleet.replace(update_states=before), fleet.replace(update_states=after),
+                                             batch.select("resource_id").distinct(), as_of)
+
+    return keyed_state_metric(update_states, folder, SCHEMAS["update_states"], ["resource_id"],
+                              lambda prev, batch, bid: latest_status_rows(prev, batch), metric, trigger_once,
+                              recount=recount, totals_schema=COUNTS_SCHEMA)
 
 
 def stream_component_errors(messages: DataFrame, fleet: Fleet, folder: str, trigger_once: bool = True):
