@@ -41,6 +41,17 @@ def compliance_trend(fleet: Fleet) -> DataFrame:
                     (F.col("devices") - before).alias("change")))
 
 
+def host_metrics(fleet: Fleet) -> DataFrame:
+    """Rows with a name per profile, virtual-machine host, verdict and stored snapshot run.
+
+    Blanks in verdicts become ``_``; an empty host is none.
+    """
+    run = ["filter", "host", "compliance", "snapshot_minute"]
+    return (fleet.snapshot_history.distinct()
+            .withColumns({"host": F.when(F.col("host") != "", F.col("host")), "compliance": F.replace("compliance", F.lit(" "), F.lit("_"))})
+            .groupBy(*run).agg(F.count("name").alias("rows")))
+
+
 def unpatched_streaks(fleet: Fleet) -> DataFrame:
     """Devices not compliant in their profile's latest run, and since which run without a break."""
     history = fleet.snapshot_history

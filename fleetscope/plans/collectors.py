@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetscope.operators import distribution, health, inventory, maintenance, patching
+from fleetscope.operators import distribution, health, inventory, maintenance, patching, trends
 from fleetscope.plans import site
 from fleetscope.plans.patching import refresh_snapshot
 from fleetscope.session import run_folder
@@ -88,3 +88,15 @@ def update_metrics_collect(spark: SparkSession, fleet_dir: str, store: str | Non
     ml.write_lines(update_metric_lines(fleet, snapshot), out + "/lines")
     replace_table(maintenance.upcoming_windows(fleet, site.AS_OF), (store or out) + "/windows")
     return _with_measurement(ml.read_lines(spark, out + "/lines"))
+
+
+def metric_backfill(spark: SparkSession, fleet_dir: str) -> DataFrame:
+    """Write every stored snapshot run as time-stamped metric lines per virtual-machine host; the metrics as read back."""
+    metrics = trends.host_metrics(site.open_fleet(spark, fleet_dir))
+    out = run_folder(spark, "metric_backfill") + "/lines"
+    c = F.col
+    ml.write_timed_lines(metrics.select(ml.timed_line(c("filter"), {"host": c("host")}, c("compliance"), c("rows"),
+                                                      c("snapshot_minute"))), out)
+    return ml.parsed_lines(spark, out).select(
+        c("measurement").alias("filter"), c("tags")["host"].alias("host"), c("field").alias("compliance"),
+        c("time").alias("snapshot_minute"), c("value").alias("rows"))

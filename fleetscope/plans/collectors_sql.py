@@ -42,3 +42,8 @@ CLIENT_METRICS_COLLECT_SQL = (f"SELECT regexp_extract(line, '^[^, ]*', 0) AS mea
 
 UPDATE_METRICS_COLLECT_SQL = (f"SELECT regexp_extract(line, '^[^, ]*', 0) AS measurement, line "
                               f"FROM ({_UPDATE_LINES})")
+
+METRIC_BACKFILL_SQL = """
+SELECT filter, nullif(host, '') AS host, replace(compliance, ' ', '_') AS compliance, snapshot_minute, count(name) AS "rows"
+FROM (SELECT DISTINCT * FROM snapshot_history) GROUP BY 1, 2, 3, 4
+"""

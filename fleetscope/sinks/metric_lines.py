@@ -5,11 +5,16 @@ no timestamp and no type suffix; integers print in plain decimal and spaces
 in OS, release and compliance values become ``_``.  Rendering is a
 projection with ``concat``; every renderer returns ``(source, line)`` so the
 lines of several metrics can be written together in one job.
+
+``timed_line`` and ``parsed_lines`` add a time to each line and read lines back
+into columns, whatever characters their names and values hold.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetscope.functions.rules import literal_map
@@ -104,3 +109,46 @@ def write_lines(lines: DataFrame, path: str) -> None:
 def read_lines(spark, path: str) -> DataFrame:
     """Lines written by ``write_lines``, as (source, line)."""
     return spark.read.text(path).select("source", F.col("value").alias("line"))
+
+
+#: A name or value inside a line: signs that end one, and line breaks, stand behind a backslash.
+_TOKEN = r"(?:[^\\ ,=]++|\\.)*+"
+_ESCAPES = (("\\", "\\\\"), (" ", "\\ "), (",", "\\,"), ("=", "\\="), ("#", "\\#"), ("\n", "\\n"), ("\r", "\\r"))
+_LINE = rf"^({_TOKEN})((?:,{_TOKEN}={_TOKEN})*+) ({_TOKEN})=(-?[0-9]+) (-?[0-9]+)$"
+
+
+def escaped(text: Column) -> Column:
+    """``text`` as a name or value of a line."""
+    return reduce(lambda c, pair: F.replace(c, F.lit(pair[0]), F.lit(pair[1])), _ESCAPES, text)
+
+
+def unescaped(token: Column) -> Column:
+    """The text that ``escaped`` made ``token`` of."""
+    def plain(part: Column) -> Column:  # holds no backslash of the text itself
+        for sign, letter in (("\n", "n"), ("\r", "r"), ("", "")):
+            part = F.replace(part, F.lit("\\" + letter), F.lit(sign))
+        return part
+
+    return F.array_join(F.transform(F.split(token, r"\\\\", -1), plain), "\\")
+
+
+def timed_line(measurement: Column, tags: dict[str, Column], field: Column, value: Column, time: Column) -> Column:
+    """A line with one whole-number field and its time in nanoseconds; a tag that is NULL or empty is left out."""
+    marks = [F.when(tag != "", F.concat(F.lit(f",{name}="), escaped(tag))).otherwise("") for name, tag in tags.items()]
+    return F.concat(escaped(measurement), *[F.coalesce(m, F.lit("")) for m in marks], F.lit(" "), escaped(field), F.lit("="),
+                    value.cast("string"), F.lit(" "), (F.unix_micros(time) * 1000).cast("string"))
+
+
+def write_timed_lines(lines: DataFrame, path: str) -> None:
+    """Write a single column of lines as text files."""
+    lines.write.option("lineSep", "\n").text(path)
+
+
+def parsed_lines(spark: SparkSession, path: str) -> DataFrame:
+    """(measurement, tags, field, value, time) of the lines that ``write_timed_lines`` wrote; any other line is an error."""
+    part = lambda i: F.regexp_extract("value", _LINE, i)
+    tags = lambda i: F.transform(F.regexp_extract_all(part(2), F.lit(f",({_TOKEN})=({_TOKEN})"), i), unescaped)
+    known = F.when(F.col("value").rlike(_LINE), F.col("value")).otherwise(F.raise_error(F.concat(F.lit("not a metric line: "), "value")))
+    return spark.read.option("lineSep", "\n").text(path).select(known.alias("value")).select(
+        unescaped(part(1)).alias("measurement"), F.map_from_arrays(tags(1), tags(2)).alias("tags"), unescaped(part(3)).alias("field"),
+        part(4).cast("long").alias("value"), F.timestamp_micros(F.call_function("div", part(5).cast("long"), F.lit(1000))).alias("time"))
