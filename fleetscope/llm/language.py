@@ -36,6 +36,7 @@ UNDETERMINED = "und"
 BUCKET_BITS = 16  # logarithm of the number of slots for character features
 PASSAGE = 24  # words of each text that training looks at
 LEXICON = 400  # most frequent training words that are features of their own
+LABELLED_BYTES = 2 << 20  # bytes of text that are labelled together
 WORDS_AT_ONCE = 10_000  # new words whose features are held in memory together
 
 
@@ -45,6 +46,13 @@ def letters_of(word: str) -> str:
     return word if word.isalpha() else "".join(filter(str.isalpha, word))
 
 
+def passage_of(text: str) -> list[str]:
+    """The words in the middle of a text that training looks at."""
+    words = [w for w in map(letters_of, text.split()) if w]
+    start = max(0, len(words) // 2 - PASSAGE // 2)
+    return words[start:start + PASSAGE]
+
+
 def word_features(words: list[str], lexicon: dict[str, int]) -> tuple[np.ndarray, np.ndarray]:
     """(feature slots of all words, the word that each belongs to).
 
@@ -133,10 +141,9 @@ class LanguageField:
             return cls([], np.zeros((buckets, 0), np.float32), np.zeros((0, 0), np.float32), {})
         passages = []
         for text, lang in texts:
-            words = [w for w in map(letters_of, text.split()) if w]
-            start = max(0, len(words) // 2 - PASSAGE // 2)
+            words = passage_of(text)
             if words:
-                passages.append((labels.index(lang), (words[start:start + PASSAGE] * PASSAGE)[:PASSAGE]))
+                passages.append((labels.index(lang), (words * PASSAGE)[:PASSAGE]))
         half = PASSAGE // 2
         gold = np.repeat([[lang] for lang, _ in passages], PASSAGE, axis=1)
         order = np.random.default_rng(0).permutation(len(passages))
@@ -179,7 +186,7 @@ class LanguageField:
 class _Labeller:
     """Applies a field to batches, remembering the scores of words met before."""
 
-    def __init__(self, field: LanguageField, most: int = 500_000):
+    def __init__(self, field: LanguageField, most: int = 300_000):
         self.field, self.most = field, most
         self.known: dict[str, int] = {}
         self.scores = np.zeros((1, len(field.labels)), np.float32)  # row 0: no letters
@@ -209,7 +216,14 @@ class _Labeller:
 def fit_language_field(docs: DataFrame, text: str = "text", lang: str = "lang", most_texts: int = 400) -> LanguageField:
     """The field learned from ``most_texts`` different texts of every language in ``docs``."""
     usable = docs.where(F.col(text).rlike(r"\p{L}")).select(F.col(text).alias("text"), F.col(lang).alias("lang"))
-    rows = per_class_sample(usable, "lang", F.col("text"), most_texts).collect()
+
+    def passages(batches):
+        for batch in batches:
+            texts = [" ".join(passage_of(t)) for t in batch.column("text").to_pylist()]
+            yield pa.RecordBatch.from_arrays([pa.array(texts, pa.string()), batch.column("lang")], ["text", "lang"])
+
+    sample = per_class_sample(usable, "lang", F.col("text"), most_texts).select("text", "lang")
+    rows = sample.mapInArrow(passages, sample.schema).collect()
     return LanguageField.fit(sorted((r.text, r.lang) for r in rows))
 
 
@@ -234,7 +248,7 @@ def identify_languages(docs: DataFrame, field: LanguageField, text: str = "text"
         labeller = _Labeller(shared.value)
         labels = np.array([*shared.value.labels, UNDETERMINED], object)
         for whole in batches:
-            for batch in slices(whole, "__text"):
+            for batch in slices(whole, "__text", LABELLED_BYTES):
                 texts = batch.column("__text").to_pylist()
                 n = len(labels) - 1
                 if n:

@@ -139,16 +139,17 @@ def fit_quality_model(docs: DataFrame, labels: DataFrame, key: str = "doc_id", t
         for whole in batches:
             for batch in slices(whole, "__text"):
                 slots, ends = indicators(batch.column("__text"))
+                seen = np.zeros((batch.num_rows, SLOTS), bool)  # a bit for each slot bounds what a text sends
+                seen[np.repeat(np.arange(batch.num_rows), np.diff(ends)), slots] = True
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("__label").cast(pa.int32()),
-                     pa.array([s.astype(np.int32).tobytes() for s in np.split(slots, ends[1:-1])], pa.binary())],
-                    ["label", "slots"])
+                     pa.array([bits.tobytes() for bits in np.packbits(seen, axis=1)], pa.binary())], ["label", "slots"])
 
     rows = (docs.select(key, F.col(text).alias("__text")).join(F.broadcast(chosen), key)
             .select("__label", "__text").mapInArrow(gather, "label int, slots binary").collect())
-    rows.sort(key=lambda r: (r.label, bytes(r.slots)))
-    sets = [np.frombuffer(r.slots, np.int32).astype(np.int64) for r in rows]
-    return QualityModel.fit(sets, np.array([r.label for r in rows]), shares.get(1, 0) / max(1, sum(shares.values())))
+    sets = [(r.label, np.flatnonzero(np.unpackbits(np.frombuffer(r.slots, np.uint8), count=SLOTS))) for r in rows]
+    sets.sort(key=lambda r: (r[0], r[1].astype(np.int32).tobytes()))
+    return QualityModel.fit([s for _, s in sets], np.array([label for label, _ in sets]), shares.get(1, 0) / max(1, sum(shares.values())))
 
 
 def score_quality(docs: DataFrame, model: QualityModel, text: str = "text", score: str = "score") -> DataFrame:
