@@ -284,10 +284,16 @@ def meeting_pairs(entries: DataFrame, sizes: DataFrame, t: float) -> DataFrame:
     Documents with a part of their own are left out first.  A part shared by
     more than ``BUSY_PART`` documents connects them all without a look, which
     costs later steps time but loses nothing.
+
+    Near copies share most of their parts, and mostly with the same documents:
+    parts with the same documents become one before anything is looked up.  A
+    clash of their digests would only let more documents meet.
     """
     by_part = Window.partitionBy("part")
-    met = entries.withColumns({"sharing": F.count("*").over(by_part), "lead": F.min("id").over(by_part)})
-    met = _stored(met.where("sharing > 1"), "shared-parts")
+    met = entries.withColumns({"sharing": F.count("*").over(by_part), "lead": F.min("id").over(by_part),
+                               "others": F.bit_xor(F.xxhash64("id")).over(by_part)})
+    met = _stored(met.where("sharing > 1").select(F.xxhash64("sharing", "lead", "others").alias("part"), "id", "sharing", "lead")
+                  .distinct(), "shared-parts")
     busy = met.where((F.col("sharing") > BUSY_PART) & (F.col("lead") != F.col("id"))).select(
         F.col("lead").alias("a"), F.col("id").alias("b")).distinct()
     known = sizes.groupBy("id").agg(F.max("n").alias("n"), F.max_by("cells", "n").alias("cells"))
