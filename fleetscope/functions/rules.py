@@ -90,8 +90,8 @@ ENFORCEMENT_TOPIC = 1702
 # Content source types of a download.
 SOURCE_CLOUD_DP, SOURCE_PEER_CACHE, SOURCE_DP, SOURCE_BRANCH_CACHE = 1, 3, 4, 5
 
-# Status of an update that a device requires.
-REQUIRED = 2
+# Status of an update on a device.
+NOT_REPORTED, REQUIRED, INSTALLED = 0, 2, 3
 
 # Status-message severities.
 SEVERITY_ERROR = -1073741824

@@ -200,3 +200,32 @@ def download_source_trend(fleet: Fleet, as_of: dt.datetime, days: int = 30) -> D
             .groupBy(F.to_date("start_time").alias("day"), "source_type")
             .agg(F.coalesce(F.sum("bytes"), F.lit(0)).cast("bigint").alias("bytes"),
                  F.count(F.lit(1)).alias("downloads")))
+
+
+def remote_content(fleet: Fleet) -> DataFrame:
+    """Content that clients of a boundary group download from distribution points outside the group.
+
+    A distribution point belongs to a group when the group lists a server path
+    of its host; unknown hosts and groups are outside.  Each download counts
+    once.  Downloads are reduced to one row per device and content first, so a
+    group with a large share of all downloads is spread over many tasks.
+    """
+    host = F.lower("host_name")
+    points = fleet.site_systems.select("server_path", F.lower("machine_name").alias("host"))
+    local = (fleet.boundary_groups.select("boundary_group_id", F.explode("site_systems").alias("server_path"))
+             .join(points, "server_path").select("boundary_group_id", "host", F.lit(True).alias("is_local")).distinct())
+    keys = ["boundary_group_id", "content_id"]
+    remote = F.col("is_local").isNull()
+    by_device = (fleet.downloads.where((F.col("download_type") == 0) & (F.col("source_type") == SOURCE_DP))
+                 .select(*keys, "client_id", "download_id", "bytes", host.alias("host"))
+                 .repartition("client_id", "content_id").dropDuplicates(["client_id", "content_id", "download_id"])
+                 .join(local, ["boundary_group_id", "host"], "left")
+                 .groupBy(*keys, "client_id")
+                 .agg(F.count_if(remote).alias("remote"), F.sum(F.when(remote, F.col("bytes"))).alias("bytes"),
+                      F.count("is_local").alias("local")))
+    return (by_device.groupBy(*keys)
+            .agg(F.count_if(F.col("remote") > 0).alias("devices"), F.sum("remote").alias("remote_downloads"),
+                 F.coalesce(F.sum("bytes"), F.lit(0)).alias("remote_bytes"), F.sum("local").alias("local_downloads"))
+            .where("remote_downloads > 0")
+            .join(fleet.boundary_groups.select("boundary_group_id", "name"), "boundary_group_id", "left")
+            .select("boundary_group_id", "name", "content_id", "devices", "remote_downloads", "remote_bytes", "local_downloads"))

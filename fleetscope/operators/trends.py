@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from fleetscope.functions.rules import SEVERITY_ERROR, SEVERITY_OTHER, severity_label
 from fleetscope.operators.deployments import ERROR_STATUS, deployment_catalog
+from fleetscope.operators.inventory import classify_os_columns
 from fleetscope.operators.patching import REQUIRED
 from fleetscope.sources.fleet import Fleet
 
@@ -98,13 +99,17 @@ def component_incidents(fleet: Fleet, quiet_minutes: int = QUIET_MINUTES) -> Dat
             .drop("incident"))
 
 
-def update_install_failures(fleet: Fleet) -> DataFrame:
-    """Updates that fail to download or install somewhere, with the share of the devices requiring them."""
+def requiring_devices(fleet: Fleet) -> DataFrame:
+    """(ci_id, resource_id, ``fails``): devices that require an update, with the number of its failure states there."""
     failures = (fleet.state_names.where(F.lower("state_name").isin(*FAILURE_STATES))
                 .select(F.col("topic_type").alias("state_type"), "state_id", F.lit(True).alias("fails")).distinct())
-    by_device = (fleet.update_states.where(F.col("status") == REQUIRED).join(failures, ["state_type", "state_id"], "left")
-                 .groupBy("ci_id", "resource_id").agg(F.count("fails").alias("fails")))
-    counts = (by_device.groupBy("ci_id").agg(F.count(F.lit(1)).alias("required"), F.count_if(F.col("fails") > 0).alias("failed"))
+    return (fleet.update_states.where(F.col("status") == REQUIRED).join(failures, ["state_type", "state_id"], "left")
+            .groupBy("ci_id", "resource_id").agg(F.count("fails").alias("fails")))
+
+
+def update_install_failures(fleet: Fleet) -> DataFrame:
+    """Updates that fail to download or install somewhere, with the share of the devices requiring them."""
+    counts = (requiring_devices(fleet).groupBy("ci_id").agg(F.count(F.lit(1)).alias("required"), F.count_if(F.col("fails") > 0).alias("failed"))
               .where("failed > 0"))
     updates = fleet.update_catalog.select("ci_id", "article_id", "title", severity_label(F.col("severity")).alias("severity"))
     return counts.join(updates, "ci_id", "left").select(
@@ -112,6 +117,30 @@ def update_install_failures(fleet: Fleet) -> DataFrame:
         (F.col("failed") / F.col("required")).alias("failed_share"))
 
 
+def failure_patterns(fleet: Fleet) -> DataFrame:
+    """Device traits with which an update fails, and how much more often than on all devices that require it.
+
+    ``lift`` compares the failing share of the devices with a trait to that of
+    all devices requiring the update: 1 is average.  Values compare as given;
+    a missing value and an empty one are groups of their own.
+    """
+    os, release, _ = classify_os_columns(F.col("os_name"), F.col("build"))
+    traits = fleet.devices.select("resource_id", os, release, "client_version", "site_code", "domain")
+    names = traits.columns[1:]
+    counts = (requiring_devices(fleet).join(traits, "resource_id")
+              .select("ci_id", "fails", F.explode(F.array(*[F.struct(F.lit(n).alias("trait"), F.col(n).alias("value"))
+                                                            for n in names])).alias("t"))
+              .groupBy("ci_id", "t.trait", "t.value")
+              .agg(F.count(F.lit(1)).alias("required"), F.count_if(F.col("fails") > 0).alias("failed")))
+    # every device has one value of each trait, so any trait adds up to all devices
+    everywhere = Window.partitionBy("ci_id", "trait")
+    share = F.col("failed") / F.col("required")
+    average = F.sum("failed").over(everywhere) / F.sum("required").over(everywhere)
+    return (counts.withColumn("average", average).where("failed > 0")
+            .select("ci_id", "trait", "value", "required", "failed", share.alias("failed_share"),
+                    (share / F.col("average")).alias("lift")))
+
+
 def is_deployment_error() -> Column:
     """A deployment state that reports an error of the application with its code."""
     return ((F.col("feed") == "error") & (F.col("status_type") == ERROR_STATUS) & (F.col("app_status_type") == ERROR_STATUS)

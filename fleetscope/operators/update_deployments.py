@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetscope.functions.common import ts_lit
-from fleetscope.functions.rules import REQUIRED
+from fleetscope.functions.rules import INSTALLED, NOT_REPORTED, REQUIRED
 from fleetscope.operators.patching import MEMBER_RELATION
 from fleetscope.sources.fleet import Fleet
 
@@ -92,3 +92,41 @@ def update_deployment_states(fleet: Fleet) -> DataFrame:
     names = fleet.state_names.select(F.col("topic_type").alias("state_type"), "state_id", "state_name").distinct()
     return counts.join(names, state, "left").select(
         "deployment_id", "group_ci_id", "collection_id", *state, "state_name", "devices", "device_updates")
+
+
+def deadline_results(fleet: Fleet, as_of: dt.datetime) -> DataFrame:
+    """Targeted devices per result of every enabled deployment whose deadline has passed.
+
+    A device is ``open`` while it requires one of the updates, ``unknown`` when
+    it reports none of them or the state of one is unknown, ``late`` when one was
+    first seen installed after the deadline, and ``on_time`` otherwise.
+    """
+    past = (fleet.update_deployments.where(F.col("enabled") & (F.col("deadline") <= ts_lit(as_of)))
+            .select("deployment_id", "group_ci_id", "collection_id", "deadline"))
+    updates = member_updates(fleet).join(past.select("group_ci_id").distinct(), "group_ci_id", "left_semi")
+    status = F.col("status")
+    reached = (fleet.update_states.select("resource_id", "ci_id", "status", "last_status_time")
+               .join(updates.select("ci_id").distinct(), "ci_id", "left_semi")
+               .repartition("resource_id")
+               .groupBy("resource_id", "ci_id")
+               .agg(F.max(F.coalesce(status == REQUIRED, F.lit(False))).alias("is_open"),
+                    F.max(F.coalesce(status == NOT_REPORTED, F.lit(True))).alias("is_unknown"),
+                    F.min(F.when(status == INSTALLED, F.col("last_status_time"))).alias("installed"))
+               .join(updates, "ci_id")
+               .groupBy("resource_id", "group_ci_id")
+               .agg(F.max("is_open").alias("is_open"), F.max("is_unknown").alias("is_unknown"),
+                    F.max("installed").alias("last_installed")))
+    targets = (fleet.collection_members.select("collection_id", "resource_id")
+               .join(past.select("collection_id").distinct(), "collection_id", "left_semi")
+               .repartition("resource_id").distinct()
+               .join(past, "collection_id"))
+    result = (F.when(F.col("is_open"), "open").when(F.coalesce("is_unknown", F.lit(True)), "unknown")
+              .when(F.col("last_installed") > F.col("deadline"), "late").otherwise("on_time"))
+    results = ("on_time", "late", "open", "unknown")
+    counts = (targets.join(reached, ["resource_id", "group_ci_id"], "left").withColumn("result", result)
+              .groupBy("deployment_id")
+              .agg(F.count(F.lit(1)).alias("devices"), *[F.count_if(F.col("result") == r).alias(r) for r in results]))
+    # deployments without targets keep their row
+    return (past.join(counts, "deployment_id", "left").fillna(0, ["devices", *results])
+            .select("deployment_id", "group_ci_id", "collection_id", "deadline", "devices", *results,
+                    F.try_divide("on_time", "devices").alias("on_time_share")))

@@ -89,3 +89,8 @@ def content_source_totals(spark: SparkSession, fleet_dir: str) -> DataFrame:
 def download_source_trend(spark: SparkSession, fleet_dir: str) -> DataFrame:
     """Daily content bytes per source type over the thirty days before the report day."""
     return distribution.download_source_trend(site.open_fleet(spark, fleet_dir), site.AS_OF)
+
+
+def remote_content(spark: SparkSession, fleet_dir: str) -> DataFrame:
+    """Content per boundary group that comes from distribution points outside it."""
+    return distribution.remote_content(site.open_fleet(spark, fleet_dir))

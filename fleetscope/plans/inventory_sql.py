@@ -179,3 +179,16 @@ SELECT CAST(timezone('UTC', start_time) AS DATE) AS day, source_type,
        CAST(coalesce(sum(bytes), 0) AS BIGINT) AS bytes, CAST(count(*) AS BIGINT) AS downloads
 FROM d GROUP BY 1, 2
 """
+
+REMOTE_CONTENT_SQL = """
+WITH d AS (SELECT DISTINCT download_id, client_id, boundary_group_id, content_id, host_name, bytes FROM downloads
+           WHERE download_type = 0 AND source_type = 4),
+marked AS (SELECT d.*, EXISTS (
+    SELECT 1 FROM boundary_groups g, site_systems s WHERE g.boundary_group_id = d.boundary_group_id
+      AND lower(s.machine_name) = lower(d.host_name) AND list_contains(g.site_systems, s.server_path)) AS is_local FROM d)
+SELECT m.boundary_group_id, g.name, m.content_id, count(DISTINCT client_id) FILTER (NOT is_local) AS devices,
+       count(*) FILTER (NOT is_local) AS remote_downloads,
+       CAST(coalesce(sum(bytes) FILTER (NOT is_local), 0) AS BIGINT) AS remote_bytes, count(*) FILTER (is_local) AS local_downloads
+FROM marked m LEFT JOIN boundary_groups g USING (boundary_group_id)
+GROUP BY ALL HAVING remote_downloads > 0
+"""

@@ -28,6 +28,11 @@ def update_install_failures(spark: SparkSession, fleet_dir: str) -> DataFrame:
     return trends.update_install_failures(site.open_fleet(spark, fleet_dir))
 
 
+def failure_patterns(spark: SparkSession, fleet_dir: str) -> DataFrame:
+    """Systems, client versions, sites and domains on which an update fails more often than on the rest."""
+    return trends.failure_patterns(site.open_fleet(spark, fleet_dir))
+
+
 def deployment_error_codes(spark: SparkSession, fleet_dir: str) -> DataFrame:
     """Machines per error code of every application deployment."""
     return trends.deployment_error_codes(site.open_fleet(spark, fleet_dir))

@@ -1,5 +1,7 @@
 """DuckDB statements that restate the trend and failure reports over the same tables."""
 
+from fleetscope.plans.inventory_sql import CLASSIFY_OS_SQL
+
 COMPLIANCE_TREND_SQL = """
 WITH h AS (SELECT DISTINCT * FROM snapshot_history),
 runs AS (SELECT filter, snapshot_minute, count(DISTINCT resource_id) AS total FROM h GROUP BY ALL),
@@ -50,12 +52,14 @@ SELECT site_code, machine_name, component, min(time) AS start_time, max(time) AS
 FROM numbered GROUP BY site_code, machine_name, component, incident
 """
 
-UPDATE_INSTALL_FAILURES_SQL = """
-WITH needed AS (
+_NEEDED = """needed AS (
   SELECT u.ci_id, u.resource_id, EXISTS (
     SELECT 1 FROM state_names n WHERE n.topic_type = u.state_type AND n.state_id = u.state_id AND lower(n.state_name)
       IN ('failed to download update', 'failed to install update', 'general failure')) AS fails
-  FROM update_states u WHERE u.status = 2),
+  FROM update_states u WHERE u.status = 2)"""
+
+UPDATE_INSTALL_FAILURES_SQL = f"""
+WITH {_NEEDED},
 counts AS (SELECT ci_id, count(DISTINCT resource_id) AS required,
                   count(DISTINCT resource_id) FILTER (fails) AS failed FROM needed GROUP BY 1)
 SELECT k.ci_id, c.article_id, c.title,
@@ -64,6 +68,21 @@ SELECT k.ci_id, c.article_id, c.title,
 FROM counts k LEFT JOIN update_catalog c USING (ci_id) WHERE failed > 0
 """
 
+FAILURE_PATTERNS_SQL = f"""
+WITH {_NEEDED},
+by_device AS (SELECT ci_id, resource_id, bool_or(fails) AS fails FROM needed GROUP BY 1, 2),
+facts AS (SELECT b.ci_id, b.fails, o.os, o.release, d.client_version, d.site_code, d.domain
+          FROM by_device b JOIN devices d USING (resource_id) JOIN ({CLASSIFY_OS_SQL}) o USING (resource_id)),
+traits AS (
+  SELECT ci_id, fails, 'os' AS trait, os AS value FROM facts UNION ALL SELECT ci_id, fails, 'release', release FROM facts
+  UNION ALL SELECT ci_id, fails, 'client_version', client_version FROM facts
+  UNION ALL SELECT ci_id, fails, 'site_code', site_code FROM facts UNION ALL SELECT ci_id, fails, 'domain', domain FROM facts),
+average AS (SELECT ci_id, count(*) FILTER (fails) / count(*) AS average FROM facts GROUP BY 1)
+SELECT ci_id, trait, value, count(*) AS required, count(*) FILTER (fails) AS failed,
+       count(*) FILTER (fails) / count(*) AS failed_share, count(*) FILTER (fails) / count(*) / any_value(average) AS lift
+FROM traits JOIN average USING (ci_id) GROUP BY 1, 2, 3 HAVING count(*) FILTER (fails) > 0
+"""
+
 DEPLOYMENT_ERROR_CODES_SQL = """
 WITH d AS (SELECT unnest(deployments) AS d FROM device_collections),
 top AS (SELECT d.assignment_id AS assignment_id, max(d.policy_model_id) AS policy_model_id FROM d GROUP BY 1),

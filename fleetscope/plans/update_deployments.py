@@ -18,6 +18,11 @@ def update_deployment_states(spark: SparkSession, fleet_dir: str) -> DataFrame:
     return ud.update_deployment_states(site.open_fleet(spark, fleet_dir))
 
 
+def deadline_results(spark: SparkSession, fleet_dir: str) -> DataFrame:
+    """Devices patched on time, late or not yet, for every deployment whose deadline has passed."""
+    return ud.deadline_results(site.open_fleet(spark, fleet_dir), site.AS_OF)
+
+
 _MEMBER_UPDATES = """(SELECT DISTINCT ci_id AS group_ci_id, r.to_ci_id AS ci_id
   FROM (SELECT ci_id, unnest(relations) AS r FROM update_catalog) WHERE r.relation_type = 1)"""
 
@@ -52,3 +57,23 @@ SELECT deployment_id, d.group_ci_id, d.collection_id, c.state_type, c.state_id,
 FROM counts c JOIN update_deployments d USING (deployment_id)
 LEFT JOIN (SELECT DISTINCT * FROM state_names) n ON n.topic_type = c.state_type AND n.state_id = c.state_id
 """
+
+DEADLINE_RESULTS_SQL = f"""
+WITH d AS (SELECT * FROM update_deployments WHERE enabled AND deadline <= TIMESTAMPTZ '2024-01-30 12:20:00+00'),
+t AS (SELECT DISTINCT d.deployment_id, d.group_ci_id, d.deadline, m.resource_id FROM d JOIN collection_members m USING (collection_id)),
+by_update AS (
+  SELECT t.deployment_id, t.resource_id, t.deadline, bool_or(s.status IS NOT DISTINCT FROM 2) AS open,
+         bool_or(coalesce(s.status, 0) = 0) AS unknown, min(s.last_status_time) FILTER (s.status = 3) AS installed
+  FROM t JOIN {_MEMBER_UPDATES} u USING (group_ci_id) JOIN update_states s ON s.resource_id = t.resource_id AND s.ci_id = u.ci_id
+  GROUP BY t.deployment_id, t.resource_id, t.deadline, u.ci_id),
+by_device AS (
+  SELECT deployment_id, resource_id, CASE WHEN bool_or(open) THEN 'open' WHEN bool_or(unknown) THEN 'unknown'
+    WHEN bool_or(installed > deadline) THEN 'late' ELSE 'on_time' END AS result
+  FROM by_update GROUP BY 1, 2)
+SELECT d.deployment_id, d.group_ci_id, d.collection_id, d.deadline, count(t.resource_id) AS devices,
+       count(*) FILTER (result = 'on_time') AS on_time, count(*) FILTER (result = 'late') AS late,
+       count(*) FILTER (result = 'open') AS open, count(*) FILTER (t.resource_id IS NOT NULL AND coalesce(result, 'unknown') = 'unknown') AS unknown,
+       CASE WHEN count(t.resource_id) > 0 THEN count(*) FILTER (result = 'on_time') / count(t.resource_id) END AS on_time_share
+FROM d LEFT JOIN t USING (deployment_id) LEFT JOIN by_device b ON b.deployment_id = t.deployment_id AND b.resource_id = t.resource_id
+GROUP BY ALL
+"""

@@ -25,6 +25,7 @@ CASES = [
     (inventory.download_bytes_by_source, sql.DOWNLOAD_BYTES_BY_SOURCE_SQL),
     (inventory.boundary_group_resources, sql.BOUNDARY_GROUP_RESOURCES_SQL),
     (inventory.content_source_totals, sql.CONTENT_SOURCE_TOTALS_SQL),
+    (inventory.remote_content, sql.REMOTE_CONTENT_SQL),
     (inventory.download_source_trend, sql.DOWNLOAD_SOURCE_TREND_SQL),
 ]
 

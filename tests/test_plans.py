@@ -10,10 +10,11 @@ import re
 import pytest
 
 from fleetscope.plans import (agents, collectors, dashboard, deployments, health, inventory, maintenance,
-                              patching, trends)
+                              patching, registrations, trends, update_deployments)
 from tests.conftest import data_dir
 
-MODULES = (patching, health, inventory, deployments, maintenance, agents, collectors, dashboard, trends)
+MODULES = (patching, health, inventory, deployments, maintenance, agents, collectors, dashboard, trends,
+           registrations, update_deployments)
 JOBS = sorted({(m.__name__.rsplit(".", 1)[1], name): fn for m in MODULES
                for name, fn in inspect.getmembers(m, inspect.isfunction)
                if fn.__module__ == m.__name__ and not name.startswith("_")

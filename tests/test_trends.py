@@ -17,6 +17,7 @@ CASES = [
     (trends.unpatched_streaks, sql.UNPATCHED_STREAKS_SQL),
     (trends.component_incidents, sql.COMPONENT_INCIDENTS_SQL),
     (trends.update_install_failures, sql.UPDATE_INSTALL_FAILURES_SQL),
+    (trends.failure_patterns, sql.FAILURE_PATTERNS_SQL),
     (trends.deployment_error_codes, sql.DEPLOYMENT_ERROR_CODES_SQL),
 ]
 FOLDERS = [f for f in ("sf0.01", "odd") if os.path.isdir(data_dir(f))]
@@ -65,3 +66,16 @@ def test_an_incident_lasts_until_more_than_half_an_hour_is_quiet(spark):
     got = sorted((r.start_time.strftime("%M"), r.end_time.strftime("%M"), r.errors, r.message_ids)
                  for r in operators.component_incidents(fleet).collect())
     assert got == [("05", "36", 3, 2), ("07", "07", 1, 1)]
+
+
+def test_a_trait_with_more_failures_than_the_rest_is_lifted(spark):
+    devices = [{"resource_id": i, "domain": d, "site_code": "KXA"} for i, d in enumerate(["A", "A", "a", None, "", ""])]
+    failing, fine = {"state_type": 500, "state_id": 1}, {"state_type": 500, "state_id": 2}
+    states = [{"resource_id": i, "ci_id": 7, "status": 2, **(failing if i in (0, 3, 4, 9) else fine)} for i in (0, 0, 1, 2, 3, 4, 5, 9)]
+    fleet = fleet_of(spark, devices=devices, update_states=states,
+                     state_names=[{"topic_type": 500, "state_id": 1, "state_name": "General Failure"}])
+    rows = operators.failure_patterns(fleet).collect()
+    got = {r.value: (r.required, r.failed, r.failed_share, r.lift) for r in rows if r.trait == "domain"}
+    # device 9 has no record, and nothing fails in domain "a"
+    assert got == {"A": (2, 1, 0.5, 1.0), None: (1, 1, 1.0, 2.0), "": (2, 1, 0.5, 1.0)}
+    assert [(r.value, r.required, r.failed, r.lift) for r in rows if r.trait == "site_code"] == [("KXA", 6, 3, 1.0)]

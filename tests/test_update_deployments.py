@@ -14,7 +14,8 @@ from fleetscope.sources.schemas import REPORT_SCHEMAS
 from tests.conftest import assert_same_rows, data_dir, duck, fleet_of, ts
 
 CASES = [(jobs.window_coverage, jobs.WINDOW_COVERAGE_SQL),
-         (jobs.update_deployment_states, jobs.UPDATE_DEPLOYMENT_STATES_SQL)]
+         (jobs.update_deployment_states, jobs.UPDATE_DEPLOYMENT_STATES_SQL),
+         (jobs.deadline_results, jobs.DEADLINE_RESULTS_SQL)]
 FOLDERS = [f for f in ("sf0.01", "odd") if os.path.isdir(data_dir(f))]
 NOW = ts("2024-01-30 12:00")
 
@@ -99,3 +100,34 @@ def test_deployment_states_equal_counts_of_plain_sets(spark):
             expected.add((i, g, c, None, None, None, len(silent), 0))
     rows = [tuple(r) for r in operators.update_deployment_states(fleet).collect()]
     assert len(rows) == len(expected) and set(rows) == expected
+
+
+def _result(spark, states, members=(1,), updates=(5, 6), deadline="2024-01-20 10:00", enabled=True):
+    """(devices, on_time, late, open, unknown, share) of one deployment, given (device, update, status, day) rows."""
+    fleet = _site(
+        spark, [{"group_ci_id": 90, "collection_id": "A", "deadline": ts(deadline) if deadline else None, "enabled": enabled}],
+        collection_members=[{"collection_id": "A", "resource_id": r} for r in (*members, *members)],
+        update_catalog=[{"ci_id": 90, "relations": [{"to_ci_id": u, "relation_type": 1} for u in updates]}],
+        update_states=[{"resource_id": r, "ci_id": u, "status": s, "last_status_time": ts(f"2024-01-{day} 10:00")}
+                       for r, u, s, day in states])
+    return [tuple(r)[4:] for r in operators.deadline_results(fleet, NOW).collect()]
+
+
+def test_a_device_counts_once_by_its_worst_update(spark):
+    on_time, late, still_open, unknown = (1, 1, 0, 0, 0, 1.0), (1, 0, 1, 0, 0, 0.0), (1, 0, 0, 1, 0, 0.0), (1, 0, 0, 0, 1, 0.0)
+    # installed at the deadline; the earliest report of an installation counts
+    assert _result(spark, [(1, 5, 3, 20), (1, 5, 3, 25), (1, 6, 1, 29)]) == [on_time]
+    assert _result(spark, [(1, 5, 3, 10), (1, 6, 3, 21)]) == [late]
+    assert _result(spark, [(1, 5, 3, 21), (1, 6, 0, 10)]) == [unknown]
+    assert _result(spark, [(1, 5, 3, 10), (1, 6, None, 10)]) == [unknown]
+    assert _result(spark, [(1, 5, None, 10), (1, 6, 2, 10)]) == [still_open]
+    # only an update outside the group, or another device, reports anything
+    assert _result(spark, [(1, 7, 3, 10), (2, 5, 3, 10)]) == [unknown]
+
+
+def test_deployments_without_members_or_updates_keep_their_row(spark):
+    assert _result(spark, [], members=()) == [(0, 0, 0, 0, 0, None)]
+    assert _result(spark, [(1, 5, 3, 10)], members=(1, 2), updates=()) == [(2, 0, 0, 0, 2, 0.0)]
+    assert _result(spark, [], deadline="2024-01-30 12:00") == [(1, 0, 0, 0, 1, 0.0)]
+    assert _result(spark, [], deadline="2024-01-30 12:01") == _result(spark, [], deadline=None) == []
+    assert _result(spark, [], enabled=False) == []

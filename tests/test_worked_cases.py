@@ -363,3 +363,17 @@ def test_hot_mac_split_gives_the_unsplit_counts(spark):
              health.duplicate_mac_entries_per_device(fleet, salt=1).collect()}
     assert split == plain
     assert split[0] == 2 and split[1] == 3 and split[5] == 1 and split[99] == 1
+
+
+def test_downloads_are_remote_unless_the_group_lists_their_host(spark):
+    def row(number, host, group=1, size=10, content="C", client=1, **extra):
+        return {"download_id": number, "client_id": client, "boundary_group_id": group, "content_id": content, "host_name": host,
+                "bytes": size, "source_type": 4, "download_type": 0} | extra
+
+    downloads = [row(1, "NEAR"), row(2, "far"), row(2, "far"), row(3, "far", size=None, client=2), row(4, "unlisted"),
+                 row(5, "near", group=2, size=None), row(6, "near", content="c"), row(7, "far", source_type=3), row(8, "far", download_type=1)]
+    fleet = fleet_of(spark, downloads=downloads,
+                     site_systems=[{"server_path": p, "machine_name": m} for p, m in (("p1", "near"), ("p2", "Near"), ("p3", "FAR"))],
+                     boundary_groups=[{"boundary_group_id": 1, "name": "one", "site_systems": ["p1", "p2", "P3"]}])
+    assert {tuple(r) for r in distribution.remote_content(fleet).collect()} == {
+        (1, "one", "C", 2, 3, 20, 1), (2, None, "C", 1, 1, 0, 0)}
