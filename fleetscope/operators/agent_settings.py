@@ -42,18 +42,38 @@ def _setting(lines: Column, key: str) -> Column:
     return F.try_element_at(F.split(last, "[ \t]+"), F.lit(-1))
 
 
-def extract_agent_settings(fleet: Fleet, as_of: dt.datetime,
-                           file_names: Sequence[str] = OPTION_FILES) -> DataFrame:
-    """Server port and address of every collected backup-agent option file.
+def collected_files(fleet: Fleet) -> DataFrame:
+    """(resource_id, ``host``, ``source``, ``text``) of the files that the devices table holds."""
+    return (fleet.devices.select("resource_id", F.col("netbios_name").alias("host"), F.explode("agent_files").alias("f"))
+            .select("resource_id", "host", F.col("f.path").alias("source"), F.col("f.text").alias("text")))
 
+
+def files_of_devices(fleet: Fleet, files: DataFrame) -> DataFrame:
+    """Files read from folders (``host``, ``source``, ``text``), given to the devices that they come from.
+
+    Host names compare ignoring case.  Where several records bear a name, the
+    files go to the client among them, and to the newest record of those.
+    Files of hosts without a record are left out.
+    """
+    host = F.lower("netbios_name").alias("_host")
+    newest = F.struct(F.coalesce("is_client", F.lit(False)), "resource_id")
+    owners = fleet.devices.groupBy(host).agg(F.max_by("resource_id", newest).alias("resource_id"),
+                                             F.max_by("netbios_name", newest).alias("host"))
+    return (files.select(F.lower("host").alias("_host"), "source", "text").join(owners, "_host")
+            .select("resource_id", "host", "source", "text"))
+
+
+def extract_agent_settings(fleet: Fleet, as_of: dt.datetime, file_names: Sequence[str] = OPTION_FILES,
+                           files: DataFrame | None = None) -> DataFrame:
+    """Server port and address of every backup-agent option file, from the devices table or from ``files``.
+
+    ``files`` are rows of ``sources.option_files.read_option_files``.
     Lines split at LF with a trailing CR dropped and blanks and tabs trimmed;
     comment lines that mention a key count like any other.  NULL when no
     line names the setting.
     """
     names = [n.lower() for n in file_names]
-    files = (fleet.devices.select("resource_id", F.col("netbios_name").alias("host"),
-                                  F.explode("agent_files").alias("f"))
-             .select("resource_id", "host", F.col("f.path").alias("source"), F.col("f.text").alias("text")))
+    files = collected_files(fleet) if files is None else files_of_devices(fleet, files)
     file_name = F.lower(F.regexp_extract(F.col("source"), r"([^\\]*)$", 1))
     lines = F.transform(F.split(F.col("text"), "\n"),
                         lambda line: F.regexp_replace(F.regexp_replace(line, "\r$", ""),

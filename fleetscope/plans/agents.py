@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from fleetscope.operators import agent_settings as agents
 from fleetscope.plans import site
 from fleetscope.session import run_folder
+from fleetscope.sources.option_files import read_option_files
 
 
 def extract_agent_settings(spark: SparkSession, fleet_dir: str) -> DataFrame:
@@ -20,15 +21,18 @@ def agent_settings_fresh(spark: SparkSession, fleet_dir: str) -> DataFrame:
     return agents.agent_settings_fresh(fleet, agents.extract_agent_settings(fleet, site.AS_OF), site.AS_OF)
 
 
-def agent_settings_refresh(spark: SparkSession, fleet_dir: str, store: str | None = None) -> DataFrame:
+def agent_settings_refresh(spark: SparkSession, fleet_dir: str, store: str | None = None,
+                           option_files: str | None = None) -> DataFrame:
     """Refresh the stored settings records from this run and report each host's status.
 
     The records table lies in ``store``, or in a folder of its own for each
     run; the refresh replaces the records of the hosts seen in this run and
-    keeps the others.
+    keeps the others.  The option files come from the devices table, or from
+    the folder tree ``option_files`` (see ``sources.option_files``).
     """
     fleet = site.open_fleet(spark, fleet_dir)
     fleet.require_promises("devices")
-    records = agents.extract_agent_settings(fleet, site.AS_OF)
+    files = read_option_files(spark, option_files) if option_files else None
+    records = agents.extract_agent_settings(fleet, site.AS_OF, files=files)
     agents.refresh_settings_table(spark, records, (store or run_folder(spark, "agent_settings")) + "/settings")
     return agents.agent_settings_status(fleet, records, site.AS_OF)
