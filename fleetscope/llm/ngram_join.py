@@ -3,12 +3,12 @@
 The join is exact and returns connected classes instead of pairs:
 
 1. Equal sets become one.
-2. Sets that can be similar meet.  Two linked sets differ in few shingles, so
-   when the hash range is cut into more parts than that, they agree in a whole
-   part.  Each set therefore files itself under the digest of every part, and
-   sets filed together form families.  Shingles that many documents share are
-   left out of the parts, and sets whose sizes and shingle counts per hash range rule a
-   link out are not joined, which keeps common passages from joining families.
+2. Sets that can be similar meet.  When all sets list their shingles in one
+   order, two linked sets share a shingle among the first few of either, since
+   neither has enough others to link them.  Shingles that many documents share
+   come last in this order.  Sets that meet are joined into families if their
+   sizes and the parities of their shingle counts leave room for a link, which
+   keeps common passages from joining families.
 3. A family is searched with a signature tree.  Its leaves are sets, each with
    a bitmap of its shingles; inner nodes hold the bitmaps of their leaves
    combined by OR, and ranges of set sizes.  The tree is descended against
@@ -41,12 +41,12 @@ FANOUT = 8
 FOUND = "id long, class long"  # a set and the first one of its class
 #: Shingles (8 bytes each) and sets that one task searches at once.
 BLOCK_SHINGLES, BLOCK_SETS = 1 << 20, 4000
-#: Shingles in more than this share of the documents are left out of the parts.
+#: Shingles in more than this share of the documents come last in the order of shingles.
 COMMON_SHARE = 0.002
 SLOT_BITS = 22
-FULL = b"\xff"
-BUSY_PART = 300  # documents in a part up to which pairs are looked at before they form families
-BAND = 1.6  # sizes of a band differ by this factor at most
+#: Bits of the filter that keeps texts without a family from being moved.
+FILTER_BITS = 1 << 26
+BITMAP_BITS = 1 << 15  # of one value of Spark's bitmap functions
 
 
 def shingle_sets(texts: pa.Array, size: int) -> list[np.ndarray]:
@@ -59,37 +59,18 @@ def shingle_sets(texts: pa.Array, size: int) -> list[np.ndarray]:
     return out
 
 
-def part_digests(own: np.ndarray, common: np.ndarray, threshold: Fraction) -> np.ndarray:
-    """The keys under which a set files itself.
+def first_shingles(own: np.ndarray, common: np.ndarray, threshold: Fraction) -> np.ndarray:
+    """The shingles under which a set files itself: the first ones, in an order that is the same for all sets.
 
-    Sets are treated by bands of size.  In a band, linked sets differ in
-    ``differ`` shingles at most, so if one of them fills more parts than that,
-    a filled part is equal in both.  Where shingles in common slots leave a set too
-    few filled parts, it also files the parts of all its shingles, and where
-    these are too few as well, the empty parts among them.
+    A linked set holds at least ``threshold`` of the shingles.  One more than
+    may be missing are filed, so one of them at least is shared.  Sets too
+    small to link with any but their equals file none.
     """
-    t, n = float(threshold), len(own)
-    band_of = lambda size: int(np.log(size) / np.log(BAND) + 1e-9)
-    rare = own[~common[own >> np.uint64(64 - SLOT_BITS)]]
-    sums = [np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(s ^ np.uint64(0x5BF03635)), dtype=np.uint64)])
-            for s in (rare, own)]
-    keys = []
-    # the smaller set of a pair names the band, so a set takes part in the bands of its smallest partners too
-    for band in range(band_of(max(1.0, n * t - 1e-6)), band_of(n) + 1):
-        largest = int(BAND ** (band + 1)) + 1
-        differ = int((1 - t) / (1 + t) * (largest + largest / t) + 1e-6)
-        parts = int(1.06 * differ) + 6
-        bounds = np.arange(1, parts, dtype=np.uint64) * np.uint64((1 << 64) // parts + 1)
-        for every, (kept, total) in enumerate(zip((rare, own), sums)):
-            edges = np.concatenate([[0], np.searchsorted(kept, bounds), [len(kept)]])
-            filled = edges[1:] > edges[:-1]
-            names = mix(np.arange(parts, dtype=np.uint64) + np.uint64(band << 32 | every << 48))
-            digests = mix(total[edges[1:]] - total[edges[:-1]] + names)
-            enough = filled.sum() > differ
-            keys.append(digests if every and not enough else digests[filled])
-            if enough:
-                break
-    return np.concatenate(keys)
+    n, above, below = len(own), threshold.numerator, threshold.denominator
+    if n * (below - above) < above:
+        return own[:0]
+    last = common[own >> np.uint64(64 - SLOT_BITS)]
+    return np.concatenate([own[~last], own[last]])[:n + 1 + -above * n // below]
 
 
 class Classes:
@@ -182,15 +163,17 @@ def link_sets(sets: list[np.ndarray], names: np.ndarray, threshold: Fraction) ->
     return place
 
 
-def _search(threshold: Fraction):
-    """A grouped-map function: the class of every set in each family of a group."""
+def _search(threshold: Fraction, size: int):
+    """A grouped-map function: the class of every text in each family of a group."""
 
     def search(table: pa.Table) -> pa.Table:
         family, ids = table["family"].to_numpy(), table["id"].to_numpy()
         names = table["class"].to_numpy()
-        sets = [np.frombuffer(b, np.uint64) for b in table["shingles"].to_pylist()]
+        sets = [own for batch in table.select(["text"]).to_batches() for part in slices(batch, "text")
+                for own in shingle_sets(part.column("text"), size)]
         order = np.lexsort((ids, family))
-        out = np.empty(len(ids), np.int64)
+        order = order[np.fromiter(map(len, sets), np.int64, len(sets))[order] > 0]
+        out = ids.copy()
         for rows in np.split(order, np.flatnonzero(np.diff(family[order])) + 1):
             # the family's rows ascend by id, yet a class may begin anywhere in the tree's order
             place = link_sets([sets[i] for i in rows], names[rows], threshold)
@@ -227,15 +210,15 @@ def survey(docs: DataFrame, size: int) -> tuple[DataFrame, np.ndarray]:
                         for f in (lambda s: s, lambda s: mix(s ^ np.uint64(0x2545F491)))]
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("id"), pa.array(list(map(len, sets)), pa.int64()), *map(pa.array, sums),
-                     pa.array([cell_counts(s).tobytes() for s in sets], pa.binary()), pa.nulls(len(sets), pa.int64())],
-                    ["id", "n", "d1", "d2", "cells", "slot"])
+                     pa.array([parities(s).tobytes() for s in sets], pa.binary()), pa.nulls(len(sets), pa.int64())],
+                    ["id", "n", "d1", "d2", "odd", "slot"])
         often = np.flatnonzero(counts >= max(4, COMMON_SHARE * rows / 2))
         none = pa.nulls(len(often), pa.int64())
         yield pa.RecordBatch.from_arrays([none, pa.array(counts[often].astype(np.int64)), none, none,
                                           pa.nulls(len(often), pa.binary()), pa.array(often)],
-                                         ["id", "n", "d1", "d2", "cells", "slot"])
+                                         ["id", "n", "d1", "d2", "odd", "slot"])
 
-    both = _stored(docs.mapInArrow(read, "id long, n long, d1 long, d2 long, cells binary, slot long"), "shingle-sets")
+    both = _stored(docs.mapInArrow(read, "id long, n long, d1 long, d2 long, odd binary, slot long"), "shingle-sets")
     sizes = both.where("slot is null").drop("slot")
     often = both.where("slot is not null").groupBy("slot").agg(F.sum("n").alias("n"))
     common = np.zeros(1 << SLOT_BITS, bool)
@@ -243,62 +226,97 @@ def survey(docs: DataFrame, size: int) -> tuple[DataFrame, np.ndarray]:
     return sizes, common
 
 
-def file_parts(docs: DataFrame, size: int, threshold: Fraction, common: np.ndarray) -> DataFrame:
-    """(part, id) of every document; of equal sets that meet in a batch only the first is filed."""
+def distinct_sets(sizes: DataFrame) -> DataFrame:
+    """One row for all documents with equal sets, with the first of them."""
+    return sizes.where("n > 0").groupBy("n", "d1", "d2").agg(F.min("id").alias("first"), F.first("odd").alias("odd"))
+
+
+def file_sets(docs: DataFrame, size: int, threshold: Fraction, common: np.ndarray) -> DataFrame:
+    """(shingle, d1) for the first shingles of every set; d1 is the set's digest, so equal sets file as one."""
     shared = docs.sparkSession.sparkContext.broadcast(np.packbits(common))
 
     def read(batches):
         marks = np.unpackbits(shared.value).astype(bool)
         for whole in batches:
             for batch in slices(whole, "text"):
-                sets, first = shingle_sets(batch.column("text"), size), {}
-                for key, own in sorted(zip(batch.column("id").to_pylist(), sets), key=lambda x: x[0]):
-                    if len(own) > 1:
-                        first.setdefault(own.tobytes(), (key, own))
-                keys = [np.unique(part_digests(own, marks, threshold)) for _, own in first.values()]
-                ids = np.repeat(np.array([key for key, _ in first.values()], np.int64), list(map(len, keys)))
-                keys = np.concatenate([*keys, np.zeros(0, np.uint64)])
-                yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(ids)], ["part", "id"])
+                sets = {int(own.sum(dtype=np.uint64)): own for own in shingle_sets(batch.column("text"), size)}
+                filed = [first_shingles(own, marks, threshold) for own in sets.values()]
+                digests = np.repeat(np.array(list(sets), np.uint64), list(map(len, filed)))
+                filed = np.concatenate([*filed, np.zeros(0, np.uint64)])
+                yield pa.RecordBatch.from_arrays([pa.array(filed.view(np.int64)), pa.array(digests.view(np.int64))],
+                                                 ["shingle", "d1"])
 
-    return docs.mapInArrow(read, "part long, id long")
+    return docs.select("text").mapInArrow(read, "shingle long, d1 long")
 
 
-def cell_counts(own: np.ndarray) -> np.ndarray:
-    """Shingles in each cell of the hash range, with about eight shingles to a cell."""
-    bits = max(6, (len(own) // 8).bit_length())
-    return np.minimum(np.bincount((own >> np.uint64(64 - bits)).astype(np.int64), minlength=1 << bits), 255).astype(np.uint8)
+def parities(own: np.ndarray) -> np.ndarray:
+    """Bits that tell which cells of the hash range hold an odd number of shingles, with a cell or two to a shingle."""
+    cells = 1 << max(6, len(own).bit_length())
+    odd = np.bincount((own & np.uint64(cells - 1)).astype(np.int64), minlength=cells) & 1
+    return np.packbits(odd.astype(bool), bitorder="little").view(np.uint64)
 
 
-def may_link(n: int, cells: np.ndarray, sizes: np.ndarray, others: np.ndarray, t: float) -> np.ndarray:
-    """Which other sets leave room for similarity ``t``, by their sizes and cell counts.
+def folded(odd: np.ndarray, width: int) -> np.ndarray:
+    """The parities of every row with cells combined until ``width`` words are left."""
+    return np.bitwise_xor.reduce(odd.reshape(len(odd), -1, width), axis=1)
 
-    The counts of two sets differ in sum by no more than the sets do.
-    """
-    near = np.minimum(sizes, n) >= t * np.maximum(sizes, n) - 1e-6
-    return near & (np.abs(others - cells).sum(axis=1) <= (1 - t) / (1 + t) * (sizes + n) + 1e-6)
 
+def may_link(n: int, odd: np.ndarray, sizes: np.ndarray, others: np.ndarray, t: float) -> np.ndarray:
+    """Which other sets leave room for similarity ``t``, by their parities.
+
+    A cell whose parity differs holds a shingle that only one of the two sets has.
+    """
+    width = min(len(odd), others.shape[1])
+    differ = np.bitwise_count(folded(others, width) ^ folded(odd[None], width)).sum(axis=1, dtype=np.int64)
+    return differ <= (1 - t) / (1 + t) * (sizes + n) + 1e-6
+
+
+def meet(classes: list[int], sizes: np.ndarray, odd: list[bytes], t: float) -> list[tuple[int, int]]:
+    """Pairs of classes to join, so that all sets which may be linked are in one class."""
+    names, open_ = np.array(classes), np.ones(len(classes), bool)
+    if (names == names[0]).all():
+        return []
+    widths = np.array([len(b) // 8 for b in odd])
+    # sets of like size, whose parities have the same width
+    alike = [(rows, np.stack([np.frombuffer(odd[i], np.uint64) for i in rows]))
+             for rows in (np.flatnonzero(widths == w) for w in np.unique(widths))]
+    out = []
+    for first in range(len(names)):
+        if not open_[first]:
+            continue
+        waiting = np.flatnonzero(names == names[first]).tolist()
+        open_[waiting] = False
+        while waiting:
+            x = waiting.pop()
+            reached = []
+            for rows, bits in alike:
+                fits = open_[rows] & (np.minimum(sizes[rows], sizes[x]) >= t * np.maximum(sizes[rows], sizes[x]) - 1e-6)
+                if fits.any():
+                    others = rows[fits]
+                    near = may_link(sizes[x], np.frombuffer(odd[x], np.uint64), sizes[others], bits[fits], t)
+                    reached += names[others[near]].tolist()
+            if reached:
+                out += [(int(names[x]), y) for y in set(reached)]
+                taken = np.flatnonzero(open_ & np.isin(names, reached))
+                open_[taken] = False
+                waiting += taken.tolist()
+    return out
 
-def meeting_pairs(entries: DataFrame, sizes: DataFrame, t: float) -> DataFrame:
-    """Pairs (a, b) that connect all documents which share a part and may be linked.
 
-    Documents with a part of their own are left out first.  A part shared by
-    more than ``BUSY_PART`` documents connects them all without a look, which
-    costs later steps time but loses nothing.
+def meeting_pairs(entries: DataFrame, equal: DataFrame, t: float) -> DataFrame:
+    """Pairs (a, b) that connect all sets which share a filed shingle and may be linked.
 
-    Near copies share most of their parts, and mostly with the same documents:
-    parts with the same documents become one before anything is looked up.  A
-    clash of their digests would only let more documents meet.
+    Shingles that one set alone has filed are left out first.  Near copies
+    share most of their shingles, and mostly with the same sets: shingles with the
+    same sets become one before anything is looked up.  A clash of their
+    digests would only let more sets meet.
     """
-    by_part = Window.partitionBy("part")
-    met = entries.withColumns({"sharing": F.count("*").over(by_part), "lead": F.min("id").over(by_part),
-                               "others": F.bit_xor(F.xxhash64("id")).over(by_part)})
-    met = _stored(met.where("sharing > 1").select(F.xxhash64("sharing", "lead", "others").alias("part"), "id", "sharing", "lead")
-                  .distinct(), "shared-parts")
-    busy = met.where((F.col("sharing") > BUSY_PART) & (F.col("lead") != F.col("id"))).select(
-        F.col("lead").alias("a"), F.col("id").alias("b")).distinct()
-    known = sizes.groupBy("id").agg(F.max("n").alias("n"), F.max_by("cells", "n").alias("cells"))
-    looked = (met.where(F.col("sharing") <= BUSY_PART).select("part", "id").join(known, "id")
-              .repartition("part").sortWithinPartitions("part", "id"))
+    sharing = Window.partitionBy("shingle")
+    met = (entries.repartition("shingle").distinct()
+           .withColumns({"sets": F.count("*").over(sharing), "others": F.bit_xor(F.xxhash64("d1")).over(sharing)}))
+    met = _stored(met.where("sets > 1").select(F.xxhash64("sets", "others").alias("meeting"), "d1").distinct(), "meetings")
+    looked = (met.join(equal.select("d1", "first", "n", "odd"), "d1").select("meeting", "first", "n", "odd")
+              .repartition("meeting").sortWithinPartitions("meeting", "first"))
 
     def connect(batches):
         parent: dict[int, int] = {}
@@ -308,32 +326,47 @@ def meeting_pairs(entries: DataFrame, sizes: DataFrame, t: float) -> DataFrame:
                 parent[i] = i = parent[parent[i]]
             return i
 
-        def meet(rows: list[tuple[int, int, bytes]]) -> None:
-            if len({find(i) for i, _, _ in rows}) < 2:
-                return
-            width = min(len(cells) for _, _, cells in rows)
-            counts = np.stack([np.frombuffer(c, np.uint8).reshape(width, -1).sum(axis=1, dtype=np.int32)
-                               for _, _, c in rows])
-            sizes = np.array([n for _, n, _ in rows])
-            full = np.array([FULL in c for _, _, c in rows])  # a full count stands for any larger one
-            for x in range(1, len(rows)):
-                for y in np.flatnonzero(may_link(sizes[x], counts[x], sizes[:x], counts[:x], t) | full[:x] | full[x]):
-                    a, b = sorted((find(rows[x][0]), find(rows[y][0])))
+        def join(rows: list[tuple[int, int, bytes]]) -> None:
+            if len(rows) > 1:
+                ids, sizes, odd = zip(*rows)
+                for pair in meet([find(i) for i in ids], np.array(sizes), odd, t):
+                    a, b = sorted(map(find, pair))
                     parent[b] = a
 
-        part, rows = None, []
+        meeting, rows = None, []
         for batch in batches:
-            for p, i, n, cells in zip(*(batch.column(c).to_pylist() for c in ("part", "id", "n", "cells"))):
-                if p != part:
-                    meet(rows)
-                    part, rows = p, []
-                rows.append((i, n, cells))
-        meet(rows)
-        pairs = [(find(i), i) for i in parent]
-        yield pa.RecordBatch.from_pydict({"a": pa.array([a for a, b in pairs if a != b], pa.int64()),
-                                          "b": pa.array([b for a, b in pairs if a != b], pa.int64())})
+            for m, *row in zip(*(column.to_pylist() for column in batch.columns)):
+                if m != meeting:
+                    join(rows)
+                    meeting, rows = m, []
+                rows.append(row)
+        join(rows)
+        pairs = [(a, i) for i in list(parent) if (a := find(i)) != i]
+        yield pa.RecordBatch.from_arrays([pa.array([p[k] for p in pairs], pa.int64()) for k in (0, 1)], ["a", "b"])
 
-    return looked.select("part", "id", "n", "cells").mapInArrow(connect, "a long, b long").unionByName(busy)
+    return looked.mapInArrow(connect, "a long, b long")
+
+
+def texts_of(rows: DataFrame, members: DataFrame) -> DataFrame:
+    """``members`` with their texts.
+
+    Most texts have no family.  A filter of fixed size over the members' ids
+    drops nearly all of those before texts are moved; the join drops the rest.
+    """
+    slot = F.pmod(F.xxhash64("id"), F.lit(FILTER_BITS))
+    maps = members.select(slot.alias("slot")).groupBy(F.floor(F.col("slot") / BITMAP_BITS).alias("map")).agg(
+        F.bitmap_construct_agg(F.col("slot") % BITMAP_BITS).alias("bits"))
+    bits = np.zeros((FILTER_BITS // BITMAP_BITS, BITMAP_BITS // 8), np.uint8)
+    for row in maps.toLocalIterator():
+        bits[row["map"]] = np.frombuffer(row.bits, np.uint8)
+    shared = rows.sparkSession.sparkContext.broadcast(bits.ravel())
+
+    def keep(batches):
+        for batch in batches:
+            at = batch.column("slot").to_numpy()
+            yield batch.select(["id", "text"]).filter(pa.array((shared.value[at >> 3] >> (at & 7).astype(np.uint8) & 1).astype(bool)))
+
+    return rows.withColumn("slot", slot).mapInArrow(keep, "id long, text string").join(members, "id")
 
 
 def similar_classes(docs: DataFrame, size: int = 5, threshold: float = 0.8, key: str = "doc_id", text: str = "text",
@@ -342,33 +375,25 @@ def similar_classes(docs: DataFrame, size: int = 5, threshold: float = 0.8, key:
     limit = Fraction(str(threshold))
     rows = docs.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text"))
     sizes, common = survey(rows, size)
-    families = connected_components(meeting_pairs(file_parts(rows, size, limit, common), sizes, float(limit)))
+    equal = distinct_sets(sizes)
+    families = connected_components(meeting_pairs(file_sets(rows, size, limit, common), equal, float(limit)))
 
     # of equal sets one is searched, and families of one set need no search
-    equal = sizes.where("n > 0").groupBy("n", "d1", "d2").agg(F.min("id").alias("first"))
     members = families.join(equal, F.col("node") == F.col("first")).select(
         F.col("node").alias("id"), F.col("component").alias("family"), "n")
     weights = members.groupBy("family").agg(F.sum("n").alias("weight"), F.count("*").alias("sets")).where("sets > 1")
     weights = weights.withColumn("blocks", F.greatest(F.ceil(F.col("weight") / block_shingles),
                                                       F.ceil(F.col("sets") / block_sets)))
-    members = members.drop("n").join(weights, "family").checkpoint()
+    members = members.select("family", "id").distinct().join(weights, "family").select(
+        "id", "family", "blocks", F.col("id").alias("class")).checkpoint()
     bins = max(1, -(-(weights.agg(F.sum("weight")).first()[0] or 0) // block_shingles))
 
-    def hash_sets(batches):
-        for whole in batches:
-            for batch in slices(whole, "text"):
-                sets = pa.array([s.tobytes() for s in shingle_sets(batch.column("text"), size)], pa.binary())
-                yield pa.RecordBatch.from_arrays([batch.column("id"), batch.column("family"), batch.column("blocks"),
-                                                  sets, batch.column("id")],
-                                                 ["id", "family", "blocks", "shingles", "class"])
-
-    sets = rows.join(members.select("id", "family", "blocks"), "id").select("id", "text", "family", "blocks").mapInArrow(
-        hash_sets, "id long, family long, blocks long, shingles binary, class long").where(F.length("shingles") > 0)
-    search = _search(limit)
+    search = _search(limit, size)
     # small families share tasks
-    links = sets.where("blocks = 1").groupBy(F.pmod(F.xxhash64("family"), F.lit(bins))).applyInArrow(search, FOUND)
-    if not members.where("blocks > 1").isEmpty():
-        links = links.unionByName(_link_blocks(_stored(sets.where("blocks > 1"), "large-families"), search))
+    links = texts_of(rows, members.where("blocks = 1")).groupBy(F.pmod(F.xxhash64("family"), F.lit(bins))).applyInArrow(search, FOUND)
+    large = members.where("blocks > 1")
+    if not large.isEmpty():
+        links = links.unionByName(_link_blocks(_stored(texts_of(rows, large), "large-families"), search))
     copies = sizes.join(equal, ["n", "d1", "d2"]).select(F.col("first").alias("a"), F.col("id").alias("b"))
     classes = connected_components(copies.unionByName(links.select(F.col("class").alias("a"), F.col("id").alias("b"))))
     return sizes.join(classes, F.col("id") == F.col("node"), "left").select(

@@ -6,6 +6,7 @@ import os
 import random
 import re
 import time
+from fractions import Fraction
 
 import pytest
 from pyspark.sql import functions as F
@@ -150,6 +151,15 @@ def test_classes_match_all_pairs(spark, size, threshold, blocks):
     assert sorted(map(tuple, found.collect())) == brute_classes(texts, size, threshold)
 
 
+def test_documents_with_a_common_passage_do_not_meet(spark):
+    passage = words(999, 12)
+    rows = docs(spark, [f"{words(i, 150)} {passage}" for i in range(320)] + [words(0, 150)]).selectExpr("doc_id as id", "text")
+    sizes, common = ngram_join.survey(rows, 5)
+    filed = ngram_join.file_sets(rows, 5, Fraction("0.7"), common & False)
+    pairs = ngram_join.meeting_pairs(filed, ngram_join.distinct_sets(sizes), 0.7)
+    assert [tuple(r) for r in pairs.collect()] == [(0, 320)]
+
+
 def test_classes_of_an_empty_table(spark):
     assert ngram_join.similar_classes(docs(spark, ["x"]).limit(0)).count() == 0
 
