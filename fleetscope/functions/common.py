@@ -1,12 +1,24 @@
-"""Expressions shared by the operators: switches, time arithmetic."""
+"""Helpers shared by the operators: switches, time arithmetic, numbers of partitions."""
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+#: Rows that one task sorts or groups at a time.
+TASK_ROWS = 250_000
+
+
+def partitions_for(*tables: DataFrame) -> int:
+    """Partitions over which the rows of all tables are dealt, so that a task gets about ``TASK_ROWS``.
+
+    Adaptive execution goes by compressed bytes, and rows that repeat most of
+    their values take few: left to itself it gives a task millions of them.
+    """
+    return max(1, -(-sum(t.count() for t in tables) // TASK_ROWS))
+
 
 def switch_on(raw: Column) -> Column:
     """A configuration switch is on only when its raw text equals true, ignoring case.

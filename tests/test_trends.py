@@ -6,6 +6,7 @@ import os
 
 import pytest
 
+from fleetscope.functions import common
 from fleetscope.operators import trends as operators
 from fleetscope.plans import trends, trends_sql as sql
 from fleetscope.sources.fleet import Fleet
@@ -56,6 +57,13 @@ def test_the_trend_has_zeros_and_changes_since_the_run_before(spark):
     assert got[2, "Unknown"] == (0, 0, 2, 0.0, 0)
 
 
+def test_a_longer_history_is_dealt_over_more_tasks(spark, monkeypatch, capsys):
+    monkeypatch.setattr(common, "TASK_ROWS", 10)
+    for devices in (30, 90):
+        operators.compliance_trend(_history(spark, [(1, i, "Failed") for i in range(devices)])).explain()
+        assert f", {devices // 10}), REPARTITION_BY_NUM" in capsys.readouterr().out
+
+
 def test_an_incident_lasts_until_more_than_half_an_hour_is_quiet(spark):
     times = ["10:05", "10:35", "10:36", "11:07", "11:07"]
     messages = [{"record_id": min(i, 3), "site_code": "kxa", "machine_name": "SRV", "component": "c", "message_id": i % 2,
