@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fleetscope.functions.common import partitions_for
 from fleetscope.functions.rules import SEVERITY_ERROR
 from fleetscope.sources.fleet import Fleet
 
@@ -41,15 +42,17 @@ def message_owners(fleet: Fleet, fatal_message_id: int = 669) -> DataFrame:
         (F.col("severity") == SEVERITY_ERROR).alias("is_error"), (F.col("message_id") == fatal_message_id).alias("is_fatal"))
     registered = registrations(fleet).select(
         "name", F.col("registered_time").alias("time"), F.struct("registered_time", "entry_id", "resource_id").alias("registration"))
+    tasks = partitions_for(fleet.status_messages, fleet.site_registry)
     # copies of a message have the same name and time, so they are found where their hour lies
     events = (messages.unionByName(registered, allowMissingColumns=True).withColumn("hour", hour)
-              .repartition("name", "hour").dropDuplicates(["name", "hour", "record_id", "registration"]))
+              .repartition(tasks, "name", "hour").dropDuplicates(["name", "hour", "record_id", "registration"]))
     in_hour = Window.partitionBy("name", "hour").orderBy("time", F.col("record_id").asc_nulls_first())
     is_message = F.col("record_id").isNotNull()
     totals = (events.withColumn("latest", F.max("registration").over(in_hour.rowsBetween(Window.unboundedPreceding, 0)))
               .groupBy("name", "hour", "latest")
               .agg(F.count("record_id").alias("messages"), F.count_if("is_error").alias("errors"),
-                   F.count_if("is_fatal").alias("fatal_errors"), F.max(F.when(is_message, F.col("time"))).alias("last_time")))
+                   F.count_if("is_fatal").alias("fatal_errors"), F.max(F.when(is_message, F.col("time"))).alias("last_time"))
+              .repartition(tasks, "name"))
     so_far = Window.partitionBy("name").orderBy("hour", F.col("latest").asc_nulls_first())
     owner = F.max("latest").over(so_far.rowsBetween(Window.unboundedPreceding, 0))["resource_id"]
     return (totals.withColumn("resource_id", owner).where("messages > 0").groupBy("resource_id")

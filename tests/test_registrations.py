@@ -7,6 +7,7 @@ import random
 
 import pytest
 
+from fleetscope.functions import common
 from fleetscope.operators import registrations as operators
 from fleetscope.plans import registrations as jobs
 from fleetscope.sources.schemas import REPORT_SCHEMAS
@@ -63,6 +64,15 @@ def test_owners_equal_a_plain_search(spark):
     assert {r.resource_id: r.messages for r in rows} == expected and len(rows) == len(expected)
 
 
+def test_more_messages_are_dealt_over_more_tasks(spark, monkeypatch, capsys):
+    monkeypatch.setattr(common, "TASK_ROWS", 10)
+    for messages in (29, 89):
+        rows = [_message(i, "pc", ts("2024-01-01 10:00")) for i in range(messages)]
+        operators.message_owners(_registry(spark, [("pc", 1, ts("2024-01-01 09:00"), True)], status_messages=rows)).explain()
+        # once by name and hour, once by name
+        assert capsys.readouterr().out.count(f", {(messages + 1) // 10}), REPARTITION_BY_NUM") == 2
+
+
 def test_names_are_renamed_retired_or_shared(spark):
     early, late = ts("2024-01-01 10:00"), ts("2024-01-02 10:00")
     entries = [("Old ", 1, early, False), ("old", 1, late, None), ("new", 1, late, True), ("old", 2, late, True),  # renamed, reused
